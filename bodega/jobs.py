@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bodega.plans import calls as calls_plan
+from bodega.plans import documents as documents_plan
+from bodega.plans import estimates as estimates_plan
+from bodega.plans import quality as quality_plan
+from bodega.plans import returns_reports as rr
 from bodega.plans import returns as returns_plan
 from bodega.plans import sales as sales_plan
 from bodega.plans.params import ReturnsParams
@@ -192,3 +196,173 @@ def calls_by_weekday_and_hour(spark: SparkSession, folder: str) -> DataFrame:
 def calls_duration_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Answered call durations per month."""
     return calls_plan.calls_duration_by_month(*_calls(spark, folder))
+
+
+# Returns summaries -------------------------------------------------------------
+
+
+def returns_by_document(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """One summary row per return document of the window."""
+    return rr.returns_by_document(returns_fact(spark, folder, params))
+
+
+def returns_by_month(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Monthly fact rows, documents, units and net value returned."""
+    return rr.returns_by_month(returns_fact(spark, folder, params))
+
+
+def returns_by_status_and_payment(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Returns per decoded status and payment form."""
+    return rr.returns_by_status_and_payment(returns_fact(spark, folder, params))
+
+
+def returns_by_vat_class(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Gross, VAT and net values returned per VAT class."""
+    return rr.returns_by_vat_class(returns_fact(spark, folder, params))
+
+
+def returns_by_company(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Returns per company key."""
+    return rr.returns_by_company(returns_fact(spark, folder, params))
+
+
+def returns_by_employee(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Returns per employee key, with a null-key group."""
+    return rr.returns_by_employee(returns_fact(spark, folder, params))
+
+
+def returns_by_product(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Units and net value returned per product key."""
+    return rr.returns_by_product(returns_fact(spark, folder, params))
+
+
+def returns_by_hour(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Returns per hour of issue."""
+    return rr.returns_by_hour(returns_fact(spark, folder, params))
+
+
+def customer_return_frequency(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Per customer: documents, first and last date and net value returned."""
+    return rr.customer_return_frequency(returns_fact(spark, folder, params))
+
+
+def top_customers_by_return_value(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None, k: int = rr.TOP_CUSTOMERS_K
+) -> DataFrame:
+    """The k customers with the highest net value returned."""
+    return rr.top_customers_by_return_value(returns_fact(spark, folder, params), k)
+
+
+def returns_cumulative_by_month(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Monthly net value returned with its running total."""
+    return rr.returns_cumulative_by_month(returns_fact(spark, folder, params))
+
+
+# Audits ------------------------------------------------------------------------
+
+
+def unmatched_product_lines(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Product codes on return lines that the product dimension lacks."""
+    t = Tables(spark, folder)
+    return quality_plan.unmatched_product_lines(_extract(t, params), t["dim_producto"])
+
+
+def unmatched_customer_ids(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Normalised customer IDs on returns with no customer."""
+    t = Tables(spark, folder)
+    return quality_plan.unmatched_customer_ids(_extract(t, params), t["dim_cliente"])
+
+
+def unmatched_employee_ids(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Staff IDs on returns with no exact employee."""
+    t = Tables(spark, folder)
+    return quality_plan.unmatched_employee_ids(_extract(t, params), t["dim_empleado"])
+
+
+def orphan_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Document lines without a header."""
+    t = Tables(spark, folder)
+    return quality_plan.orphan_document_lines(t["vista_documento_detalle"], t["vista_documento"])
+
+
+def orphan_tax_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax rows pointing to no line."""
+    t = Tables(spark, folder)
+    return quality_plan.orphan_tax_rows(t["documento_detalle_impuesto"], t["vista_documento_detalle"])
+
+
+def tax_fanout_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with more than one tax row."""
+    t = Tables(spark, folder)
+    return quality_plan.tax_fanout_lines(t["vista_documento_detalle"], t["documento_detalle_impuesto"])
+
+
+def duplicate_customer_business_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer business keys held by several surrogate keys."""
+    return quality_plan.duplicate_customer_business_keys(Tables(spark, folder)["dim_cliente"])
+
+
+def customer_identifier_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with their normalised ID and matching customer count."""
+    t = Tables(spark, folder)
+    return quality_plan.customer_identifier_normalized(t["cuenta"], t["dim_cliente"])
+
+
+# Documents ---------------------------------------------------------------------
+
+
+def document_dimension(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """One conformed row per document header."""
+    t = Tables(spark, folder)
+    return documents_plan.document_dimension(t["vista_documento"], resolve_params(t, params).primary_warehouse)
+
+
+def line_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact net unit value and totals of every line."""
+    return documents_plan.line_amounts(Tables(spark, folder)["vista_documento_detalle"])
+
+
+def document_counts_by_type_and_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and lines per type and month."""
+    t = Tables(spark, folder)
+    return documents_plan.document_counts_by_type_and_month(t["vista_documento"], t["vista_documento_detalle"])
+
+
+def returns_vs_sales_monthly(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Monthly value returned against value sold."""
+    t = Tables(spark, folder)
+    p = resolve_params(t, params)
+    return documents_plan.returns_vs_sales_monthly(
+        t["vista_documento_detalle"], t["vista_documento"], t["venta01"], p.document_type
+    )
+
+
+def return_rate_by_product(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Units returned against units sold per product code over the window's dates."""
+    t = Tables(spark, folder)
+    p = resolve_params(t, params)
+    first_day, last_day = p.window_dates()
+    return documents_plan.return_rate_by_product(_extract(t, p), t["venta01"], first_day, last_day)
+
+
+# Estimates ---------------------------------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and estimated distinct accounts per month."""
+    return estimates_plan.approx_distinct_customers_by_month(Tables(spark, folder)["vista_documento"])
+
+
+def approx_distinct_products_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and estimated distinct products per day."""
+    return estimates_plan.approx_distinct_products_by_day(Tables(spark, folder)["venta01"])
+
+
+def approx_value_quantiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate line-value quantiles per month."""
+    return estimates_plan.approx_value_quantiles_by_month(Tables(spark, folder)["venta01"])
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes on at least one percent of sales rows."""
+    return estimates_plan.approx_top_products(Tables(spark, folder)["venta01"])
