@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bodega.operators.missing import drop_incomplete_rows, fill_missing_text
 from bodega.plans import calls as calls_plan
+from bodega.plans import loads as loads_plan
+from bodega.plans import refresh as refresh_plan
 from bodega.plans import documents as documents_plan
 from bodega.plans import estimates as estimates_plan
 from bodega.plans import quality as quality_plan
@@ -19,6 +22,7 @@ from bodega.plans import returns_reports as rr
 from bodega.plans import returns as returns_plan
 from bodega.plans import sales as sales_plan
 from bodega.plans.params import ReturnsParams
+from bodega.session import run_folder
 from bodega.sources.tables import Tables
 
 
@@ -366,3 +370,61 @@ def approx_value_quantiles_by_month(spark: SparkSession, folder: str) -> DataFra
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product codes on at least one percent of sales rows."""
     return estimates_plan.approx_top_products(Tables(spark, folder)["venta01"])
+
+
+# Loads and writes ----------------------------------------------------------------
+
+
+def returns_fact_fill_missing(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """The returns fact with null text cells replaced by one space, as loaded."""
+    return fill_missing_text(returns_fact(spark, folder, params), " ")
+
+
+def returns_fact_drop_incomplete(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """The returns fact restricted to rows with no null in any column."""
+    return drop_incomplete_rows(returns_fact(spark, folder, params))
+
+
+def returns_load(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
+) -> DataFrame:
+    """Append the returns fact to a warehouse table in one commit; return the stage counts.
+
+    Without ``target`` the fact goes to a new table below the shared folder.
+    """
+    t = Tables(spark, folder)
+    target = target or f"{run_folder(spark, 'returns-load')}/fact_devolucion"
+    return loads_plan.returns_load(_extract(t, params), _dimensions(t), target)
+
+
+def returns_fact_partitioned_write(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
+) -> DataFrame:
+    """Write the returns fact partitioned by date key, replacing only the dates written."""
+    target = target or f"{run_folder(spark, 'returns-partitioned')}/fact_devolucion"
+    return loads_plan.returns_fact_partitioned_write(returns_fact(spark, folder, params), target)
+
+
+def returns_window_reload(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
+) -> DataFrame:
+    """Replace the target's rows for the window's dates with a fresh returns fact."""
+    t = Tables(spark, folder)
+    p = resolve_params(t, params)
+    target = target or f"{run_folder(spark, 'returns-reload')}/fact_devolucion"
+    first_day, last_day = p.window_dates()
+    return loads_plan.returns_window_reload(_fact(t, p), target, first_day, last_day)
+
+
+def report_tables_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Compute the four reports and replace each report's table; return rows written per report."""
+    t = Tables(spark, folder)
+    run = run_folder(spark, "reports")
+    return refresh_plan.report_tables_refresh(
+        t["venta01"],
+        t["producto"],
+        t["fact_atencion_telefonica"],
+        t["dim_fecha"],
+        target or f"{run}/reports",
+        f"{run}/staging/sales_products",
+    )

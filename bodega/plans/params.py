@@ -34,15 +34,26 @@ class ReturnsParams:
     primary_warehouse: str | None = None
 
     def resolved(self, headers: DataFrame) -> ReturnsParams:
-        """Fill every missing parameter from the document headers."""
-        p = self
-        if p.document_type is None:
-            p = replace(p, document_type=document_type_for_prefix(headers, RETURN_PREFIX))
-        if p.primary_warehouse is None:
-            p = replace(p, primary_warehouse=most_frequent_warehouse(headers))
-        if p.as_of is None:
-            p = replace(p, as_of=latest_document_day(headers))
-        return p
+        """Fill every missing parameter from the document headers, in one pass over them.
+
+        The most frequent values come from ``mode``, whose per-task state holds one
+        counter per distinct value (six document types, a handful of locations);
+        ties go to the lowest value, so the result does not depend on partitioning.
+        """
+        if None not in (self.as_of, self.document_type, self.primary_warehouse):
+            return self
+        is_return = F.col("PrefijoNumero").startswith(RETURN_PREFIX)
+        row = headers.agg(
+            F.mode(F.when(is_return, F.upper("CodDocumentoTipo")), True).alias("t"),
+            F.mode(F.upper("CodAlmacen"), True).alias("w"),
+            F.to_date(F.max("FechaDocumento")).alias("d"),
+        ).first()
+        return replace(
+            self,
+            document_type=self.document_type if self.document_type is not None else row["t"],
+            primary_warehouse=self.primary_warehouse if self.primary_warehouse is not None else row["w"],
+            as_of=self.as_of if self.as_of is not None else row["d"],
+        )
 
     def window_dates(self) -> tuple[dt.date, dt.date]:
         """First and last calendar day of the window (month end clamped)."""

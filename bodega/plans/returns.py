@@ -300,3 +300,15 @@ LEFT JOIN dim_empleado de ON k.IdentificacionEmpleado IS NOT DISTINCT FROM de.Em
 LEFT JOIN dim_cliente dc ON k.ClienteClaveAlterna IS NOT DISTINCT FROM dc.ClienteClaveAlterna
 JOIN dim_producto dp ON k.CodProducto = dp.ProductoClaveAlterna
 """
+
+_FACT_TEXT = ["DevolucionNumeroDocumento", "DevolucionEstado", "DevolucionTipo", "DevolucionClaveAlterna", "DevolucionTipoIva"]
+
+RETURNS_FACT_FILL_MISSING_SQL = (
+    "SELECT "
+    + ", ".join(f"coalesce({c}, ' ') AS {c}" if c in _FACT_TEXT else c for c in FACT_COLUMNS)
+    + f" FROM ({RETURNS_FACT_SQL}) f"
+)
+
+RETURNS_FACT_DROP_INCOMPLETE_SQL = (
+    f"SELECT * FROM ({RETURNS_FACT_SQL}) f WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in FACT_COLUMNS)
+)

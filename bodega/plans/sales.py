@@ -24,12 +24,19 @@ from bodega.operators.ordering import top_k, top_k_per_group
 REPORT_K = 5
 
 
-def sales_with_products(sales: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Each sales line with the code, description, free flag and price of every matching product record."""
-    p = products.select(
-        F.col("COD_PRODUC").alias("_p_cod"), "DESCRIPCIO", "ESGRATUITO", "VENTA1"
-    )
-    return enrich(sales, p, "COD_PRODUC", p["_p_cod"], how=how, null_safe=True).drop("_p_cod")
+def sales_with_products(
+    sales: DataFrame, products: DataFrame, how: str = "left", matched_flag: str | None = None
+) -> DataFrame:
+    """Each sales line with the description, free flag and price of every matching product record.
+
+    With ``matched_flag`` a boolean column of that name tells whether the line found
+    a product record (a left pairing keeps unmatched lines with null product columns).
+    """
+    p = products.select(F.col("COD_PRODUC").alias("_p_cod"), "DESCRIPCIO", "ESGRATUITO", "VENTA1")
+    paired = enrich(sales, p, "COD_PRODUC", p["_p_cod"], how=how, null_safe=True)
+    if matched_flag:
+        paired = paired.withColumn(matched_flag, F.col("_p_cod").isNotNull())
+    return paired.drop("_p_cod")
 
 
 def _ranking(measure: str):

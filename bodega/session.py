@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs write their targets, staging data and stream checkpoints below it, so
     every executor sees them and they survive the loss of any one machine.
+
+    On a single machine (a ``local`` master) with no folder set, a new temporary
+    folder is taken and set as the session's checkpoint folder; on a cluster the
+    setting is required, since a machine-local folder would not survive the loss
+    of that machine.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="bodega-shared-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
