@@ -24,6 +24,8 @@ from bodega.plans import sales as sales_plan
 from bodega.plans.params import ReturnsParams
 from bodega.session import run_folder
 from bodega.sources.tables import Tables
+from bodega.streaming import jobs as stream_jobs
+from bodega.streaming import sources as stream_sources
 
 
 def _operational(t: Tables) -> returns_plan.OperationalTables:
@@ -428,3 +430,57 @@ def report_tables_refresh(spark: SparkSession, folder: str, target: str | None =
         target or f"{run}/reports",
         f"{run}/staging/sales_products",
     )
+
+
+# Streaming ---------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, purpose: str, target: str | None) -> tuple[str, str]:
+    root = target or run_folder(spark, purpose)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def streaming_returns_fact(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
+) -> DataFrame:
+    """Stream the document lines into returns fact rows; return the target's rows once caught up.
+
+    Runs the stream until every line present has been processed, then reads the
+    target. Re-running with the same ``target`` resumes from its checkpoint.
+    """
+    t = Tables(spark, folder)
+    table, checkpoint = _stream_folders(spark, "stream-returns", target)
+    lines = stream_sources.stream_table(spark, folder, "vista_documento_detalle")
+    stream_jobs.start_returns_fact(
+        lines, _operational(t), _dimensions(t), resolve_params(t, params), table, checkpoint, "available"
+    )
+    return spark.read.parquet(table)
+
+
+def streaming_sales_by_product(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Running sales totals per product code, kept as the register records stream in."""
+    table, checkpoint = _stream_folders(spark, "stream-sales-product", target)
+    sales = stream_sources.stream_table(spark, folder, "venta01")
+    stream_jobs.start_partials(sales, stream_jobs.sales_by_product_partial, table, checkpoint)
+    empty = stream_jobs.sales_by_product_partial(Tables(spark, folder)["venta01"].limit(0))
+    return stream_jobs.current_totals(spark, table, empty, stream_jobs.sales_by_product_current)
+
+
+def streaming_daily_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Daily sales totals kept from the streamed register records, late uploads included."""
+    table, checkpoint = _stream_folders(spark, "stream-sales-day", target)
+    sales = stream_sources.stream_table(spark, folder, "venta01")
+    stream_jobs.start_partials(sales, stream_jobs.daily_sales_partial, table, checkpoint)
+    empty = stream_jobs.daily_sales_partial(Tables(spark, folder)["venta01"].limit(0))
+    return stream_jobs.current_totals(spark, table, empty, stream_jobs.daily_sales_current)
+
+
+def streaming_calls_by_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Answered and unanswered calls per year, kept current as call records stream in."""
+    t = Tables(spark, folder)
+    table, checkpoint = _stream_folders(spark, "stream-calls-year", target)
+    calls = stream_sources.stream_table(spark, folder, "fact_atencion_telefonica")
+    aggregate = stream_jobs.calls_partial(t["dim_fecha"])
+    stream_jobs.start_partials(calls, aggregate, table, checkpoint)
+    empty = aggregate(t["fact_atencion_telefonica"].limit(0))
+    return stream_jobs.current_totals(spark, table, empty, stream_jobs.calls_by_year_current)
