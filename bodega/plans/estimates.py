@@ -25,8 +25,13 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def distinct_estimate(col, lg_config_k: int = HLL_LG_CONFIG_K):
-    """Estimated number of distinct non-null values of ``col`` in a group."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+    """Estimated number of distinct non-null values of ``col`` in a group.
+
+    The sketch library skips empty strings, so every value is fed with a one-character
+    prefix: empty text then counts as a value of its own and distinct values stay
+    distinct. Nulls stay null and are skipped.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), col), lg_config_k))
 
 
 def approx_distinct_customers_by_month(headers: DataFrame) -> DataFrame:
