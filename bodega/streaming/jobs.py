@@ -13,7 +13,8 @@ so a stopped or failed run resumes from the last committed micro-batch:
   counts, sums and means (sums and counts are merged, then divided).
 
 ``trigger="available"`` processes everything present and stops (a scheduled
-catch-up run); ``trigger=None`` keeps running.
+catch-up run), ``trigger="once"`` processes one micro-batch and stops, and
+``trigger=None`` keeps running.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "available":
         writer = writer.trigger(availableNow=True)
+    elif trigger == "once":
+        writer = writer.trigger(once=True)
+    elif trigger is not None:
+        raise ValueError(f"trigger must be 'available', 'once' or None, not {trigger!r}")
     return writer.start()
 
 
 def _run(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
-    if trigger == "available":
+    if trigger in ("available", "once"):
         query.awaitTermination()
     return query
 
