@@ -68,6 +68,9 @@ READ_JOBS: dict[str, Callable] = {
         "approx_distinct_products_by_day",
         "approx_value_quantiles_by_month",
         "approx_top_products",
+        "returns_by_product_and_month",
+        "returns_by_employee_and_status",
+        "calls_status_spellings",
     ]
 }
 
@@ -138,6 +141,9 @@ STATEMENTS: dict[str, str] = {
     "returns_vs_sales_monthly": documents.RETURNS_VS_SALES_MONTHLY_SQL,
     "return_rate_by_product": documents.RETURN_RATE_BY_PRODUCT_SQL,
     "approx_top_products": estimates.APPROX_TOP_PRODUCTS_SQL,
+    "returns_by_product_and_month": returns_reports.RETURNS_BY_PRODUCT_AND_MONTH_SQL,
+    "returns_by_employee_and_status": returns_reports.RETURNS_BY_EMPLOYEE_AND_STATUS_SQL,
+    "calls_status_spellings": calls.CALLS_STATUS_SPELLINGS_SQL,
     "returns_fact_fill_missing": returns.RETURNS_FACT_FILL_MISSING_SQL,
     "returns_fact_drop_incomplete": returns.RETURNS_FACT_DROP_INCOMPLETE_SQL,
 }

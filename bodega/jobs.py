@@ -199,6 +199,11 @@ def calls_by_weekday_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     return calls_plan.calls_by_weekday_and_hour(*_calls(spark, folder))
 
 
+def calls_status_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded call statuses with counts and normalised forms."""
+    return calls_plan.calls_status_spellings(Tables(spark, folder)["fact_atencion_telefonica"])
+
+
 def calls_duration_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Answered call durations per month."""
     return calls_plan.calls_duration_by_month(*_calls(spark, folder))
@@ -264,6 +269,18 @@ def returns_cumulative_by_month(spark: SparkSession, folder: str, params: Return
     return rr.returns_cumulative_by_month(returns_fact(spark, folder, params))
 
 
+def returns_by_product_and_month(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+    """Units and net value returned per product key and month."""
+    return rr.returns_by_product_and_month(returns_fact(spark, folder, params))
+
+
+def returns_by_employee_and_status(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None
+) -> DataFrame:
+    """Returns per employee key and decoded document status."""
+    return rr.returns_by_employee_and_status(returns_fact(spark, folder, params))
+
+
 # Audits ------------------------------------------------------------------------
 
 

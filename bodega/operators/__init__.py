@@ -6,6 +6,7 @@ from bodega.operators.aggregates import (
     group_mean,
     group_sum,
     stage_row_counts,
+    sum_by_key,
     sum_or_zero,
 )
 from bodega.operators.columns import drop_columns, prefix_columns, project_alias, rename_columns
@@ -34,6 +35,7 @@ __all__ = [
     "series_position",
     "split_by_status",
     "stage_row_counts",
+    "sum_by_key",
     "sum_or_zero",
     "top_k",
     "top_k_per_group",

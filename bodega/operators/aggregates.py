@@ -65,6 +65,11 @@ def group_count(
     return src.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def sum_by_key(df: DataFrame, key: str, measure: str) -> DataFrame:
+    """Re-aggregate an already grouped measure by one key (a series indexed by ``key``)."""
+    return df.groupBy(key).agg(sum_or_zero(measure).alias(measure))
+
+
 def align_series(
     df: DataFrame, index: str, category: str, values: Mapping[str, str], measure: str | None = None
 ) -> DataFrame:

@@ -118,6 +118,20 @@ def calls_duration_by_month(calls: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def calls_status_spellings(calls: DataFrame) -> DataFrame:
+    """Every status as recorded with its call count, its normalised form, and whether the
+    answered and unanswered series count it (they match the exact spellings only)."""
+    from bodega.functions.text import strip_unicode_whitespace
+
+    g = calls.groupBy(STATUS).agg(F.count(F.lit(1)).alias("calls"))
+    return g.select(
+        STATUS,
+        "calls",
+        F.lower(strip_unicode_whitespace(STATUS)).alias("normalized"),
+        F.coalesce(F.col(STATUS).isin(ANSWERED, UNANSWERED), F.lit(False)).alias("counted"),
+    )
+
+
 # DuckDB statements over the raw tables that state what each report returns.
 CALLS_WITH_DATES_SQL = """
 SELECT c.*, d.Anio, d.Mes, d.DiaSemana
@@ -181,3 +195,16 @@ SELECT Anio AS year, Mes AS month, count(*) AS answered,
        max(AtencionTelefonicaDuracionSegundos) AS max_seconds
 FROM ({CALLS_WITH_DATES_SQL}) j WHERE AtencionTelefonicaEstado = 'Contestada' GROUP BY Anio, Mes
 """
+
+def _calls_spellings_sql() -> str:
+    from bodega.plans.returns import _WHITESPACE_SQL
+
+    return f"""
+SELECT AtencionTelefonicaEstado, count(*) AS calls,
+       lower(trim(AtencionTelefonicaEstado, {_WHITESPACE_SQL})) AS normalized,
+       coalesce(AtencionTelefonicaEstado IN ('Contestada', 'No contestada'), false) AS counted
+FROM fact_atencion_telefonica GROUP BY AtencionTelefonicaEstado
+"""
+
+
+CALLS_STATUS_SPELLINGS_SQL = _calls_spellings_sql()

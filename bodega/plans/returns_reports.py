@@ -125,6 +125,19 @@ def returns_cumulative_by_month(fact: DataFrame) -> DataFrame:
     return monthly.withColumn("cumulative_net_total", F.sum("net_total").over(w).cast("decimal(38,8)"))
 
 
+def returns_by_product_and_month(fact: DataFrame) -> DataFrame:
+    """Fact rows, units and net value per product key and calendar month."""
+    y, m = key_year_month("DevolucionFechaClave")
+    return fact.groupBy("DevolucionProductoClave", y, m).agg(
+        _lines(), sum_or_zero("DevolucionCantidad").alias("quantity"), _net()
+    )
+
+
+def returns_by_employee_and_status(fact: DataFrame) -> DataFrame:
+    """Fact rows, documents and net value per employee key (null included) and decoded status."""
+    return fact.groupBy("DevolucionEmpleadoClave", "DevolucionEstado").agg(_lines(), _documents(), _net())
+
+
 def _over_fact(select: str) -> str:
     from bodega.plans.returns import RETURNS_FACT_SQL
 
@@ -200,3 +213,11 @@ SELECT year, month, net_total,
             AS DECIMAL(38,8)) AS cumulative_net_total
 FROM m
 """)
+
+RETURNS_BY_PRODUCT_AND_MONTH_SQL = _over_fact(f"""
+SELECT DevolucionProductoClave, {_YM}, count(*) AS lines, {_QTY}, {_NET} FROM f GROUP BY 1, 2, 3
+""")
+
+RETURNS_BY_EMPLOYEE_AND_STATUS_SQL = _over_fact(f"""
+SELECT DevolucionEmpleadoClave, DevolucionEstado, count(*) AS lines, {_DOCS}, {_NET} FROM f GROUP BY 1, 2
+""")
