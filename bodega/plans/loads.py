@@ -81,12 +81,26 @@ def rows_per_date(spark: SparkSession, path: str, keys: list[int] | None = None)
     return df.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def write_date_partitions(fact: DataFrame, path: str) -> set[int]:
+    """Swap the fact's date partitions into ``path`` and return the dates written.
+
+    The dates are observed while the write runs (at most one per day of the data,
+    collected as one small set), so the fact is computed once.
+    """
+    obs = Observation(f"dates-{uuid.uuid4().hex[:8]}")
+    observed = fact.observe(obs, F.collect_set(PARTITION_COLUMN).alias("dates"))
+    replace_partitions(observed, path, PARTITION_COLUMN)
+    try:
+        return {int(d) for d in obs.get["dates"]}
+    except Exception:
+        # Spark removed the observed branch (an empty input); count the dates directly.
+        return {int(r[0]) for r in fact.select(PARTITION_COLUMN).distinct().collect()}
+
+
 def returns_fact_partitioned_write(fact: DataFrame, path: str) -> DataFrame:
     """Write ``fact`` partitioned by date key, replacing only the dates it holds; rows per date written."""
-    spark = fact.sparkSession
-    written = [r[0] for r in fact.select(PARTITION_COLUMN).distinct().collect()]
-    replace_partitions(fact, path, PARTITION_COLUMN)
-    return rows_per_date(spark, path, written)
+    written = sorted(write_date_partitions(fact, path))
+    return rows_per_date(fact.sparkSession, path, written)
 
 
 def _dates_in(df: DataFrame, keys: list[int]) -> set[int]:
@@ -100,16 +114,15 @@ def returns_window_reload(fact: DataFrame, path: str, first_day: dt.date, last_d
     partition overwrite. A window date whose earlier rows have no fresh
     counterpart (a return since deleted or re-dated) is then emptied with a static
     partition overwrite of no rows, which Spark's writer performs. Dates outside
-    the window are never touched. The date lists collected here are bounded by the
-    number of days in the window.
+    the window are never touched. The date sets handled here are bounded by the
+    number of days in the window, and the fact is computed once.
     """
     spark = fact.sparkSession
     keys = window_date_keys(first_day, last_day)
     fresh = fact.where(F.col(PARTITION_COLUMN).isin(keys))
-    emptied: list[int] = []
-    if existing_schema(spark, path) is not None:
-        emptied = sorted(_dates_in(spark.read.parquet(path), keys) - _dates_in(fresh, keys))
-    replace_partitions(fresh, path, PARTITION_COLUMN)
+    before = _dates_in(spark.read.parquet(path), keys) if existing_schema(spark, path) is not None else set()
+    written = write_date_partitions(fresh, path)
+    emptied = sorted(before - written)
     if emptied:
         _empty_partitions(spark, fact, path, emptied)
     return rows_per_date(spark, path, keys)

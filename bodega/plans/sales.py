@@ -153,21 +153,26 @@ def receipt_size_distribution(sales: DataFrame) -> DataFrame:
 def sales_moving_average_7d(sales: DataFrame) -> DataFrame:
     """Daily sales value and its trailing seven-day average, days without sales counting as 0.
 
-    Each day's value is sent to itself and the six following days and summed per
-    target day, so the average needs no ordered window over the whole history.
+    Each day's total is sent to itself and to the six following days and summed per
+    target day, in one pass: the copy sent to the day itself carries the day's own
+    value and marks the day as one with sales. No ordered window over the whole
+    history and no self-join are needed.
     """
     daily = (
         sales.where(F.col("FECHA").isNotNull())
         .groupBy("FECHA")
-        .agg(sum_or_zero("VALORBASE").alias("value"))
+        .agg(sum_or_zero("VALORBASE").alias("_v"))
     )
     spread = daily.select(
-        F.explode(F.sequence(F.col("FECHA"), F.date_add(F.col("FECHA"), 6))).alias("_target"),
-        F.col("value").alias("_v"),
+        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"), "FECHA", "_v"
+    ).select(F.date_add("FECHA", F.col("_k")).alias("_target"), "_k", "_v")
+    per_day = spread.groupBy("_target").agg(
+        F.sum("_v").alias("_s7"),
+        F.max(F.when(F.col("_k") == 0, F.col("_v"))).alias("value"),
+        F.max(F.col("_k") == 0).alias("_has_sales"),
     )
-    window_sums = spread.groupBy("_target").agg(F.sum("_v").alias("_s7"))
-    return daily.join(window_sums, daily["FECHA"] == window_sums["_target"], "inner").select(
-        "FECHA", "value", (F.col("_s7").cast("double") / F.lit(7.0)).alias("avg_7d")
+    return per_day.where(F.col("_has_sales")).select(
+        F.col("_target").alias("FECHA"), "value", (F.col("_s7").cast("double") / F.lit(7.0)).alias("avg_7d")
     )
 
 

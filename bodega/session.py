@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic (overflow raises instead of
-# wrapping), zone-free timestamps compared as stored, and AQE to coalesce small
-# shuffles, convert joins to broadcast from runtime sizes and split skewed keys.
+# wrapping), zone-free timestamps compared as stored, AQE to coalesce small
+# shuffles, convert joins to broadcast from runtime sizes and split skewed keys,
+# and runtime Bloom filters that prune the large side of a selective join.
 JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +18,7 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 
