@@ -56,15 +56,28 @@ def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(s, int(counts[s])) for s in STAGES], AUDIT_SCHEMA)
 
 
-def returns_load(extract: DataFrame, dims: Dimensions, target: str) -> DataFrame:
+def returns_load(extract: DataFrame, dims: Dimensions, target: str, audit_table: str | None = None) -> DataFrame:
     """Append the returns fact to the table at ``target`` in one commit; return the stage counts.
 
     Columns are matched to the target's by name before any task runs. If any task
     fails for good, the job aborts and the target keeps exactly its earlier rows.
     Running the load twice appends the same rows twice, as an append should.
+    After a successful load the counts are also appended, with the run's id and
+    time, to ``audit_table`` (by default a table named after the target with an
+    ``_audit`` suffix).
     """
+    spark = extract.sparkSession
     counts = load_with_audit(extract, dims, lambda fact: append_table(fact, target))
-    return audit_frame(extract.sparkSession, counts)
+    audit = audit_frame(spark, counts)
+    record = audit.select(
+        F.lit(uuid.uuid4().hex).alias("run_id"),
+        F.current_timestamp().alias("loaded_at"),
+        F.lit(target).alias("target"),
+        "stage",
+        "rows",
+    )
+    append_table(record, audit_table or f"{target.rstrip('/')}_audit")
+    return audit
 
 
 def window_date_keys(first_day: dt.date, last_day: dt.date) -> list[int]:

@@ -33,6 +33,8 @@ def test_append_twice_and_audit(spark, folder, scratch):
     assert_same_rows(spark.read.parquet(target).collect(), fact)
     jobs.returns_load(spark, folder, target=target)
     assert_same_rows(spark.read.parquet(target).collect(), fact + fact)
+    recorded = spark.read.parquet(f"{target}_audit")
+    assert recorded.count() == 8 and recorded.select("run_id").distinct().count() == 2
 
 
 def test_failed_append_leaves_target_unchanged(spark, scratch):
