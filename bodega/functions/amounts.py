@@ -29,6 +29,11 @@ def line_total(quantity: Column | str, unit_value: Column | str) -> Column:
     return (_col(quantity) * _col(unit_value)).cast(TOTAL_TYPE)
 
 
+def line_totals(quantity: Column | str, unit_values: dict[str, Column | str]) -> dict[str, Column]:
+    """``quantity`` times each named per-unit value, as a mapping of output names to columns."""
+    return {name: line_total(quantity, value) for name, value in unit_values.items()}
+
+
 def net_line_total(quantity: Column | str, gross: Column | str, vat: Column | str) -> Column:
     """Gross total plus VAT total of a line; null if any input is null."""
     q = _col(quantity)

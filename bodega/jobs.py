@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bodega.operators.missing import drop_incomplete_rows, fill_missing_text
+from bodega.operators.missing import drop_incomplete_rows, fill_missing
 from bodega.plans import calls as calls_plan
 from bodega.plans import loads as loads_plan
 from bodega.plans import refresh as refresh_plan
@@ -396,7 +396,7 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_fact_fill_missing(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
     """The returns fact with null text cells replaced by one space, as loaded."""
-    return fill_missing_text(returns_fact(spark, folder, params), " ")
+    return fill_missing(returns_fact(spark, folder, params), " ")
 
 
 def returns_fact_drop_incomplete(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:

@@ -6,13 +6,13 @@ from bodega.operators.aggregates import (
     group_mean,
     group_sum,
     stage_row_counts,
-    sum_by_key,
+    sum_counts_by_year,
     sum_or_zero,
 )
 from bodega.operators.columns import drop_columns, prefix_columns, project_alias, rename_columns
 from bodega.operators.filters import filter_document_type, filter_not_free, filter_trailing_months, split_by_status
 from bodega.operators.joins import enrich, lookup_key
-from bodega.operators.missing import drop_incomplete_rows, fill_missing_text, nan_to_null
+from bodega.operators.missing import drop_incomplete_rows, fill_missing, nan_to_null
 from bodega.operators.ordering import series_position, top_k, top_k_per_group
 
 __all__ = [
@@ -20,7 +20,7 @@ __all__ = [
     "drop_columns",
     "drop_incomplete_rows",
     "enrich",
-    "fill_missing_text",
+    "fill_missing",
     "filter_document_type",
     "filter_not_free",
     "filter_trailing_months",
@@ -35,7 +35,7 @@ __all__ = [
     "series_position",
     "split_by_status",
     "stage_row_counts",
-    "sum_by_key",
+    "sum_counts_by_year",
     "sum_or_zero",
     "top_k",
     "top_k_per_group",

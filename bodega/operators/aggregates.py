@@ -65,8 +65,8 @@ def group_count(
     return src.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by_key(df: DataFrame, key: str, measure: str) -> DataFrame:
-    """Re-aggregate an already grouped measure by one key (a series indexed by ``key``)."""
+def sum_counts_by_year(df: DataFrame, key: str, measure: str) -> DataFrame:
+    """Re-aggregate an already grouped measure by one key, such as per-status counts by year."""
     return df.groupBy(key).agg(sum_or_zero(measure).alias(measure))
 
 

@@ -18,7 +18,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def fill_missing_text(df: DataFrame, value: str = " ") -> DataFrame:
+def fill_missing(df: DataFrame, value: str = " ") -> DataFrame:
     """Replace nulls in string columns with ``value``; numbers, keys and decimals keep their nulls."""
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     return df.na.fill(value, subset=text) if text else df

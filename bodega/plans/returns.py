@@ -25,7 +25,7 @@ from bodega.functions.dates import date_key, time_key
 from bodega.functions.text import UNICODE_WHITESPACE, normalize_identifier
 from bodega.operators.columns import drop_columns, prefix_columns, project_alias, rename_columns
 from bodega.operators.filters import trailing_months_predicate
-from bodega.operators.joins import lookup_key
+from bodega.operators.joins import enrich, lookup_key
 from bodega.plans.params import ReturnsParams
 
 FACT_PREFIX = "Devolucion"
@@ -149,12 +149,12 @@ def returns_extract(src: OperationalTables, params: ReturnsParams) -> DataFrame:
     c = src.contacts.select(
         F.col("CodContacto").alias("_contacto_cod"), F.col("NumeroIdentificacion").alias("_contacto_id")
     )
-    joined = (
-        l.join(h, F.upper(l["CodDocumento"]) == F.upper(h["CodDocumento"]), "inner")
-        .join(t, F.upper(l["CodDocumentoDetalle"]) == F.upper(t["CodDocumentoDetalle"]), "left")
-        .join(a, F.upper(h["CodCuenta"]) == F.upper(a["_cuenta_cod"]), "left")
-        .join(c, F.upper(h["CodResponsable"]) == F.upper(c["_contacto_cod"]), "left")
-    )
+    # Header (inner: the type and window filters reject lines without one), tax rows,
+    # account and staff contact, all on case-folded GUIDs.
+    joined = enrich(l, h, l["CodDocumento"], h["CodDocumento"], how="inner", ignore_case=True)
+    joined = enrich(joined, t, l["CodDocumentoDetalle"], t["CodDocumentoDetalle"], how="left", ignore_case=True)
+    joined = enrich(joined, a, h["CodCuenta"], a["_cuenta_cod"], how="left", ignore_case=True)
+    joined = enrich(joined, c, h["CodResponsable"], c["_contacto_cod"], how="left", ignore_case=True)
     return project_alias(joined, _extract_columns(l, h, t, params.primary_warehouse))
 
 

@@ -1,8 +1,8 @@
 """Appending to a warehouse table in a database over JDBC.
 
-``append_rows`` writes in parallel, each task in batches of ``batchsize`` rows.
+``sink_append`` writes in parallel, each task in batches of ``batchsize`` rows.
 Spark commits each task's rows separately, so a failure can leave some rows in
-the target. ``append_all_or_nothing`` avoids that at scale: the rows go in
+the target. ``sink_atomic_append`` avoids that at scale: the rows go in
 parallel to a new staging table, their count is checked against the rows meant
 to be loaded (a retried task could otherwise add a second copy), and one
 ``INSERT ... SELECT`` naming the columns publishes them inside the database, in
@@ -31,12 +31,12 @@ def _writer(df: DataFrame, db: Database, table: str, batchsize: int, mode: str):
     return w
 
 
-def append_rows(df: DataFrame, db: Database, table: str, batchsize: int = 10_000) -> None:
+def sink_append(df: DataFrame, db: Database, table: str, batchsize: int = 10_000) -> None:
     """Append ``df`` to ``table`` by column name, in parallel, committed per task."""
     _writer(df, db, table, batchsize, "append").save()
 
 
-def append_all_or_nothing(
+def sink_atomic_append(
     df: DataFrame,
     db: Database,
     table: str,

@@ -87,7 +87,7 @@ def scan_columns(spark: SparkSession, db: Database, table: str, columns: Sequenc
     return scan_table(spark, db, table).select(*columns)
 
 
-def scan_qualified(spark: SparkSession, databases: Mapping[str, Database], qualified: str) -> DataFrame:
+def scan_cross_database(spark: SparkSession, databases: Mapping[str, Database], qualified: str) -> DataFrame:
     """Read ``database.table`` from the named database of ``databases``."""
     name, _, table = qualified.partition(".")
     if not table or name not in databases:

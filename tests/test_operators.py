@@ -12,7 +12,7 @@ from bodega.operators import (
     drop_columns,
     drop_incomplete_rows,
     enrich,
-    fill_missing_text,
+    fill_missing,
     filter_not_free,
     group_mean,
     group_sum,
@@ -95,6 +95,6 @@ def test_align_series_fills_gaps_with_zero(spark):
 def test_missing_value_policies(spark):
     df = spark.createDataFrame([(1.5, "x", 1), (float("nan"), None, None), (None, "y", 3)], "f double, s string, i int")
     assert [r.f for r in nan_to_null(df).collect()] == [1.5, None, None]
-    filled = fill_missing_text(df).collect()
+    filled = fill_missing(df).collect()
     assert [r.s for r in filled] == ["x", " ", "y"] and filled[1].i is None
     assert drop_incomplete_rows(nan_to_null(df)).count() == 1
