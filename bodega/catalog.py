@@ -71,6 +71,8 @@ READ_JOBS: dict[str, Callable] = {
         "returns_by_product_and_month",
         "returns_by_employee_and_status",
         "calls_status_spellings",
+        "sales_by_month",
+        "document_status_by_type",
     ]
 }
 
@@ -144,6 +146,8 @@ STATEMENTS: dict[str, str] = {
     "returns_by_product_and_month": returns_reports.RETURNS_BY_PRODUCT_AND_MONTH_SQL,
     "returns_by_employee_and_status": returns_reports.RETURNS_BY_EMPLOYEE_AND_STATUS_SQL,
     "calls_status_spellings": calls.CALLS_STATUS_SPELLINGS_SQL,
+    "sales_by_month": sales.SALES_BY_MONTH_SQL,
+    "document_status_by_type": documents.DOCUMENT_STATUS_BY_TYPE_SQL,
     "returns_fact_fill_missing": returns.RETURNS_FACT_FILL_MISSING_SQL,
     "returns_fact_drop_incomplete": returns.RETURNS_FACT_DROP_INCOMPLETE_SQL,
 }

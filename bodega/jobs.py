@@ -120,6 +120,11 @@ def sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return sales_plan.sales_by_day(Tables(spark, folder)["venta01"])
 
 
+def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly lines, receipts, units and value."""
+    return sales_plan.sales_by_month(Tables(spark, folder)["venta01"])
+
+
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units, value and mean value per product code."""
     return sales_plan.sales_by_product(Tables(spark, folder)["venta01"])
@@ -340,6 +345,11 @@ def document_dimension(spark: SparkSession, folder: str, params: ReturnsParams |
     return documents_plan.document_dimension(t["vista_documento"], resolve_params(t, params).primary_warehouse)
 
 
+def document_status_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per type and decoded status."""
+    return documents_plan.document_status_by_type(Tables(spark, folder)["vista_documento"])
+
+
 def line_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact net unit value and totals of every line."""
     return documents_plan.line_amounts(Tables(spark, folder)["vista_documento_detalle"])

@@ -29,6 +29,16 @@ def document_dimension(headers: DataFrame, primary_warehouse: str | None) -> Dat
     )
 
 
+def document_status_by_type(headers: DataFrame) -> DataFrame:
+    """Documents per upper-cased type and decoded status, with how many carry no account."""
+    return headers.groupBy(
+        F.upper("CodDocumentoTipo").alias("CodDocumentoTipo"), decode_status("Estado").alias("Estado")
+    ).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count(F.when(F.col("CodCuenta").isNull(), 1)).alias("without_account"),
+    )
+
+
 def line_amounts(lines: DataFrame) -> DataFrame:
     """Exact net unit value and the six line totals of every document line."""
     q = F.col("Cantidad")
@@ -187,3 +197,11 @@ FROM r FULL OUTER JOIN s ON r.product_code = s.product_code
 
 
 RETURN_RATE_BY_PRODUCT_SQL = _return_rate_sql()
+
+DOCUMENT_STATUS_BY_TYPE_SQL = """
+SELECT upper(CodDocumentoTipo) AS CodDocumentoTipo,
+       CASE Estado WHEN 1 THEN 'Borrador' WHEN 2 THEN 'En Espera' WHEN 3 THEN 'Finalizado'
+                   WHEN 4 THEN 'Cancelado' WHEN 5 THEN 'Anulado' ELSE 'No procesado' END AS Estado,
+       count(*) AS documents, count(*) FILTER (WHERE CodCuenta IS NULL) AS without_account
+FROM vista_documento GROUP BY 1, 2
+"""

@@ -123,6 +123,20 @@ def sales_by_day(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_month(sales: DataFrame) -> DataFrame:
+    """Lines, distinct receipts, units and value per calendar month of the sale date."""
+    return (
+        sales.where(F.col("FECHA").isNotNull())
+        .groupBy(*year_month("FECHA"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("NUMERO").alias("receipts"),
+            sum_or_zero("CANTIDAD").alias("quantity"),
+            sum_or_zero("VALORBASE").alias("value"),
+        )
+    )
+
+
 def sales_by_product(sales: DataFrame) -> DataFrame:
     """Lines, units, value and mean line value per product code as stored."""
     return sales.groupBy("COD_PRODUC").agg(
@@ -363,3 +377,11 @@ SELECT COD_PRODUC, count(*) AS records, count(DISTINCT DESCRIPCIO) AS descriptio
        min(VENTA1) AS min_price, max(VENTA1) AS max_price
 FROM producto GROUP BY COD_PRODUC HAVING count(*) >= 2
 """
+
+SALES_BY_MONTH_SQL = """
+SELECT CAST(year(FECHA) AS INTEGER) AS year, CAST(month(FECHA) AS INTEGER) AS month, count(*) AS lines,
+       count(DISTINCT NUMERO) AS receipts,
+       CAST(coalesce(sum(CANTIDAD), 0) AS DECIMAL(28,4)) AS quantity,
+       CAST(coalesce(sum(VALORBASE), 0) AS DECIMAL(28,4)) AS value
+FROM venta01 WHERE FECHA IS NOT NULL GROUP BY 1, 2
+"""

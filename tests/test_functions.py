@@ -102,3 +102,12 @@ def test_normalize_identifier(spark):
 def test_product_label(spark):
     df = spark.createDataFrame([("000001", "FRÍJOL X 3KG")], "c string, d string")
     assert df.select(product_label("c", "d")).first()[0] == "000001 - FRÍJOL X 3KG"
+
+
+def test_shift_months_keeps_day_unless_month_is_shorter(spark):
+    from bodega.functions import shift_months
+
+    r = spark.range(1).select(
+        shift_months(dt.date(2001, 2, 28), -6).alias("a"), shift_months(dt.date(2000, 8, 31), -6).alias("b")
+    ).first()
+    assert (r.a, r.b) == (dt.date(2000, 8, 28), dt.date(2000, 2, 29))

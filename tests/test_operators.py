@@ -98,3 +98,10 @@ def test_missing_value_policies(spark):
     filled = fill_missing(df).collect()
     assert [r.s for r in filled] == ["x", " ", "y"] and filled[1].i is None
     assert drop_incomplete_rows(nan_to_null(df)).count() == 1
+
+
+def test_lookup_repeats_row_per_duplicate_business_key(spark):
+    fact = spark.createDataFrame([("900123",)], "alt string")
+    dim = spark.createDataFrame([(7, "900123"), (8, "900123")], "key long, alt2 string")
+    out = lookup_key(fact, dim, "alt", "alt2", "key", "null")
+    assert sorted(r.key for r in out.collect()) == [7, 8]
