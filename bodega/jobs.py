@@ -485,12 +485,12 @@ def streaming_returns_fact(
 
 
 def streaming_sales_by_product(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Running sales totals per product code, kept as the register records stream in."""
+    """Running sales totals per product code, kept in the stream's state as register records arrive."""
     table, checkpoint = _stream_folders(spark, "stream-sales-product", target)
     sales = stream_sources.stream_table(spark, folder, "venta01")
-    stream_jobs.start_partials(sales, stream_jobs.sales_by_product_partial, table, checkpoint)
-    empty = stream_jobs.sales_by_product_partial(Tables(spark, folder)["venta01"].limit(0))
-    return stream_jobs.current_totals(spark, table, empty, stream_jobs.sales_by_product_current)
+    stream_jobs.start_snapshots(stream_jobs.sales_by_product_totals(sales), table, checkpoint)
+    empty = stream_jobs.sales_by_product_totals(Tables(spark, folder)["venta01"].limit(0))
+    return stream_jobs.latest_snapshot(spark, table, empty)
 
 
 def streaming_daily_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -503,11 +503,10 @@ def streaming_daily_sales(spark: SparkSession, folder: str, target: str | None =
 
 
 def streaming_calls_by_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Answered and unanswered calls per year, kept current as call records stream in."""
+    """Answered and unanswered calls per year, kept in the stream's state as call records arrive."""
     t = Tables(spark, folder)
     table, checkpoint = _stream_folders(spark, "stream-calls-year", target)
     calls = stream_sources.stream_table(spark, folder, "fact_atencion_telefonica")
-    aggregate = stream_jobs.calls_partial(t["dim_fecha"])
-    stream_jobs.start_partials(calls, aggregate, table, checkpoint)
-    empty = aggregate(t["fact_atencion_telefonica"].limit(0))
-    return stream_jobs.current_totals(spark, table, empty, stream_jobs.calls_by_year_current)
+    stream_jobs.start_snapshots(stream_jobs.calls_by_year_totals(calls, t["dim_fecha"]), table, checkpoint)
+    empty = stream_jobs.calls_by_year_totals(t["fact_atencion_telefonica"].limit(0), t["dim_fecha"])
+    return stream_jobs.positioned_years(stream_jobs.latest_snapshot(spark, table, empty))

@@ -5,12 +5,18 @@ so a stopped or failed run resumes from the last committed micro-batch:
 
 * the returns fact appends to a Parquet file sink, which records every committed
   batch in its own log; readers of the target see each batch once or not at all;
-* the running totals are kept as per-micro-batch partial aggregates, written by
-  ``foreachBatch`` into a table partitioned by batch id. A replayed batch
-  overwrites its own partition, so restarts neither lose nor repeat rows, and
-  late records (a register upload dated weeks back) simply add to their own
-  day. The current totals merge the partials with one more aggregate, exact for
-  counts, sums and means (sums and counts are merged, then divided).
+* running totals over a bounded set of groups (product codes, calendar years) are
+  streaming aggregations whose state lives in the checkpoint's state store; each
+  micro-batch writes the complete, current totals as a snapshot partition keyed
+  by batch id, and readers take the latest snapshot;
+* daily sales need an exact count of distinct receipts, which a streaming
+  aggregation cannot keep, so they are kept as per-micro-batch partial aggregates
+  at (day, receipt) grain, merged when read.
+
+Both write through ``foreachBatch`` into a table partitioned by batch id: a
+replayed batch overwrites its own partition, so restarts neither lose nor repeat
+rows, and late records (a register upload dated weeks back) simply add to their
+own day; nothing is dropped as late.
 
 ``trigger="available"`` processes everything present and stops (a scheduled
 catch-up run), ``trigger="once"`` processes one micro-batch and stops, and
@@ -99,6 +105,40 @@ def _read_partials(spark: SparkSession, path: str, empty: DataFrame) -> DataFram
     return spark.read.parquet(path) if path_exists(spark, path) else empty
 
 
+def _snapshot_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_batch_partition(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), path)
+
+    return write
+
+
+def _overwrite_batch_partition(df: DataFrame, path: str) -> None:
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def start_snapshots(
+    aggregated: DataFrame, snapshots_path: str, checkpoint: str, trigger: str | None = "available"
+) -> StreamingQuery:
+    """Run a streaming aggregation in complete mode, writing each batch's totals as a snapshot."""
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(snapshots_path))
+    return _run(_start(writer, checkpoint, trigger), trigger)
+
+
+def latest_snapshot(spark: SparkSession, snapshots_path: str, empty: DataFrame) -> DataFrame:
+    """The totals of the last committed micro-batch (``empty`` before the first one)."""
+    if not path_exists(spark, snapshots_path):
+        return empty
+    snapshots = spark.read.parquet(snapshots_path)
+    last = snapshots.select(F.max(BATCH_COLUMN)).first()[0]
+    return snapshots.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
+
+
 # Running sales per product -------------------------------------------------------
 
 
@@ -112,6 +152,16 @@ def sales_by_product_partial(batch: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_product_totals(sales: DataFrame) -> DataFrame:
+    """Running totals per product code, as a streaming (or batch) aggregation."""
+    return sales.groupBy("COD_PRODUC").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("CANTIDAD"), F.lit(0)).cast("decimal(28,4)").alias("quantity"),
+        F.coalesce(F.sum("VALORBASE"), F.lit(0)).cast("decimal(28,4)").alias("value"),
+        F.try_divide(F.sum("VALORBASE").cast("double"), F.count("VALORBASE").cast("double")).alias("mean_value"),
+    )
+
+
 def sales_by_product_current(partials: DataFrame) -> DataFrame:
     """Merge the partials into the current totals per product code."""
     return partials.groupBy("COD_PRODUC").agg(
@@ -156,6 +206,21 @@ def calls_partial(dates: DataFrame):
     return aggregate
 
 
+def calls_by_year_totals(calls: DataFrame, dates: DataFrame) -> DataFrame:
+    """Running answered and unanswered counts per year, as a streaming (or batch) aggregation."""
+    return calls_partial(dates)(calls)
+
+
+def positioned_years(totals: DataFrame) -> DataFrame:
+    """Per-year totals numbered in year order (one row per year, so a bounded window)."""
+    return series_position(totals, [F.asc("Anio")]).select(
+        "position",
+        F.col("Anio").cast("int").alias("year"),
+        F.col("answered").cast("bigint"),
+        F.col("unanswered").cast("bigint"),
+    )
+
+
 def calls_by_year_current(partials: DataFrame) -> DataFrame:
     """Merge the partials into answered and unanswered calls per year, positioned by year."""
     merged = partials.groupBy("Anio").agg(

@@ -53,3 +53,16 @@ def test_returns_fact_stream_resumes(spark, data_root, scratch):
         lines = stream_table(spark, staged, "vista_documento_detalle")
         stream_jobs.start_returns_fact(lines, others, dims, params, target, checkpoint, trigger)
     assert_same_rows(spark.read.parquet(target).collect(), jobs.returns_fact(spark, src, params).collect())
+
+
+def test_stateful_product_totals_resume_from_checkpoint(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    staged = f"{scratch}/in"
+    _split_table(spark, src, "venta01", staged, 4)
+    snapshots, checkpoint = f"{scratch}/snapshots", f"{scratch}/checkpoint"
+    empty = stream_jobs.sales_by_product_totals(read_table(spark, src, "venta01").limit(0))
+    for trigger in ("once", "once", "available"):
+        stream = stream_table(spark, staged, "venta01")
+        stream_jobs.start_snapshots(stream_jobs.sales_by_product_totals(stream), snapshots, checkpoint, trigger)
+    current = stream_jobs.latest_snapshot(spark, snapshots, empty)
+    assert_same_rows(current.collect(), jobs.sales_by_product(spark, src).collect())
