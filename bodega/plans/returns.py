@@ -149,12 +149,14 @@ def returns_extract(src: OperationalTables, params: ReturnsParams) -> DataFrame:
     c = src.contacts.select(
         F.col("CodContacto").alias("_contacto_cod"), F.col("NumeroIdentificacion").alias("_contacto_id")
     )
-    # Header (inner: the type and window filters reject lines without one), tax rows,
-    # account and staff contact, all on case-folded GUIDs.
-    joined = enrich(l, h, l["CodDocumento"], h["CodDocumento"], how="inner", ignore_case=True)
+    # Account and staff contact join the window's headers first, at header grain
+    # (several times fewer rows than lines and tax rows); the enriched headers then
+    # join the lines (inner: the type and window filters reject lines without one),
+    # and the lines their tax rows. All keys are case-folded GUIDs.
+    headers = enrich(h, a, h["CodCuenta"], a["_cuenta_cod"], how="left", ignore_case=True)
+    headers = enrich(headers, c, h["CodResponsable"], c["_contacto_cod"], how="left", ignore_case=True)
+    joined = enrich(l, headers, l["CodDocumento"], h["CodDocumento"], how="inner", ignore_case=True)
     joined = enrich(joined, t, l["CodDocumentoDetalle"], t["CodDocumentoDetalle"], how="left", ignore_case=True)
-    joined = enrich(joined, a, h["CodCuenta"], a["_cuenta_cod"], how="left", ignore_case=True)
-    joined = enrich(joined, c, h["CodResponsable"], c["_contacto_cod"], how="left", ignore_case=True)
     return project_alias(joined, _extract_columns(l, h, t, params.primary_warehouse))
 
 
