@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from bodega.plans.returns import Dimensions, lookup_customer, lookup_employee, lookup_product, shape_fact, with_time_keys
 from bodega.sinks.files import append_table, existing_schema, replace_partitions
@@ -80,14 +80,23 @@ def returns_load(extract: DataFrame, dims: Dimensions, target: str, audit_table:
     return audit
 
 
-def window_date_keys(first_day: dt.date, last_day: dt.date) -> list[int]:
+def window_date_keys(first_day: dt.date | None, last_day: dt.date | None) -> list[int]:
     """Date keys of every calendar day from ``first_day`` to ``last_day`` inclusive."""
+    if first_day is None or last_day is None:
+        return []
     n = (last_day - first_day).days
     return [int((first_day + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(n + 1)]
 
 
+ROWS_PER_DATE_SCHEMA = StructType(
+    [StructField(PARTITION_COLUMN, IntegerType(), True), StructField("rows", LongType(), False)]
+)
+
+
 def rows_per_date(spark: SparkSession, path: str, keys: list[int] | None = None) -> DataFrame:
     """Rows per date key in the partitioned table at ``path`` (pruned to ``keys`` when given)."""
+    if existing_schema(spark, path) is None:
+        return spark.createDataFrame([], ROWS_PER_DATE_SCHEMA)
     df = spark.read.parquet(path)
     if keys is not None:
         df = df.where(F.col(PARTITION_COLUMN).isin(keys))

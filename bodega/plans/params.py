@@ -55,10 +55,11 @@ class ReturnsParams:
             as_of=self.as_of if self.as_of is not None else row["d"],
         )
 
-    def window_dates(self) -> tuple[dt.date, dt.date]:
-        """First and last calendar day of the window (month end clamped)."""
+    def window_dates(self) -> tuple[dt.date | None, dt.date | None]:
+        """First and last calendar day of the window (month end clamped); both None
+        when there is no ``as_of`` (no documents to resolve it from)."""
         if self.as_of is None:
-            raise ValueError("as_of is not resolved")
+            return None, None
         return _shift_months_py(self.as_of, -self.months), self.as_of
 
 

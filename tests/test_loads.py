@@ -118,3 +118,24 @@ def test_report_refresh_replaces_tables(spark, folder, scratch):
     assert first["price_vs_quantity"] == jobs.price_vs_quantity(spark, folder).count()
     for name in ["top_products_by_quantity", "top_products_by_average_sale", "calls_by_year", "price_vs_quantity"]:
         assert_same_rows(spark.read.parquet(f"{target}/{name}").collect(), getattr(jobs, name)(spark, folder).collect())
+
+
+def test_jobs_on_tables_without_documents(spark, folder, scratch):
+    """Empty header and line tables give empty results, not errors."""
+    import shutil
+
+    empty = f"{scratch}/empty"
+    os.makedirs(empty)
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(folder, name), os.path.join(empty, name))
+    for name in ("vista_documento", "vista_documento_detalle"):
+        path = os.path.join(empty, f"{name}.parquet")
+        os.remove(path)
+        read = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).limit(0)
+        read.coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet"))
+        shutil.copy(f"{scratch}/{name}/{part}", path)
+    assert jobs.returns_fact(spark, empty).count() == 0
+    assert jobs.return_rate_by_product(spark, empty).where(F.col("sold") > 0).count() == 0
+    assert jobs.returns_window_reload(spark, empty, target=f"{scratch}/reload").count() == 0
