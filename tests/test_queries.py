@@ -30,7 +30,7 @@ def test_job_matches_statement(spark, data_root, ducks, name, folder):
     assert_same_rows(actual, expected)
 
 
-def test_contract_columns(spark, data_root):
+def test_output_columns_and_types(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     fact = READ_JOBS["returns_fact"](spark, path)
     assert len(fact.columns) == 25
