@@ -73,6 +73,7 @@ READ_JOBS: dict[str, Callable] = {
         "calls_status_spellings",
         "sales_by_month",
         "document_status_by_type",
+        "sales_by_weekday",
     ]
 }
 
@@ -148,6 +149,7 @@ STATEMENTS: dict[str, str] = {
     "calls_status_spellings": calls.CALLS_STATUS_SPELLINGS_SQL,
     "sales_by_month": sales.SALES_BY_MONTH_SQL,
     "document_status_by_type": documents.DOCUMENT_STATUS_BY_TYPE_SQL,
+    "sales_by_weekday": sales.SALES_BY_WEEKDAY_SQL,
     "returns_fact_fill_missing": returns.RETURNS_FACT_FILL_MISSING_SQL,
     "returns_fact_drop_incomplete": returns.RETURNS_FACT_DROP_INCOMPLETE_SQL,
 }

@@ -125,6 +125,12 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales_plan.sales_by_month(Tables(spark, folder)["venta01"])
 
 
+def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, receipts and value per day of the week."""
+    t = Tables(spark, folder)
+    return sales_plan.sales_by_weekday(t["venta01"], t["dim_fecha"])
+
+
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units, value and mean value per product code."""
     return sales_plan.sales_by_product(Tables(spark, folder)["venta01"])

@@ -137,6 +137,25 @@ def sales_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_weekday(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """Lines, receipts and value per day of the week, from the calendar row of each sale date.
+
+    Sales join the calendar on the ``yyyyMMdd`` key of their date; sales without a
+    date or without a calendar row are left out. The calendar has one row per day,
+    so Spark broadcasts it by its measured size.
+    """
+    from bodega.functions.dates import date_key
+
+    keyed = sales.where(F.col("FECHA").isNotNull()).withColumn("_key", date_key("FECHA").cast("bigint"))
+    d = dates.select("FechaClave", "DiaSemana", "NombreDia")
+    joined = keyed.join(d, keyed["_key"] == d["FechaClave"], "inner")
+    return joined.groupBy("DiaSemana", "NombreDia").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("NUMERO").alias("receipts"),
+        sum_or_zero("VALORBASE").alias("value"),
+    )
+
+
 def sales_by_product(sales: DataFrame) -> DataFrame:
     """Lines, units, value and mean line value per product code as stored."""
     return sales.groupBy("COD_PRODUC").agg(
@@ -385,3 +404,12 @@ SELECT CAST(year(FECHA) AS INTEGER) AS year, CAST(month(FECHA) AS INTEGER) AS mo
        CAST(coalesce(sum(VALORBASE), 0) AS DECIMAL(28,4)) AS value
 FROM venta01 WHERE FECHA IS NOT NULL GROUP BY 1, 2
 """
+
+SALES_BY_WEEKDAY_SQL = """
+SELECT d.DiaSemana, d.NombreDia, count(*) AS lines, count(DISTINCT v.NUMERO) AS receipts,
+       CAST(coalesce(sum(v.VALORBASE), 0) AS DECIMAL(28,4)) AS value
+FROM venta01 v JOIN dim_fecha d
+  ON CAST(year(v.FECHA) * 10000 + month(v.FECHA) * 100 + day(v.FECHA) AS BIGINT) = d.FechaClave
+WHERE v.FECHA IS NOT NULL
+GROUP BY 1, 2
+"""
