@@ -499,13 +499,22 @@ def streaming_sales_by_product(spark: SparkSession, folder: str, target: str | N
     return stream_jobs.latest_snapshot(spark, table, empty)
 
 
-def streaming_daily_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Daily sales totals kept from the streamed register records, late uploads included."""
+def streaming_daily_sales(
+    spark: SparkSession, folder: str, target: str | None = None, compact: bool = True
+) -> DataFrame:
+    """Daily sales totals kept from the streamed register records, late uploads included.
+
+    After catching up, the per-batch partials are compacted (``compact``), so the
+    next read merges one compaction and the batches after it.
+    """
     table, checkpoint = _stream_folders(spark, "stream-sales-day", target)
+    compacted = f"{table}_compacted"
     sales = stream_sources.stream_table(spark, folder, "venta01")
     stream_jobs.start_partials(sales, stream_jobs.daily_sales_partial, table, checkpoint)
+    if compact:
+        stream_jobs.compact_partials(spark, table, compacted, ["FECHA", "NUMERO"])
     empty = stream_jobs.daily_sales_partial(Tables(spark, folder)["venta01"].limit(0))
-    return stream_jobs.current_totals(spark, table, empty, stream_jobs.daily_sales_current)
+    return stream_jobs.current_totals(spark, table, empty, stream_jobs.daily_sales_current, compacted)
 
 
 def streaming_calls_by_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

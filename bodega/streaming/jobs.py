@@ -18,9 +18,11 @@ replayed batch overwrites its own partition, so restarts neither lose nor repeat
 rows, and late records (a register upload dated weeks back) simply add to their
 own day; nothing is dropped as late.
 
-``trigger="available"`` processes everything present and stops (a scheduled
-catch-up run), ``trigger="once"`` processes one micro-batch and stops, and
-``trigger=None`` keeps running.
+``trigger="available"`` processes everything present in micro-batches of at most
+the source's files per trigger and stops (a scheduled catch-up run),
+``trigger="once"`` processes everything present as a single micro-batch and
+stops, and ``trigger=None`` keeps running. Daily partials can be compacted
+(``compact_partials``) so reads stop growing with the stream's age.
 """
 
 from __future__ import annotations
@@ -231,6 +233,69 @@ def calls_by_year_current(partials: DataFrame) -> DataFrame:
     )
 
 
-def current_totals(spark: SparkSession, partials_path: str, empty_partials: DataFrame, merge) -> DataFrame:
+COMPACTED_COLUMN = "through_batch"
+
+
+def _latest_compaction(spark: SparkSession, compacted_path: str | None) -> tuple[DataFrame | None, int | None]:
+    if compacted_path is None or not path_exists(spark, compacted_path):
+        return None, None
+    try:
+        compacted = spark.read.parquet(compacted_path)
+    except Exception:
+        return None, None
+    through = compacted.select(F.max(COMPACTED_COLUMN)).first()[0]
+    if through is None:
+        return None, None
+    return compacted.where(F.col(COMPACTED_COLUMN) == F.lit(through)).drop(COMPACTED_COLUMN), int(through)
+
+
+def partials_view(
+    spark: SparkSession, partials_path: str, empty_partials: DataFrame, compacted_path: str | None = None
+) -> DataFrame:
+    """Every partial aggregate so far: the latest compaction plus the batches written after it."""
+    partials = _read_partials(spark, partials_path, empty_partials.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")))
+    base, through = _latest_compaction(spark, compacted_path)
+    if base is None:
+        return partials.drop(BATCH_COLUMN)
+    recent = partials.where(F.col(BATCH_COLUMN) > F.lit(through)).drop(BATCH_COLUMN)
+    return base.unionByName(recent)
+
+
+def compact_partials(spark: SparkSession, partials_path: str, compacted_path: str, keys: list[str]) -> int | None:
+    """Merge the partials written so far into one row per ``keys``; return the last batch merged.
+
+    The merge (sums of every other column) of the previous compaction and the
+    batches after it is written as a new partition of ``compacted_path`` named by
+    the last batch it covers, swapped in at job commit. Readers use the newest
+    partition and only the batches after it, so the read cost stops growing with
+    the stream's age. Partials are never modified; a stopped compaction leaves the
+    previous one in force.
+    """
+    if not path_exists(spark, partials_path):
+        return None
+    through = spark.read.parquet(partials_path).select(F.max(BATCH_COLUMN)).first()[0]
+    if through is None:
+        return None
+    base, done = _latest_compaction(spark, compacted_path)
+    if done is not None and done >= through:
+        return done
+    batches = spark.read.parquet(partials_path).where(F.col(BATCH_COLUMN) <= F.lit(through))
+    if done is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) > F.lit(done))
+    rows = batches.drop(BATCH_COLUMN) if base is None else base.unionByName(batches.drop(BATCH_COLUMN))
+    sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
+    merged = rows.groupBy(*keys).agg(*sums).withColumn(COMPACTED_COLUMN, F.lit(int(through)).cast("bigint"))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy(COMPACTED_COLUMN).parquet(compacted_path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return int(through)
+
+
+def current_totals(
+    spark: SparkSession, partials_path: str, empty_partials: DataFrame, merge, compacted_path: str | None = None
+) -> DataFrame:
     """The running totals as of the last committed micro-batch."""
-    return merge(_read_partials(spark, partials_path, empty_partials))
+    return merge(partials_view(spark, partials_path, empty_partials, compacted_path))

@@ -1,8 +1,10 @@
-"""Streams stopped after one micro-batch and restarted reach the batch result."""
+"""Streams fed one file at a time, stopped between arrivals and restarted from their
+checkpoint, reach the batch result: nothing lost, nothing counted twice."""
 
 from __future__ import annotations
 
 import os
+import shutil
 
 from bodega import jobs
 from bodega.plans.params import ReturnsParams
@@ -13,25 +15,61 @@ from bodega.streaming.sources import stream_table
 from .compare import assert_same_rows
 
 
-def _split_table(spark, folder: str, name: str, out: str, files: int) -> None:
-    """Copy one table as a folder of several files, so a stream sees several arrivals."""
-    read_table(spark, folder, name).repartition(files).write.parquet(f"{out}/{name}.parquet")
+def _arrivals(spark, folder: str, name: str, pool: str, files: int) -> list[str]:
+    """Write one table as ``files`` Parquet files under ``pool``; return their paths in order."""
+    read_table(spark, folder, name).repartition(files).write.parquet(pool)
+    return sorted(os.path.join(pool, f) for f in os.listdir(pool) if f.endswith(".parquet"))
 
 
-def test_sales_by_product_resumes_without_loss_or_repeats(spark, data_root, scratch):
+def _arrive(path: str, stream_folder: str, name: str) -> None:
+    target = os.path.join(stream_folder, f"{name}.parquet")
+    os.makedirs(target, exist_ok=True)
+    shutil.copy(path, target)
+
+
+def test_partials_resume_across_arrivals(spark, data_root, scratch):
     src = os.path.join(data_root, "odd")
     staged = f"{scratch}/in"
-    _split_table(spark, src, "venta01", staged, 3)
     partials, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
-    stream = stream_table(spark, staged, "venta01")
-    stream_jobs.start_partials(stream, stream_jobs.sales_by_product_partial, partials, checkpoint, trigger="once")
-    assert spark.read.parquet(partials).select("batch_id").distinct().count() == 1
-    stream = stream_table(spark, staged, "venta01")
-    stream_jobs.start_partials(stream, stream_jobs.sales_by_product_partial, partials, checkpoint, trigger="available")
+    files = _arrivals(spark, src, "venta01", f"{scratch}/pool", 3)
+    assert len(files) == 3
+    for i, path in enumerate(files):
+        _arrive(path, staged, "venta01")
+        stream = stream_table(spark, staged, "venta01")
+        stream_jobs.start_partials(stream, stream_jobs.sales_by_product_partial, partials, checkpoint, "available")
+        assert spark.read.parquet(partials).select("batch_id").distinct().count() == i + 1
     current = stream_jobs.sales_by_product_current(spark.read.parquet(partials))
     assert_same_rows(current.collect(), jobs.sales_by_product(spark, src).collect())
 
 
+def test_stateful_product_totals_resume_from_checkpoint(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    staged = f"{scratch}/in"
+    snapshots, checkpoint = f"{scratch}/snapshots", f"{scratch}/checkpoint"
+    empty = stream_jobs.sales_by_product_totals(read_table(spark, src, "venta01").limit(0))
+    for path in _arrivals(spark, src, "venta01", f"{scratch}/pool", 4):
+        _arrive(path, staged, "venta01")
+        stream = stream_table(spark, staged, "venta01")
+        stream_jobs.start_snapshots(stream_jobs.sales_by_product_totals(stream), snapshots, checkpoint, "available")
+    current = stream_jobs.latest_snapshot(spark, snapshots, empty)
+    assert_same_rows(current.collect(), jobs.sales_by_product(spark, src).collect())
+
+
+def test_daily_partials_compaction_keeps_totals(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    staged = f"{scratch}/in"
+    partials, checkpoint, compacted = f"{scratch}/partials", f"{scratch}/checkpoint", f"{scratch}/compacted"
+    empty = stream_jobs.daily_sales_partial(read_table(spark, src, "venta01").limit(0))
+    for step, path in enumerate(_arrivals(spark, src, "venta01", f"{scratch}/pool", 4)):
+        _arrive(path, staged, "venta01")
+        stream = stream_table(spark, staged, "venta01")
+        stream_jobs.start_partials(stream, stream_jobs.daily_sales_partial, partials, checkpoint, "available")
+        if step in (1, 2):
+            assert stream_jobs.compact_partials(spark, partials, compacted, ["FECHA", "NUMERO"]) == step
+    current = stream_jobs.current_totals(spark, partials, empty, stream_jobs.daily_sales_current, compacted)
+    assert_same_rows(current.collect(), jobs.sales_by_day(spark, src).collect())
+
+
 def test_daily_sales_and_calls_streams_match_batch(spark, data_root, scratch):
     src = os.path.join(data_root, "odd")
     assert_same_rows(jobs.streaming_daily_sales(spark, src, f"{scratch}/d").collect(), jobs.sales_by_day(spark, src).collect())
@@ -43,26 +81,15 @@ def test_daily_sales_and_calls_streams_match_batch(spark, data_root, scratch):
 def test_returns_fact_stream_resumes(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.01")
     staged = f"{scratch}/in"
-    _split_table(spark, src, "vista_documento_detalle", staged, 3)
     t = Tables(spark, src)
     params = ReturnsParams().resolved(t["vista_documento"])
     others = jobs._operational(t)
     dims = jobs._dimensions(t)
     target, checkpoint = f"{scratch}/fact", f"{scratch}/checkpoint"
-    for trigger in ("once", "available", "available"):
+    for path in _arrivals(spark, src, "vista_documento_detalle", f"{scratch}/pool", 3):
+        _arrive(path, staged, "vista_documento_detalle")
         lines = stream_table(spark, staged, "vista_documento_detalle")
-        stream_jobs.start_returns_fact(lines, others, dims, params, target, checkpoint, trigger)
+        stream_jobs.start_returns_fact(lines, others, dims, params, target, checkpoint, "available")
+    lines = stream_table(spark, staged, "vista_documento_detalle")
+    stream_jobs.start_returns_fact(lines, others, dims, params, target, checkpoint, "available")
     assert_same_rows(spark.read.parquet(target).collect(), jobs.returns_fact(spark, src, params).collect())
-
-
-def test_stateful_product_totals_resume_from_checkpoint(spark, data_root, scratch):
-    src = os.path.join(data_root, "odd")
-    staged = f"{scratch}/in"
-    _split_table(spark, src, "venta01", staged, 4)
-    snapshots, checkpoint = f"{scratch}/snapshots", f"{scratch}/checkpoint"
-    empty = stream_jobs.sales_by_product_totals(read_table(spark, src, "venta01").limit(0))
-    for trigger in ("once", "once", "available"):
-        stream = stream_table(spark, staged, "venta01")
-        stream_jobs.start_snapshots(stream_jobs.sales_by_product_totals(stream), snapshots, checkpoint, trigger)
-    current = stream_jobs.latest_snapshot(spark, snapshots, empty)
-    assert_same_rows(current.collect(), jobs.sales_by_product(spark, src).collect())
