@@ -93,3 +93,36 @@ def test_returns_fact_stream_resumes(spark, data_root, scratch):
     lines = stream_table(spark, staged, "vista_documento_detalle")
     stream_jobs.start_returns_fact(lines, others, dims, params, target, checkpoint, "available")
     assert_same_rows(spark.read.parquet(target).collect(), jobs.returns_fact(spark, src, params).collect())
+
+
+def test_batch_failing_after_its_write_is_replayed_once(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    staged = f"{scratch}/in"
+    partials, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
+    for path in _arrivals(spark, src, "venta01", f"{scratch}/pool", 2):
+        _arrive(path, staged, "venta01")
+    write = stream_jobs._partials_writer(partials, stream_jobs.sales_by_product_partial)
+    failed = []
+
+    def crash_after_first_write(batch, batch_id):
+        write(batch, batch_id)
+        if not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped after writing, before the batch commit")
+
+    stream = stream_table(spark, staged, "venta01")
+    query = (
+        stream.writeStream.foreachBatch(crash_after_first_write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert failed
+    stream = stream_table(spark, staged, "venta01")
+    stream_jobs.start_partials(stream, stream_jobs.sales_by_product_partial, partials, checkpoint, "available")
+    current = stream_jobs.sales_by_product_current(spark.read.parquet(partials))
+    assert_same_rows(current.collect(), jobs.sales_by_product(spark, src).collect())
