@@ -421,7 +421,11 @@ def returns_fact_drop_incomplete(spark: SparkSession, folder: str, params: Retur
 
 
 def returns_load(
-    spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    target: str | None = None,
+    identity_column: str | None = None,
 ) -> DataFrame:
     """Append the returns fact to a warehouse table in one commit; return the stage counts.
 
@@ -429,7 +433,7 @@ def returns_load(
     """
     t = Tables(spark, folder)
     target = target or f"{run_folder(spark, 'returns-load')}/fact_devolucion"
-    return loads_plan.returns_load(_extract(t, params), _dimensions(t), target)
+    return loads_plan.returns_load(_extract(t, params), _dimensions(t), target, identity_column=identity_column)
 
 
 def returns_fact_partitioned_write(

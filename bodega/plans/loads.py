@@ -56,7 +56,13 @@ def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(s, int(counts[s])) for s in STAGES], AUDIT_SCHEMA)
 
 
-def returns_load(extract: DataFrame, dims: Dimensions, target: str, audit_table: str | None = None) -> DataFrame:
+def returns_load(
+    extract: DataFrame,
+    dims: Dimensions,
+    target: str,
+    audit_table: str | None = None,
+    identity_column: str | None = None,
+) -> DataFrame:
     """Append the returns fact to the table at ``target`` in one commit; return the stage counts.
 
     Columns are matched to the target's by name before any task runs. If any task
@@ -64,10 +70,11 @@ def returns_load(extract: DataFrame, dims: Dimensions, target: str, audit_table:
     Running the load twice appends the same rows twice, as an append should.
     After a successful load the counts are also appended, with the run's id and
     time, to ``audit_table`` (by default a table named after the target with an
-    ``_audit`` suffix).
+    ``_audit`` suffix). A target with an identity column names it in
+    ``identity_column``; the load fills it for the new rows.
     """
     spark = extract.sparkSession
-    counts = load_with_audit(extract, dims, lambda fact: append_table(fact, target))
+    counts = load_with_audit(extract, dims, lambda fact: append_table(fact, target, identity_column))
     audit = audit_frame(spark, counts)
     record = audit.select(
         F.lit(uuid.uuid4().hex).alias("run_id"),

@@ -13,6 +13,7 @@ the target's order so a reordered source cannot shift values between columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -49,11 +50,33 @@ def check_target_columns(df: DataFrame, target: StructType | None) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet table at ``path`` in one job commit, matching columns by name."""
+def with_identity(df: DataFrame, path: str, identity: str) -> DataFrame:
+    """Add an identity column numbering the new rows above the table's current maximum.
+
+    Values are unique and increase from one load to the next, as a database
+    identity does; like one, they are not dense. They are derived from each row's
+    partition and position, so no row passes through one task to be numbered.
+    """
     spark = df.sparkSession
-    checked = check_target_columns(df, existing_schema(spark, path))
-    checked.write.mode("append").parquet(path)
+    start = 1
+    if existing_schema(spark, path) is not None:
+        top = spark.read.parquet(path).select(F.max(identity)).first()[0]
+        start = 1 if top is None else int(top) + 1
+    return df.withColumn(identity, (F.monotonically_increasing_id() + F.lit(start)).cast("bigint"))
+
+
+def append_table(df: DataFrame, path: str, identity: str | None = None) -> None:
+    """Append ``df`` to the Parquet table at ``path`` in one job commit, matching columns by name.
+
+    With ``identity``, that column of the table is filled for the new rows (see
+    ``with_identity``) and must not be in ``df``.
+    """
+    spark = df.sparkSession
+    if identity:
+        if identity in df.columns:
+            raise ValueError(f"{identity} is filled by the load and must not be among the rows' columns")
+        df = with_identity(df, path, identity)
+    check_target_columns(df, existing_schema(spark, path)).write.mode("append").parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

@@ -139,3 +139,19 @@ def test_jobs_on_tables_without_documents(spark, folder, scratch):
     assert jobs.returns_fact(spark, empty).count() == 0
     assert jobs.return_rate_by_product(spark, empty).where(F.col("sold") > 0).count() == 0
     assert jobs.returns_window_reload(spark, empty, target=f"{scratch}/reload").count() == 0
+
+
+def test_identity_column_is_filled_by_the_load(spark, folder, scratch):
+    target = f"{scratch}/fact"
+    fact = jobs.returns_fact(spark, folder)
+    fact.limit(0).withColumn("DevolucionClave", F.lit(None).cast("bigint")).write.parquet(target)
+    jobs.returns_load(spark, folder, target=target, identity_column="DevolucionClave")
+    first_max = spark.read.parquet(target).agg(F.max("DevolucionClave")).first()[0]
+    jobs.returns_load(spark, folder, target=target, identity_column="DevolucionClave")
+    loaded = spark.read.parquet(target)
+    n = fact.count()
+    assert loaded.count() == 2 * n
+    assert loaded.where(F.col("DevolucionClave").isNull()).count() == 0
+    assert loaded.select("DevolucionClave").distinct().count() == 2 * n
+    assert loaded.orderBy("DevolucionClave").limit(n).agg(F.max("DevolucionClave")).first()[0] == first_max
+    assert_same_rows(loaded.drop("DevolucionClave").collect(), fact.collect() + fact.collect())
