@@ -3,8 +3,9 @@
 from bodega.sinks.files import (
     append_table,
     check_target_columns,
+    overwrite_partitions,
     overwrite_table,
     replace_partitions,
 )
 
-__all__ = ["append_table", "check_target_columns", "overwrite_table", "replace_partitions"]
+__all__ = ["append_table", "check_target_columns", "overwrite_partitions", "overwrite_table", "replace_partitions"]

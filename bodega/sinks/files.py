@@ -84,17 +84,22 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     """Write ``df`` partitioned by ``partition_column``, replacing only the partitions it holds.
 
-    Uses Spark's dynamic partition overwrite: each written value's folder is
-    swapped in at job commit and every other partition is left untouched.
+    Uses Spark's dynamic partition overwrite, set on this write alone: each written
+    value's folder is swapped in at job commit and every other partition is left
+    untouched.
     """
-    spark = df.sparkSession
-    checked = check_target_columns(df, existing_schema(spark, path))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        checked.write.mode("overwrite").partitionBy(partition_column).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column)
+        .parquet(path)
+    )
+
+
+def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
+    """``overwrite_partitions`` after checking ``df``'s columns against the table's."""
+    checked = check_target_columns(df, existing_schema(df.sparkSession, path))
+    overwrite_partitions(checked, path, partition_column)

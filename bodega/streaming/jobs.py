@@ -36,7 +36,7 @@ from bodega.operators.ordering import series_position
 from bodega.plans.calls import ANSWERED, STATUS, UNANSWERED, calls_with_dates
 from bodega.plans.params import ReturnsParams
 from bodega.plans.returns import Dimensions, OperationalTables, returns_extract, returns_fact
-from bodega.sinks.files import path_exists
+from bodega.sinks.files import overwrite_partitions, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -83,14 +83,8 @@ def start_returns_fact(
 
 def _partials_writer(partials_path: str, aggregate):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         part = aggregate(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            part.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(partials_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(part, partials_path, BATCH_COLUMN)
 
     return write
 
@@ -115,13 +109,7 @@ def _snapshot_writer(path: str):
 
 
 def _overwrite_batch_partition(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(df, path, BATCH_COLUMN)
 
 
 def start_snapshots(
@@ -285,12 +273,7 @@ def compact_partials(spark: SparkSession, partials_path: str, compacted_path: st
     rows = batches.drop(BATCH_COLUMN) if base is None else base.unionByName(batches.drop(BATCH_COLUMN))
     sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
     merged = rows.groupBy(*keys).agg(*sums).withColumn(COMPACTED_COLUMN, F.lit(int(through)).cast("bigint"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(COMPACTED_COLUMN).parquet(compacted_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(merged, compacted_path, COMPACTED_COLUMN)
     return int(through)
 
 
