@@ -68,33 +68,3 @@ def _shift_months_py(day: dt.date, months: int) -> dt.date:
     m += 1
     last = (dt.date(y + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)).day
     return dt.date(y, m, min(day.day, last))
-
-
-def document_type_for_prefix(headers: DataFrame, prefix: str) -> str | None:
-    """Upper-cased type GUID most often carried by headers numbered with ``prefix``."""
-    row = (
-        headers.where(F.col("PrefijoNumero").startswith(prefix) & F.col("CodDocumentoTipo").isNotNull())
-        .groupBy(F.upper("CodDocumentoTipo").alias("t"))
-        .count()
-        .orderBy(F.desc("count"), F.asc("t"))
-        .first()
-    )
-    return None if row is None else row["t"]
-
-
-def most_frequent_warehouse(headers: DataFrame) -> str | None:
-    """Upper-cased stock-location GUID with the most documents."""
-    row = (
-        headers.where(F.col("CodAlmacen").isNotNull())
-        .groupBy(F.upper("CodAlmacen").alias("w"))
-        .count()
-        .orderBy(F.desc("count"), F.asc("w"))
-        .first()
-    )
-    return None if row is None else row["w"]
-
-
-def latest_document_day(headers: DataFrame) -> dt.date | None:
-    """Calendar day of the latest document."""
-    row = headers.agg(F.to_date(F.max("FechaDocumento")).alias("d")).first()
-    return None if row is None else row["d"]

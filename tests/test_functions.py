@@ -111,3 +111,14 @@ def test_shift_months_keeps_day_unless_month_is_shorter(spark):
         shift_months(dt.date(2001, 2, 28), -6).alias("a"), shift_months(dt.date(2000, 8, 31), -6).alias("b")
     ).first()
     assert (r.a, r.b) == (dt.date(2000, 8, 28), dt.date(2000, 2, 29))
+
+
+def test_window_dates_match_spark_month_shift(spark):
+    from bodega.functions import shift_months
+    from bodega.plans.params import ReturnsParams
+
+    for as_of, months in [(dt.date(2000, 8, 31), 6), (dt.date(2025, 12, 31), 6), (dt.date(2024, 3, 31), 1), (dt.date(2025, 1, 15), 13)]:
+        first, last = ReturnsParams(as_of=as_of, months=months).window_dates()
+        assert last == as_of
+        assert first == spark.range(1).select(shift_months(as_of, -months)).first()[0]
+    assert ReturnsParams().window_dates() == (None, None)
