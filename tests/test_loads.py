@@ -155,3 +155,21 @@ def test_identity_column_is_filled_by_the_load(spark, folder, scratch):
     assert loaded.select("DevolucionClave").distinct().count() == 2 * n
     assert loaded.orderBy("DevolucionClave").limit(n).agg(F.max("DevolucionClave")).first()[0] == first_max
     assert_same_rows(loaded.drop("DevolucionClave").collect(), fact.collect() + fact.collect())
+
+
+def test_failed_reload_leaves_target_unchanged(spark, folder, scratch):
+    target = f"{scratch}/r"
+    p = jobs.resolve_params(Tables(spark, folder))
+    first_day, last_day = p.window_dates()
+    fact = jobs.returns_fact(spark, folder, p)
+    loads.returns_window_reload(fact, target, first_day, last_day)
+    before = spark.read.parquet(target).collect()
+    broken = fact.repartition(4).withColumn(
+        "DevolucionCantidad",
+        F.when(F.col("DevolucionNumeroLinea") == 1, F.raise_error(F.lit("row rejected"))).otherwise(
+            F.col("DevolucionCantidad")
+        ),
+    )
+    with pytest.raises(Exception):
+        loads.returns_window_reload(broken, target, first_day, last_day)
+    assert_same_rows(spark.read.parquet(target).collect(), before)
