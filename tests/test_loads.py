@@ -173,3 +173,17 @@ def test_failed_reload_leaves_target_unchanged(spark, folder, scratch):
     with pytest.raises(Exception):
         loads.returns_window_reload(broken, target, first_day, last_day)
     assert_same_rows(spark.read.parquet(target).collect(), before)
+
+
+def test_product_reports_read_only_the_staging_table(spark, folder, scratch):
+    from bodega.plans import refresh
+    from bodega.plans.sales import sales_with_products
+
+    t = Tables(spark, folder)
+    staging = f"{scratch}/staging"
+    paired = sales_with_products(t["venta01"], t["producto"], how="left", matched_flag="_matched")
+    paired.select("COD_PRODUC", "CANTIDAD", "VALORBASE", "DESCRIPCIO", "ESGRATUITO", "VENTA1", "_matched").write.parquet(
+        staging
+    )
+    for df in refresh.product_reports(spark.read.parquet(staging), 5).values():
+        assert all(staging in f for f in df.inputFiles())
