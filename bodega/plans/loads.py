@@ -132,6 +132,19 @@ def returns_fact_partitioned_write(fact: DataFrame, path: str) -> DataFrame:
     return rows_per_date(fact.sparkSession, path, written)
 
 
+def read_fact_dates(spark: SparkSession, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The fact rows of a date-partitioned table from ``first_day`` to ``last_day`` inclusive.
+
+    The range is a filter on the partition column, so Spark lists and reads only
+    the folders of those dates; columns come back in the fact's order.
+    """
+    from bodega.plans.returns import FACT_COLUMNS
+
+    lo, hi = (int(d.strftime("%Y%m%d")) for d in (first_day, last_day))
+    df = spark.read.parquet(path).where(F.col(PARTITION_COLUMN).between(lo, hi))
+    return df.select(*[c for c in FACT_COLUMNS if c in df.columns])
+
+
 def _dates_in(df: DataFrame, keys: list[int]) -> set[int]:
     return {r[0] for r in df.where(F.col(PARTITION_COLUMN).isin(keys)).select(PARTITION_COLUMN).distinct().collect()}
 

@@ -187,3 +187,26 @@ def test_product_reports_read_only_the_staging_table(spark, folder, scratch):
     )
     for df in refresh.product_reports(spark.read.parquet(staging), 5).values():
         assert all(staging in f for f in df.inputFiles())
+
+
+def test_reading_a_date_range_prunes_partitions(spark, folder, scratch):
+    import contextlib
+    import io
+
+    from bodega.plans import returns_reports
+
+    target = f"{scratch}/p"
+    fact = jobs.returns_fact(spark, folder)
+    loads.returns_fact_partitioned_write(fact, target)
+    keys = sorted(r[0] for r in fact.select("DevolucionFechaClave").distinct().collect())
+    lo, hi = keys[0], keys[len(keys) // 2]
+    def day(key: int) -> dt.date:
+        return dt.date(key // 10000, key // 100 % 100, key % 100)
+
+    part = loads.read_fact_dates(spark, target, day(lo), day(hi))
+    assert part.columns == fact.columns
+    assert_same_rows(part.collect(), fact.where(F.col("DevolucionFechaClave").between(lo, hi)).collect())
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        returns_reports.returns_by_month(part).explain("formatted")
+    assert "PartitionFilters: [isnotnull(DevolucionFechaClave" in plan.getvalue()
