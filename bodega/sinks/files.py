@@ -89,10 +89,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> Non
 
     Uses Spark's dynamic partition overwrite, set on this write alone: each written
     value's folder is swapped in at job commit and every other partition is left
-    untouched.
+    untouched. A ``rebalance`` hint groups the rows by partition value first, so each
+    value gets a few files of AQE's advisory size instead of one file per task and
+    value, and a value holding a large share of the rows is split across tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
