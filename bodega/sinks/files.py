@@ -76,12 +76,22 @@ def append_table(df: DataFrame, path: str, identity: str | None = None) -> None:
         if identity in df.columns:
             raise ValueError(f"{identity} is filled by the load and must not be among the rows' columns")
         df = with_identity(df, path, identity)
-    check_target_columns(df, existing_schema(spark, path)).write.mode("append").parquet(path)
+    checked = check_target_columns(df, existing_schema(spark, path))
+    _sized(checked).write.mode("append").parquet(path)
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    """``df`` regrouped into partitions of AQE's advisory size before a write.
+
+    A selective job over a large scan otherwise writes one small file per input
+    split; the ``rebalance`` hint lets AQE coalesce (or split) the output instead.
+    """
+    return df.hint("rebalance")
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    _sized(df).write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
