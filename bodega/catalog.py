@@ -74,6 +74,7 @@ READ_JOBS: dict[str, Callable] = {
         "sales_by_month",
         "document_status_by_type",
         "sales_by_weekday",
+        "calls_abandon_rate_by_month",
     ]
 }
 
@@ -150,6 +151,7 @@ STATEMENTS: dict[str, str] = {
     "sales_by_month": sales.SALES_BY_MONTH_SQL,
     "document_status_by_type": documents.DOCUMENT_STATUS_BY_TYPE_SQL,
     "sales_by_weekday": sales.SALES_BY_WEEKDAY_SQL,
+    "calls_abandon_rate_by_month": calls.CALLS_ABANDON_RATE_BY_MONTH_SQL,
     "returns_fact_fill_missing": returns.RETURNS_FACT_FILL_MISSING_SQL,
     "returns_fact_drop_incomplete": returns.RETURNS_FACT_DROP_INCOMPLETE_SQL,
 }

@@ -210,6 +210,11 @@ def calls_by_weekday_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     return calls_plan.calls_by_weekday_and_hour(*_calls(spark, folder))
 
 
+def calls_abandon_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, abandoned calls and their share per month."""
+    return calls_plan.calls_abandon_rate_by_month(*_calls(spark, folder))
+
+
 def calls_status_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded call statuses with counts and normalised forms."""
     return calls_plan.calls_status_spellings(Tables(spark, folder)["fact_atencion_telefonica"])

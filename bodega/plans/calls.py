@@ -17,6 +17,7 @@ from bodega.operators.ordering import series_position
 
 ANSWERED = "Contestada"
 UNANSWERED = "No contestada"
+ABANDONED = "Abandonada"
 STATUS = "AtencionTelefonicaEstado"
 
 
@@ -118,6 +119,16 @@ def calls_duration_by_month(calls: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def calls_abandon_rate_by_month(calls: DataFrame, dates: DataFrame) -> DataFrame:
+    """Calls per calendar month with how many were abandoned (status exactly
+    ``Abandonada``) and their share of all the month's calls."""
+    j = calls_with_dates(calls, dates)
+    g = j.groupBy(F.col("Anio").alias("year"), F.col("Mes").alias("month")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count(F.when(_is(ABANDONED), 1)).alias("abandoned")
+    )
+    return g.withColumn("abandon_rate", F.col("abandoned").cast("double") / F.col("calls").cast("double"))
+
+
 def calls_status_spellings(calls: DataFrame) -> DataFrame:
     """Every status as recorded with its call count, its normalised form, and whether the
     answered and unanswered series count it (they match the exact spellings only)."""
@@ -208,3 +219,10 @@ FROM fact_atencion_telefonica GROUP BY AtencionTelefonicaEstado
 
 
 CALLS_STATUS_SPELLINGS_SQL = _calls_spellings_sql()
+
+CALLS_ABANDON_RATE_BY_MONTH_SQL = f"""
+SELECT Anio AS year, Mes AS month, count(*) AS calls,
+       count(*) FILTER (WHERE AtencionTelefonicaEstado = 'Abandonada') AS abandoned,
+       CAST(count(*) FILTER (WHERE AtencionTelefonicaEstado = 'Abandonada') AS DOUBLE) / count(*) AS abandon_rate
+FROM ({CALLS_WITH_DATES_SQL}) j GROUP BY Anio, Mes
+"""
