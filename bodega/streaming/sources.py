@@ -14,13 +14,19 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+DEFAULT_FILES_PER_TRIGGER = 100
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of its files, oldest first.
 
-    A table stored as a folder of files streams that folder, one micro-batch per
-    ``max_files_per_trigger`` files; a table stored as one file streams that file
-    alone out of its parent folder. The declared schema is used, as a stream
-    source requires.
+    A table stored as a folder of files streams that folder, at most
+    ``max_files_per_trigger`` files per micro-batch, so a catch-up run over a large
+    backlog takes a bounded number of sizeable batches rather than one per file; a
+    table stored as one file streams that file alone out of its parent folder. The
+    declared schema is used, as a stream source requires.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
