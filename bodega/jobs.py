@@ -226,75 +226,151 @@ def calls_duration_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Returns summaries -------------------------------------------------------------
+#
+# Each summary rebuilds the fact for the run's window, or, given ``fact_table``,
+# summarises that loaded fact table (all of its rows) instead.
 
 
-def returns_by_document(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def _fact_or_table(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None,
+    fact_table: str | None,
+) -> DataFrame:
+    if fact_table is not None:
+        return spark.read.parquet(fact_table).select(*returns_plan.FACT_COLUMNS)
+    return returns_fact(spark, folder, params)
+
+
+def returns_by_document(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """One summary row per return document of the window."""
-    return rr.returns_by_document(returns_fact(spark, folder, params))
+    return rr.returns_by_document(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_month(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_month(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Monthly fact rows, documents, units and net value returned."""
-    return rr.returns_by_month(returns_fact(spark, folder, params))
+    return rr.returns_by_month(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_status_and_payment(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_status_and_payment(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Returns per decoded status and payment form."""
-    return rr.returns_by_status_and_payment(returns_fact(spark, folder, params))
+    return rr.returns_by_status_and_payment(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_vat_class(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_vat_class(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Gross, VAT and net values returned per VAT class."""
-    return rr.returns_by_vat_class(returns_fact(spark, folder, params))
+    return rr.returns_by_vat_class(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_company(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_company(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Returns per company key."""
-    return rr.returns_by_company(returns_fact(spark, folder, params))
+    return rr.returns_by_company(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_employee(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_employee(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Returns per employee key, with a null-key group."""
-    return rr.returns_by_employee(returns_fact(spark, folder, params))
+    return rr.returns_by_employee(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_product(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_product(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Units and net value returned per product key."""
-    return rr.returns_by_product(returns_fact(spark, folder, params))
+    return rr.returns_by_product(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_hour(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_hour(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Returns per hour of issue."""
-    return rr.returns_by_hour(returns_fact(spark, folder, params))
+    return rr.returns_by_hour(_fact_or_table(spark, folder, params, fact_table))
 
 
-def customer_return_frequency(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def customer_return_frequency(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Per customer: documents, first and last date and net value returned."""
-    return rr.customer_return_frequency(returns_fact(spark, folder, params))
+    return rr.customer_return_frequency(_fact_or_table(spark, folder, params, fact_table))
 
 
 def top_customers_by_return_value(
-    spark: SparkSession, folder: str, params: ReturnsParams | None = None, k: int = rr.TOP_CUSTOMERS_K
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    k: int = rr.TOP_CUSTOMERS_K,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """The k customers with the highest net value returned."""
-    return rr.top_customers_by_return_value(returns_fact(spark, folder, params), k)
+    return rr.top_customers_by_return_value(_fact_or_table(spark, folder, params, fact_table), k)
 
 
-def returns_cumulative_by_month(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_cumulative_by_month(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Monthly net value returned with its running total."""
-    return rr.returns_cumulative_by_month(returns_fact(spark, folder, params))
+    return rr.returns_cumulative_by_month(_fact_or_table(spark, folder, params, fact_table))
 
 
-def returns_by_product_and_month(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
+def returns_by_product_and_month(
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
     """Units and net value returned per product key and month."""
-    return rr.returns_by_product_and_month(returns_fact(spark, folder, params))
+    return rr.returns_by_product_and_month(_fact_or_table(spark, folder, params, fact_table))
 
 
 def returns_by_employee_and_status(
-    spark: SparkSession, folder: str, params: ReturnsParams | None = None
+    spark: SparkSession,
+    folder: str,
+    params: ReturnsParams | None = None,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """Returns per employee key and decoded document status."""
-    return rr.returns_by_employee_and_status(returns_fact(spark, folder, params))
+    return rr.returns_by_employee_and_status(_fact_or_table(spark, folder, params, fact_table))
 
 
 # Audits ------------------------------------------------------------------------
@@ -417,12 +493,12 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_fact_fill_missing(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
     """The returns fact with null text cells replaced by one space, as loaded."""
-    return fill_missing(returns_fact(spark, folder, params), " ")
+    return fill_missing(_fact_or_table(spark, folder, params, fact_table), " ")
 
 
 def returns_fact_drop_incomplete(spark: SparkSession, folder: str, params: ReturnsParams | None = None) -> DataFrame:
     """The returns fact restricted to rows with no null in any column."""
-    return drop_incomplete_rows(returns_fact(spark, folder, params))
+    return drop_incomplete_rows(_fact_or_table(spark, folder, params, fact_table))
 
 
 def returns_load(
@@ -446,7 +522,7 @@ def returns_fact_partitioned_write(
 ) -> DataFrame:
     """Write the returns fact partitioned by date key, replacing only the dates written."""
     target = target or f"{run_folder(spark, 'returns-partitioned')}/fact_devolucion"
-    return loads_plan.returns_fact_partitioned_write(returns_fact(spark, folder, params), target)
+    return loads_plan.returns_fact_partitioned_write(_fact_or_table(spark, folder, params, fact_table), target)
 
 
 def returns_window_reload(

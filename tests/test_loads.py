@@ -210,3 +210,11 @@ def test_reading_a_date_range_prunes_partitions(spark, folder, scratch):
     with contextlib.redirect_stdout(plan):
         returns_reports.returns_by_month(part).explain("formatted")
     assert "PartitionFilters: [isnotnull(DevolucionFechaClave" in plan.getvalue()
+
+
+def test_summaries_over_the_loaded_fact_table(spark, folder, scratch):
+    target = f"{scratch}/fact"
+    jobs.returns_load(spark, folder, target=target)
+    for name in ("returns_by_month", "returns_by_employee", "top_customers_by_return_value"):
+        job = getattr(jobs, name)
+        assert_same_rows(job(spark, folder, fact_table=target).collect(), job(spark, folder).collect())
