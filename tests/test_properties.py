@@ -59,3 +59,19 @@ def test_group_sum_does_not_depend_on_partitioning(spark, rows, parts):
         if k is not None:
             expected[k] = expected.get(k, Decimal(0)) + (q or Decimal(0))
     assert one == expected
+
+
+identifier_text = st.text(
+    alphabet=st.sampled_from(list("0123456789-ab ") + ["\t", "\n", " ", " ", "　", "​", "\x1f"]),
+    max_size=12,
+)
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), identifier_text), min_size=1, max_size=30))
+def test_normalize_identifier_matches_split_and_strip(spark, values):
+    from bodega.functions import normalize_identifier
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(normalize_identifier("v")).collect()]
+    assert got == [None if v is None else v.split("-")[0].strip() for v in values]
