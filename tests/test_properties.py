@@ -75,3 +75,17 @@ def test_normalize_identifier_matches_split_and_strip(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(normalize_identifier("v")).collect()]
     assert got == [None if v is None else v.split("-")[0].strip() for v in values]
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(list("ABCDEFG")), st.integers(min_value=0, max_value=5)), max_size=30),
+    k=st.integers(min_value=1, max_value=6),
+)
+def test_top_k_equals_sorted_slice(spark, rows, k):
+    from bodega.operators import top_k
+
+    df = spark.createDataFrame(rows, "code string, q int")
+    got = [(r.position, r.code, r.q) for r in top_k(df, [F.desc("q"), F.asc("code")], k).collect()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))[:k]
+    assert got == [(i, c, q) for i, (c, q) in enumerate(want)]
