@@ -87,6 +87,10 @@ WRITE_JOBS: dict[str, Callable] = {
         "returns_window_reload",
         "returns_fact_partitioned_write",
         "report_tables_refresh",
+        "streaming_returns_fact",
+        "streaming_sales_by_product",
+        "streaming_daily_sales",
+        "streaming_calls_by_year",
     ]
 }
 
