@@ -79,7 +79,8 @@ READ_JOBS: dict[str, Callable] = {
 }
 
 # Jobs that write a target (below the shared folder unless one is given) and
-# return a summary of what they wrote.
+# return what they wrote or a summary of it; the streaming jobs run their stream
+# until every present record is processed.
 WRITE_JOBS: dict[str, Callable] = {
     name: getattr(jobs, name)
     for name in [
