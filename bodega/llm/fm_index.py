@@ -7,14 +7,16 @@ import numpy as np
 SAMPLE_EVERY = 16
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order, by prefix doubling."""
+def suffix_array(symbols: np.ndarray, width: int = 1) -> np.ndarray:
+    """Start positions of all suffixes in sorted order, by prefix doubling.
+
+    Each of ``symbols`` may stand for the ``width`` letters from its position on.
+    """
     n = len(symbols)
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    width = 1
     while True:
         after = np.zeros(n, np.int64)
-        after[: n - width] = rank[width:] + 1
+        after[: max(0, n - width)] = rank[width:] + 1
         key = rank * (n + 1) + after
         order = np.argsort(key, kind="stable")
         ordered = key[order]

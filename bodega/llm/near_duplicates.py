@@ -8,8 +8,9 @@ common shingles are aligned in order within a band, and ``similarity`` is the nu
 aligned over the number of shingles in either text.
 
 Exact copies count as one text throughout. Within a bucket every text is first compared
-with one other, which joins large groups at the cost of one comparison each; then all
-pairs that are still in different groups are compared, so that no link is lost.
+with one leader, another in each bucket, which joins large groups at the cost of few
+comparisons for each text; then all pairs of a bucket that are still in different groups
+are compared, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 # Sketches that a pair must agree in to be verified; similar texts agree in about ten.
 AGREEING = 4
+# Times that buckets get new leaders before all remaining pairs are compared.
+LEADER_ROUNDS = 2
 MARKS = byte_marks(set(range(256)) - {0x20, *range(0x09, 0x0E)})
 
 
@@ -108,16 +111,37 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return value if value >= least else 0.0
 
 
+def similarities(a: list[bytes], b: list[bytes], least: float) -> np.ndarray:
+    """``aligned_similarity`` of many pairs; those that can't reach ``least`` aren't aligned.
+
+    Runs of pairs with the same ``b`` (the join brings them together) look up the shingles
+    of all their ``a`` in one table of ``b``, which can only count too many in common.
+    """
+    out, at = np.zeros(len(a)), 0
+    while at < len(a):
+        end = at + 1
+        while end < len(a) and end < at + 1000 and b[end] == b[at]:
+            end += 1
+        one = np.frombuffer(b[at], np.uint32)
+        shift = max(6, 26 - len(one).bit_length()) if len(one) > 1000 else 16
+        table = np.zeros(1 << (32 - shift), bool)
+        table[one >> shift] = True
+        sizes = np.array([len(x) // 4 for x in a[at:end]])
+        hits = table[np.frombuffer(b"".join(a[at:end]), np.uint32) >> shift]
+        common = np.minimum(np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64), len(one))
+        for i in np.flatnonzero(common >= least * (sizes + len(one) - common)):
+            out[at + i] = aligned_similarity(np.frombuffer(a[at + i], np.uint32), one, least)
+        at = end
+    return out
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` (``u``, ``v``) that are similar."""
     side = texts.select("id", "shingles")
     both = pairs.join(side.toDF("u", "a"), "u").join(side.toDF("v", "b"), "v")
 
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(
-            [aligned_similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), least) for x, y in zip(a, b, strict=True)],
-            dtype=float,
-        )
+        return pd.Series(similarities(a.tolist(), b.tolist(), least), dtype=float)
 
     return both.where(F.pandas_udf(check, "double")("a", "b") >= least).select("u", "v")
 
@@ -126,6 +150,39 @@ def _agreeing(a: str, b: str) -> Column:
     return sum((F.when(F.col(a)[i] == F.col(b)[i], 1).otherwise(0) for i in range(1, SKETCHES)), F.when(F.col(a)[0] == F.col(b)[0], 1).otherwise(0))
 
 
+def _pairs_apart(buckets: DataFrame, roots: DataFrame | None, texts: DataFrame, leaders: int | None) -> DataFrame:
+    """Pairs ``u``, ``v`` that share a bucket, agree in enough sketches and aren't linked yet.
+
+    With ``leaders`` each text meets one leader per bucket, chosen anew for each number;
+    without, every other text.
+    """
+    placed = buckets.withColumn("root", F.col("id"))
+    if roots is not None:
+        placed = buckets.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    bucket = ["turn", "value"]
+    leader = F.min(F.struct(F.xxhash64("id", "turn", F.lit(leaders or 0)), "id", "root"))
+    apart = placed.groupBy(*bucket).agg(F.min("root").alias("r0"), F.max("root").alias("r1"), leader.alias("leader"))
+    apart = apart.where("r0 != r1")
+    if leaders is None:
+        others = placed.join(apart.select(*bucket), bucket, "left_semi")
+        others = others.select(*bucket, F.col("id").alias("v"), F.col("root").alias("rv"))
+    else:
+        others = apart.select(*bucket, F.col("leader.id").alias("v"), F.col("leader.root").alias("rv"))
+    pairs = (
+        placed.join(others, bucket)
+        .where((F.col("root") != F.col("rv")) & ((F.col("id") > F.col("v")) if leaders is None else F.lit(True)))
+        .select(F.greatest("id", "v").alias("u"), F.least("id", "v").alias("v"))
+        .distinct()
+    )
+    side = texts.select("id", "sketches")
+    return (
+        pairs.join(side.toDF("u", "su"), "u")
+        .join(side.toDF("v", "sv"), "v")
+        .where(_agreeing("su", "sv") >= AGREEING)
+        .select("u", "v")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -150,28 +207,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     buckets = texts.select("id", F.posexplode("sketches").alias("turn", "value")).join(
         same.select(F.col("u").alias("id")), "id", "left_anti"
     )
-    shared = buckets.groupBy("turn", "value").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    buckets.join(shared, ["turn", "value"]).write.parquet(f"{folder}/buckets")
+    shared = buckets.groupBy("turn", "value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
+    buckets.join(shared.select("turn", "value"), ["turn", "value"], "left_semi").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
-    sketches = texts.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "sketches")
-    # One comparison for each text and bucket: with the smallest text there.
-    pairs = buckets.where("id != first").groupBy(F.col("id").alias("u"), F.col("first").alias("v")).count()
-    _verified(pairs.where(f"count >= {AGREEING}").select("u", "v"), texts, similarity).write.parquet(f"{folder}/links-0")
-    links = spark.read.parquet(f"{folder}/links-0")
-    # Then all pairs of a bucket that are still apart.
-    roots = components(links).toDF("id", "root")
-    placed = buckets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = placed.groupBy("turn", "value").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1")
-    open_ = placed.join(apart.select("turn", "value"), ["turn", "value"], "left_semi").join(sketches, "id")
-    a = open_.select("turn", "value", F.col("id").alias("u"), F.col("root").alias("ru"), F.col("sketches").alias("su"))
-    b = open_.select("turn", "value", F.col("id").alias("v"), F.col("root").alias("rv"), F.col("sketches").alias("sv"))
-    rest = (
-        a.join(b, ["turn", "value"])
-        .where((F.col("u") > F.col("v")) & (F.col("ru") != F.col("rv")) & (_agreeing("su", "sv") >= AGREEING))
-        .select("u", "v")
-        .distinct()
-    )
-    _verified(rest, texts, similarity).write.parquet(f"{folder}/links-1")
-    links = links.union(spark.read.parquet(f"{folder}/links-1")).union(same)
+    texts.join(buckets.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/candidates")
+    texts = spark.read.parquet(f"{folder}/candidates")
+    links, roots = spark.createDataFrame([], same.schema), None
+    for turn in range(LEADER_ROUNDS + 1):
+        pairs = _pairs_apart(buckets, roots, texts, None if turn == LEADER_ROUNDS else turn)
+        _verified(pairs, texts, similarity).write.parquet(f"{folder}/links-{turn}")
+        found = spark.read.parquet(f"{folder}/links-{turn}")
+        links = links.union(found)
+        if turn < LEADER_ROUNDS:
+            roots = components(links)
+    links = links.union(same)
     classes = components(links).toDF("doc_id", "class_id")
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
