@@ -18,7 +18,7 @@ def suffix_array(symbols: np.ndarray, width: int = 1) -> np.ndarray:
         after = np.zeros(n, np.int64)
         after[: max(0, n - width)] = rank[width:] + 1
         key = rank * (n + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))

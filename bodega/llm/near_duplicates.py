@@ -32,8 +32,9 @@ SIMILARITY = 0.8
 SKETCHES = 16
 # Sketches that a pair must agree in to be verified; similar texts agree in about ten.
 AGREEING = 4
-# Times that buckets get new leaders before all remaining pairs are compared.
-LEADER_ROUNDS = 2
+# Leaders of a bucket, round by round, before all pairs that are still apart are compared.
+# Most texts of a large group find a link to some leader early, which ends their search.
+LEADERS = (1, 4, 16)
 MARKS = byte_marks(set(range(256)) - {0x20, *range(0x09, 0x0E)})
 
 
@@ -153,23 +154,23 @@ def _agreeing(a: str, b: str) -> Column:
 def _pairs_apart(buckets: DataFrame, roots: DataFrame | None, texts: DataFrame, leaders: int | None) -> DataFrame:
     """Pairs ``u``, ``v`` that share a bucket, agree in enough sketches and aren't linked yet.
 
-    With ``leaders`` each text meets one leader per bucket, chosen anew for each number;
-    without, every other text.
+    With ``leaders`` each text meets that many texts of its bucket, others for each number;
+    without, all of them.
     """
     placed = buckets.withColumn("root", F.col("id"))
     if roots is not None:
         placed = buckets.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     bucket = ["turn", "value"]
-    leader = F.min(F.struct(F.xxhash64("id", "turn", F.lit(leaders or 0)), "id", "root"))
-    apart = placed.groupBy(*bucket).agg(F.min("root").alias("r0"), F.max("root").alias("r1"), leader.alias("leader"))
-    apart = apart.where("r0 != r1")
-    if leaders is None:
-        others = placed.join(apart.select(*bucket), bucket, "left_semi")
-        others = others.select(*bucket, F.col("id").alias("v"), F.col("root").alias("rv"))
-    else:
-        others = apart.select(*bucket, F.col("leader.id").alias("v"), F.col("leader.root").alias("rv"))
+    apart = placed.groupBy(*bucket).agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1")
+    open_ = placed.join(apart.select(*bucket), bucket, "left_semi")
+    others = open_.select(*bucket, F.col("id").alias("v"), F.col("root").alias("rv"))
+    if leaders is not None:
+        order = F.xxhash64("id", "turn", F.lit(leaders))
+        leader = F.min(F.struct(order.alias("order"), "id", "root")).alias("leader")
+        others = open_.groupBy(*bucket, F.pmod(order, F.lit(leaders)).alias("seat")).agg(leader)
+        others = others.select(*bucket, F.col("leader.id").alias("v"), F.col("leader.root").alias("rv"))
     pairs = (
-        placed.join(others, bucket)
+        open_.join(others, bucket)
         .where((F.col("root") != F.col("rv")) & ((F.col("id") > F.col("v")) if leaders is None else F.lit(True)))
         .select(F.greatest("id", "v").alias("u"), F.least("id", "v").alias("v"))
         .distinct()
@@ -213,13 +214,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts.join(buckets.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/candidates")
     texts = spark.read.parquet(f"{folder}/candidates")
     links, roots = spark.createDataFrame([], same.schema), None
-    for turn in range(LEADER_ROUNDS + 1):
-        pairs = _pairs_apart(buckets, roots, texts, None if turn == LEADER_ROUNDS else turn)
-        _verified(pairs, texts, similarity).write.parquet(f"{folder}/links-{turn}")
-        found = spark.read.parquet(f"{folder}/links-{turn}")
-        links = links.union(found)
-        if turn < LEADER_ROUNDS:
-            roots = components(links)
+    for turn, leaders in enumerate([*LEADERS, None]):
+        _verified(_pairs_apart(buckets, roots, texts, leaders), texts, similarity).write.parquet(f"{folder}/links-{turn}")
+        links = links.union(spark.read.parquet(f"{folder}/links-{turn}"))
+        roots = components(links) if leaders else roots
     links = links.union(same)
     classes = components(links).toDF("doc_id", "class_id")
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

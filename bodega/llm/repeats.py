@@ -28,9 +28,9 @@ from bodega.session import run_folder
 
 LENGTH = 200
 ANCHOR = 40
-# Different stretches around one anchor that share a shard's index.
-SHARD_STRETCHES = 1_000
 SHARD_BYTES = 2_000_000
+# Different stretches around one anchor that fit a shard, at their greatest size.
+SHARD_STRETCHES = SHARD_BYTES // (2 * LENGTH)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MARKS = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -188,11 +188,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, parts in zip(batch["key"], batch["text"], batch["parts"], strict=True):
-                data = text.encode("utf-8", "surrogatepass")
-                rows = [(key, p["anchor"], p["first"], data[p["first"] : p["last"] + LENGTH]) for p in parts]
-                yield pd.DataFrame(rows, columns=["key", "anchor", "first", "bytes"])
+            parts = [text.encode("utf-8", "surrogatepass") for text in batch["text"]]
+            spans = zip(parts, batch["first"], batch["last"], strict=True)
+            cut = [data[a : b + LENGTH] for data, first, last in spans for a, b in zip(first, last, strict=True)]
+            columns = {name: np.concatenate(batch[name].tolist()) for name in ("anchor", "first")}
+            yield pd.DataFrame({"key": np.repeat(batch["key"], batch["first"].str.len()), **columns, "bytes": cut})
 
+    wanted = wanted.select("key", "parts.anchor", "parts.first", "parts.last")
     texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
     texts.mapInPandas(extract, "key long, anchor long, first int, bytes binary").write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")

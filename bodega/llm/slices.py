@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters handled at once; a longer text is handled alone and whole.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def slices(texts: pd.Series, chars: int = SLICE_CHARS) -> Iterator[list[str]]:
