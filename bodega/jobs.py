@@ -49,6 +49,11 @@ def resolve_params(t: Tables, params: ReturnsParams | None = None) -> ReturnsPar
     return (params or ReturnsParams()).resolved(t["vista_documento"])
 
 
+def load_params(t: Tables, params: ReturnsParams | None, target: str | None) -> ReturnsParams:
+    """Parameters of a load: given ones for a named ``target``, else resolved from the headers."""
+    return resolve_params(t, params) if target is None else (params or ReturnsParams()).required()
+
+
 def _extract(t: Tables, params: ReturnsParams | None) -> DataFrame:
     return returns_plan.returns_extract(_operational(t), resolve_params(t, params))
 
@@ -507,20 +512,24 @@ def returns_load(
     params: ReturnsParams | None = None,
     target: str | None = None,
     identity_column: str | None = None,
+    missing: str = "null",
 ) -> DataFrame:
     """Append the returns fact to a warehouse table in one commit; return the stage counts.
 
-    Without ``target`` the fact goes to a new table below the shared folder.
+    Without ``target`` the fact goes to a new table below the shared folder. ``missing``
+    keeps nulls, fills text with a blank (``fill``) or leaves incomplete rows out (``drop``).
     """
     t = Tables(spark, folder)
+    params = load_params(t, params, target)
     target = target or f"{run_folder(spark, 'returns-load')}/fact_devolucion"
-    return loads_plan.returns_load(_extract(t, params), _dimensions(t), target, identity_column=identity_column)
+    return loads_plan.returns_load(_extract(t, params), _dimensions(t), target, None, identity_column, missing)
 
 
 def returns_fact_partitioned_write(
     spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
 ) -> DataFrame:
     """Write the returns fact partitioned by date key, replacing only the dates written."""
+    params = load_params(Tables(spark, folder), params, target)
     target = target or f"{run_folder(spark, 'returns-partitioned')}/fact_devolucion"
     return loads_plan.returns_fact_partitioned_write(returns_fact(spark, folder, params), target)
 
@@ -530,7 +539,7 @@ def returns_window_reload(
 ) -> DataFrame:
     """Replace the target's rows for the window's dates with a fresh returns fact."""
     t = Tables(spark, folder)
-    p = resolve_params(t, params)
+    p = load_params(t, params, target)
     target = target or f"{run_folder(spark, 'returns-reload')}/fact_devolucion"
     first_day, last_day = p.window_dates()
     return loads_plan.returns_window_reload(_fact(t, p), target, first_day, last_day)

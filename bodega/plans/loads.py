@@ -16,16 +16,21 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from bodega.operators.missing import drop_incomplete_rows, fill_missing, nan_to_null
 from bodega.plans.returns import Dimensions, lookup_customer, lookup_employee, lookup_product, shape_fact, with_time_keys
 from bodega.sinks.files import append_table, existing_schema, replace_partitions
 
 STAGES = ["extract", "employee", "customer", "product"]
 AUDIT_SCHEMA = StructType([StructField("stage", StringType(), False), StructField("rows", LongType(), False)])
+RECORD_COLUMNS = ["run_id", "loaded_at", "target", "stage", "rows"]
+# What to do with missing values on the way into the target.
+MISSING = {"null": nan_to_null, "fill": fill_missing, "drop": drop_incomplete_rows}
 PARTITION_COLUMN = "DevolucionFechaClave"
 
 
@@ -62,6 +67,7 @@ def returns_load(
     target: str,
     audit_table: str | None = None,
     identity_column: str | None = None,
+    missing: str = "null",
 ) -> DataFrame:
     """Append the returns fact to the table at ``target`` in one commit; return the stage counts.
 
@@ -71,10 +77,19 @@ def returns_load(
     After a successful load the counts are also appended, with the run's id and
     time, to ``audit_table`` (by default a table named after the target with an
     ``_audit`` suffix). A target with an identity column names it in
-    ``identity_column``; the load fills it for the new rows.
+    ``identity_column``; the load fills it for the new rows. ``missing`` is one of
+    ``MISSING``: keep nulls, fill text with a blank, or drop incomplete rows.
+
+    An audit table of other columns stops the job before any row is added. Once the
+    fact is committed, a failing audit gives a warning and not an error, since a retry
+    would load the rows twice.
     """
-    spark = extract.sparkSession
-    counts = load_with_audit(extract, dims, lambda fact: append_table(fact, target, identity_column))
+    spark, prepare = extract.sparkSession, MISSING[missing]
+    audit_table = audit_table or f"{target.rstrip('/')}_audit"
+    there = existing_schema(spark, audit_table)
+    if there is not None and set(there.names) != set(RECORD_COLUMNS):
+        raise ValueError(f"the audit table {audit_table} has columns {there.names}, not {RECORD_COLUMNS}")
+    counts = load_with_audit(extract, dims, lambda fact: append_table(prepare(fact), target, identity_column))
     audit = audit_frame(spark, counts)
     record = audit.select(
         F.lit(uuid.uuid4().hex).alias("run_id"),
@@ -83,7 +98,10 @@ def returns_load(
         "stage",
         "rows",
     )
-    append_table(record, audit_table or f"{target.rstrip('/')}_audit")
+    try:
+        append_table(record, audit_table)
+    except Exception as error:
+        warnings.warn(f"the load is committed, its audit is not: {error}", stacklevel=2)
     return audit
 
 

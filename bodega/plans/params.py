@@ -55,6 +55,17 @@ class ReturnsParams:
             as_of=self.as_of if self.as_of is not None else row["d"],
         )
 
+    def required(self) -> ReturnsParams:
+        """These parameters for a run that changes a lasting table: nothing is taken from the data.
+
+        The document type and the primary location must be given; the window ends today
+        unless ``as_of`` says otherwise.
+        """
+        missing = [n for n in ("document_type", "primary_warehouse") if getattr(self, n) is None]
+        if missing:
+            raise ValueError(f"a load into a named table needs {' and '.join(missing)}")
+        return self if self.as_of is not None else replace(self, as_of=dt.date.today())
+
     def window_dates(self) -> tuple[dt.date | None, dt.date | None]:
         """First and last calendar day of the window (month end clamped); both None
         when there is no ``as_of`` (no documents to resolve it from)."""

@@ -19,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from bodega.plans.params import ReturnsParams
-from bodega.sources.jdbc import Database, Partitioning, scan_sql_query
+from bodega.sources.jdbc import Database, date_ranges, scan_sql_ranges
 
 _GUID = re.compile(r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$")
 
@@ -86,10 +86,5 @@ def returns_extract_from_database(
 ) -> DataFrame:
     """Run the extract in the database ``db`` and read its result in ``partitions`` parallel date ranges."""
     first_day, last_day = params.window_dates()
-    split = Partitioning(
-        column="FechaDocumento",
-        lower=f"{first_day.isoformat()} 00:00:00",
-        upper=f"{last_day.isoformat()} 23:59:59",
-        partitions=partitions,
-    )
-    return scan_sql_query(spark, db, returns_extract_statement(params), split)
+    ranges = date_ranges("FechaDocumento", first_day, last_day, partitions)
+    return scan_sql_ranges(spark, db, returns_extract_statement(params), ranges)

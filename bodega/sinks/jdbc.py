@@ -49,8 +49,8 @@ def sink_atomic_append(
 
     spark = df.sparkSession
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
-    _writer(df, db, staging, batchsize, "overwrite").save()
     try:
+        _writer(df, db, staging, batchsize, "overwrite").save()
         staged = scan_sql_query(spark, db, f"SELECT COUNT(*) AS n FROM {staging}").first()[0]
         expected = df.count() if expected_rows is None else expected_rows
         if int(staged) != int(expected):
@@ -59,4 +59,4 @@ def sink_atomic_append(
         execute(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
         return int(staged)
     finally:
-        execute(f"DROP TABLE {staging}")
+        execute(f"DROP TABLE IF EXISTS {staging}")

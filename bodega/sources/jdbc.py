@@ -10,6 +10,7 @@ time zone, as the source stores them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -47,6 +48,23 @@ def _reader(spark: SparkSession, db: Database):
     return r
 
 
+def date_ranges(column: str, first_day: dt.date, last_day: dt.date, parts: int) -> list[str]:
+    """Conditions that split the days from ``first_day`` to ``last_day`` into up to ``parts`` ranges.
+
+    They work for columns with a time of day, have no gap or overlap, and cover the last day whole.
+    """
+    days = (last_day - first_day).days + 1
+    parts = max(1, min(parts, days))
+    cuts = [first_day + dt.timedelta(days=days * i // parts) for i in range(parts + 1)]
+    return [f"{column} >= DATE '{a}' AND {column} < DATE '{b}'" for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+def scan_sql_ranges(spark: SparkSession, db: Database, query: str, ranges: Sequence[str]) -> DataFrame:
+    """Run ``query`` once for each condition of ``ranges`` in parallel; together they give its result."""
+    options = {"fetchsize": str(db.fetchsize), "preferTimestampNTZ": "true", **db.properties}
+    return spark.read.jdbc(db.url, f"({query}) bodega_q", predicates=list(ranges), properties=options)
+
+
 def scan_sql_query(
     spark: SparkSession, db: Database, query: str, partitioning: Partitioning | None = None
 ) -> DataFrame:
@@ -82,14 +100,18 @@ def scan_table(spark: SparkSession, db: Database, table: str, partitioning: Part
     return r.load()
 
 
-def scan_columns(spark: SparkSession, db: Database, table: str, columns: Sequence[str]) -> DataFrame:
+def scan_columns(
+    spark: SparkSession, db: Database, table: str, columns: Sequence[str], partitioning: Partitioning | None = None
+) -> DataFrame:
     """Read named columns of a table; only those columns are fetched."""
-    return scan_table(spark, db, table).select(*columns)
+    return scan_table(spark, db, table, partitioning).select(*columns)
 
 
-def scan_cross_database(spark: SparkSession, databases: Mapping[str, Database], qualified: str) -> DataFrame:
+def scan_cross_database(
+    spark: SparkSession, databases: Mapping[str, Database], qualified: str, partitioning: Partitioning | None = None
+) -> DataFrame:
     """Read ``database.table`` from the named database of ``databases``."""
     name, _, table = qualified.partition(".")
     if not table or name not in databases:
         raise KeyError(f"{qualified!r} names no known database; known: {sorted(databases)}")
-    return scan_table(spark, databases[name], table)
+    return scan_table(spark, databases[name], table, partitioning)

@@ -98,7 +98,7 @@ def start_partials(
 
 
 def _read_partials(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    return spark.read.parquet(path) if path_exists(spark, path) else empty
+    return spark.read.schema(empty.schema).parquet(path) if path_exists(spark, path) else empty
 
 
 def _snapshot_writer(path: str):
@@ -124,7 +124,9 @@ def latest_snapshot(spark: SparkSession, snapshots_path: str, empty: DataFrame)
     """The totals of the last committed micro-batch (``empty`` before the first one)."""
     if not path_exists(spark, snapshots_path):
         return empty
-    snapshots = spark.read.parquet(snapshots_path)
+    # A stream that has had no data leaves a folder without files, which has no schema of its own.
+    columns = empty.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")).schema
+    snapshots = spark.read.schema(columns).parquet(snapshots_path)
     last = snapshots.select(F.max(BATCH_COLUMN)).first()[0]
     return snapshots.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
 
@@ -227,10 +229,7 @@ COMPACTED_COLUMN = "through_batch"
 def _latest_compaction(spark: SparkSession, compacted_path: str | None) -> tuple[DataFrame | None, int | None]:
     if compacted_path is None or not path_exists(spark, compacted_path):
         return None, None
-    try:
-        compacted = spark.read.parquet(compacted_path)
-    except Exception:
-        return None, None
+    compacted = spark.read.parquet(compacted_path)
     through = compacted.select(F.max(COMPACTED_COLUMN)).first()[0]
     if through is None:
         return None, None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 import os
 
 import pytest
@@ -23,15 +24,21 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+def given(spark, folder) -> ReturnsParams:
+    """Parameters as a scheduled run would be given them."""
+    return jobs.resolve_params(Tables(spark, folder))
+
+
+
 def test_append_twice_and_audit(spark, folder, scratch):
     target = f"{scratch}/fact"
     fact = jobs.returns_fact(spark, folder).collect()
-    audit = {r.stage: r.rows for r in jobs.returns_load(spark, folder, target=target).collect()}
+    audit = {r.stage: r.rows for r in jobs.returns_load(spark, folder, given(spark, folder), target=target).collect()}
     assert list(audit) == ["extract", "employee", "customer", "product"]
     assert audit["product"] == len(fact)
     assert audit["extract"] == jobs.returns_extract(spark, folder).count()
     assert_same_rows(spark.read.parquet(target).collect(), fact)
-    jobs.returns_load(spark, folder, target=target)
+    jobs.returns_load(spark, folder, given(spark, folder), target=target)
     assert_same_rows(spark.read.parquet(target).collect(), fact + fact)
     recorded = spark.read.parquet(f"{target}_audit")
     assert recorded.count() == 8 and recorded.select("run_id").distinct().count() == 2
@@ -59,7 +66,7 @@ def test_append_checks_column_names(spark, scratch):
 
 
 def test_empty_window_and_empty_products(spark, folder, scratch):
-    audit = jobs.returns_load(spark, folder, ReturnsParams(as_of=dt.date(1990, 1, 1)), target=f"{scratch}/a")
+    audit = jobs.returns_load(spark, folder, replace(given(spark, folder), as_of=dt.date(1990, 1, 1)), target=f"{scratch}/a")
     assert {r.stage: r.rows for r in audit.collect()} == {"extract": 0, "employee": 0, "customer": 0, "product": 0}
     t = Tables(spark, folder)
     dims = Dimensions(t["dim_empleado"], t["dim_cliente"], t["dim_producto"].limit(0))
@@ -138,16 +145,16 @@ def test_jobs_on_tables_without_documents(spark, folder, scratch):
         shutil.copy(f"{scratch}/{name}/{part}", path)
     assert jobs.returns_fact(spark, empty).count() == 0
     assert jobs.return_rate_by_product(spark, empty).where(F.col("sold") > 0).count() == 0
-    assert jobs.returns_window_reload(spark, empty, target=f"{scratch}/reload").count() == 0
+    assert jobs.returns_window_reload(spark, empty, ReturnsParams(document_type="T", primary_warehouse="W"), target=f"{scratch}/reload").count() == 0
 
 
 def test_identity_column_is_filled_by_the_load(spark, folder, scratch):
     target = f"{scratch}/fact"
     fact = jobs.returns_fact(spark, folder)
     fact.limit(0).withColumn("DevolucionClave", F.lit(None).cast("bigint")).write.parquet(target)
-    jobs.returns_load(spark, folder, target=target, identity_column="DevolucionClave")
+    jobs.returns_load(spark, folder, given(spark, folder), target=target, identity_column="DevolucionClave")
     first_max = spark.read.parquet(target).agg(F.max("DevolucionClave")).first()[0]
-    jobs.returns_load(spark, folder, target=target, identity_column="DevolucionClave")
+    jobs.returns_load(spark, folder, given(spark, folder), target=target, identity_column="DevolucionClave")
     loaded = spark.read.parquet(target)
     n = fact.count()
     assert loaded.count() == 2 * n
@@ -214,7 +221,35 @@ def test_reading_a_date_range_prunes_partitions(spark, folder, scratch):
 
 def test_summaries_over_the_loaded_fact_table(spark, folder, scratch):
     target = f"{scratch}/fact"
-    jobs.returns_load(spark, folder, target=target)
+    jobs.returns_load(spark, folder, given(spark, folder), target=target)
     for name in ("returns_by_month", "returns_by_employee", "top_customers_by_return_value"):
         job = getattr(jobs, name)
         assert_same_rows(job(spark, folder, fact_table=target).collect(), job(spark, folder).collect())
+
+
+def test_load_into_a_named_table_takes_nothing_from_the_data(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    with pytest.raises(ValueError, match="document_type and primary_warehouse"):
+        jobs.returns_load(spark, folder, target=f"{scratch}/fact")
+    assert ReturnsParams(document_type="T", primary_warehouse="W").required().as_of == dt.date.today()
+
+
+def test_unusable_audit_table_stops_the_load_first(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    spark.range(3).write.parquet(f"{scratch}/fact_audit")
+    with pytest.raises(ValueError, match="audit table"):
+        jobs.returns_load(spark, folder, given(spark, folder), target=f"{scratch}/fact")
+    assert not os.path.exists(f"{scratch}/fact")
+
+
+def test_missing_values_are_kept_filled_or_dropped(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    params = given(spark, folder)
+    loaded = {}
+    for missing in ("null", "fill", "drop"):
+        jobs.returns_load(spark, folder, params, f"{scratch}/{missing}", missing=missing)
+        loaded[missing] = spark.read.parquet(f"{scratch}/{missing}")
+    text = [f.name for f in loaded["fill"].schema.fields if f.dataType.simpleString() == "string"]
+    assert loaded["fill"].count() == loaded["null"].count()
+    assert loaded["fill"].where(" or ".join(f"`{c}` is null" for c in text)).count() == 0
+    assert loaded["drop"].count() == loaded["null"].na.drop().count()
