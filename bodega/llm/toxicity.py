@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bodega.llm.slices import over_slices
+from bodega.session import run_folder
 
 WORD = re.compile(r"[^\W\d_]+")
 # Labelled texts that the lexicon is learned from at most, chosen by a hash of the id.
@@ -176,12 +177,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
         for batch in batches:
             yield _forms(batch["text"], batch["toxic"])
 
-    counts = (
+    folder = run_folder(docs.sparkSession, "toxicity")
+    (
         rows.mapInPandas(count, "term string, bad long, all long")
         .groupBy("term")
         .agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"))
         .where(F.col("all") >= 3)
+        .write.parquet(f"{folder}/counts")
     )
+    counts = docs.sparkSession.read.parquet(f"{folder}/counts")
     # Chernoff's bound on seeing so large a toxic share by chance, over all terms.
     part = F.col("bad") / F.col("all")
     gain = F.col("all") * (
