@@ -10,12 +10,17 @@ aligned over the number of shingles in either text.
 Exact copies count as one text throughout. Within a bucket every text is first compared
 with one leader, another in each bucket, which joins large groups at the cost of few
 comparisons for each text; then all pairs of a bucket that are still in different groups
-are compared, so that no link is lost.
+are compared, so that no link is lost. Texts that share a long passage but differ elsewhere
+would make many such pairs in vain. They have many shingles that no other text has, which
+bounds how similar they can be to anything, so pairs that can't reach ``similarity`` are
+never formed.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,7 +39,7 @@ SKETCHES = 16
 AGREEING = 4
 # Leaders of a bucket, round by round, before all pairs that are still apart are compared.
 # Most texts of a large group find a link to some leader early, which ends their search.
-LEADERS = (1, 4, 16)
+LEADERS = (1, 4)
 MARKS = byte_marks(set(range(256)) - {0x20, *range(0x09, 0x0E)})
 
 
@@ -147,41 +152,65 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.where(F.pandas_udf(check, "double")("a", "b") >= least).select("u", "v")
 
 
-def _agreeing(a: str, b: str) -> Column:
-    return sum((F.when(F.col(a)[i] == F.col(b)[i], 1).otherwise(0) for i in range(1, SKETCHES)), F.when(F.col(a)[0] == F.col(b)[0], 1).otherwise(0))
+def _agreeing() -> Column:
+    """Bits of the sketches that both sides of a join agree in."""
+    bits = (F.shiftleft((F.col(f"s{i}") == F.col(f"s{i}_v")).cast("int"), i) for i in range(SKETCHES))
+    return reduce(Column.bitwiseOR, bits)
 
 
-def _pairs_apart(buckets: DataFrame, roots: DataFrame | None, texts: DataFrame, leaders: int | None) -> DataFrame:
+def _shared_shingles(texts: DataFrame) -> DataFrame:
+    """``id``, ``size`` and ``shared``: shingles of a text, and those that some other text has too."""
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shingle = np.frombuffer(b"".join(batch["shingles"]), np.int32)
+            yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), batch["n"]), "shingle": shingle})
+
+    held = texts.select("id", "n", "shingles").mapInPandas(single, f"id {kind}, shingle int")
+    once = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
+    own = once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = texts.groupBy("id").agg(F.min("n").alias("size"), F.max("n").alias("most"), F.count(F.lit(1)).alias("rows"))
+    # An id with several texts gets no bound.
+    shared = F.when(F.col("rows") == 1, F.col("size") - F.coalesce("own", F.lit(0))).otherwise(F.col("most"))
+    return sizes.join(own, "id", "left").select("id", "size", shared.alias("shared"))
+
+
+def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``buckets`` with the group (``root``) of every text, where texts of several groups meet."""
+    placed = buckets.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = placed.groupBy("turn", "value").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1")
+    return placed.join(apart.select("turn", "value"), ["turn", "value"], "left_semi")
+
+
+def _pairs_apart(open_: DataFrame, texts: DataFrame, leaders: int | None, least: float) -> DataFrame:
     """Pairs ``u``, ``v`` that share a bucket, agree in enough sketches and aren't linked yet.
 
     With ``leaders`` each text meets that many texts of its bucket, others for each number;
-    without, all of them.
+    without, all of them, each pair in the first bucket that it shares. Pairs that share too
+    few shingles to be as similar as ``least`` are left out, if ``open_`` has the columns of
+    ``_shared_shingles``.
     """
-    placed = buckets.withColumn("root", F.col("id"))
-    if roots is not None:
-        placed = buckets.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     bucket = ["turn", "value"]
-    apart = placed.groupBy(*bucket).agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1")
-    open_ = placed.join(apart.select(*bucket), bucket, "left_semi")
-    others = open_.select(*bucket, F.col("id").alias("v"), F.col("root").alias("rv"))
+    # Sketches as plain columns keep the join's condition small enough to be compiled.
+    placed = open_.join(texts.select("id", *(F.col("sketches")[i].alias(f"s{i}") for i in range(SKETCHES))), "id")
+    facts = [c for c in placed.columns if c not in bucket]
+    others = placed
     if leaders is not None:
         order = F.xxhash64("id", "turn", F.lit(leaders))
-        leader = F.min(F.struct(order.alias("order"), "id", "root")).alias("leader")
-        others = open_.groupBy(*bucket, F.pmod(order, F.lit(leaders)).alias("seat")).agg(leader)
-        others = others.select(*bucket, F.col("leader.id").alias("v"), F.col("leader.root").alias("rv"))
-    pairs = (
-        open_.join(others, bucket)
-        .where((F.col("root") != F.col("rv")) & ((F.col("id") > F.col("v")) if leaders is None else F.lit(True)))
-        .select(F.greatest("id", "v").alias("u"), F.least("id", "v").alias("v"))
-        .distinct()
-    )
-    side = texts.select("id", "sketches")
-    return (
-        pairs.join(side.toDF("u", "su"), "u")
-        .join(side.toDF("v", "sv"), "v")
-        .where(_agreeing("su", "sv") >= AGREEING)
-        .select("u", "v")
-    )
+        leader = F.min(F.struct(order.alias("order"), *facts)).alias("leader")
+        others = placed.groupBy(*bucket, F.pmod(order, F.lit(leaders)).alias("seat")).agg(leader).select(*bucket, "leader.*")
+    others = others.select(*bucket, *(F.col(c).alias(f"{c}_v") for c in facts))
+    wanted = F.col("root") != F.col("root_v")
+    if leaders is None:
+        wanted &= F.col("id") > F.col("id_v")
+    if "shared" in facts:
+        wanted &= F.least("shared", "shared_v") * (1 + least) >= (F.col("size") + F.col("size_v")) * least - 1e-6
+    wanted &= F.bit_count(_agreeing()) >= AGREEING
+    if leaders is None:
+        wanted &= _agreeing().bitwiseAND(F.expr("shiftleft(1, turn) - 1")) == 0
+    pairs = placed.join(others, bucket).where(wanted).select(F.greatest("id", "id_v").alias("u"), F.least("id", "id_v").alias("v"))
+    return pairs if leaders is None else pairs.distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -213,11 +242,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     buckets = spark.read.parquet(f"{folder}/buckets")
     texts.join(buckets.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/candidates")
     texts = spark.read.parquet(f"{folder}/candidates")
-    links, roots = spark.createDataFrame([], same.schema), None
+    links = spark.createDataFrame([], same.schema)
+    open_ = buckets.withColumn("root", F.col("id"))
     for turn, leaders in enumerate([*LEADERS, None]):
-        _verified(_pairs_apart(buckets, roots, texts, leaders), texts, similarity).write.parquet(f"{folder}/links-{turn}")
+        _verified(_pairs_apart(open_, texts, leaders, similarity), texts, similarity).write.parquet(f"{folder}/links-{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links-{turn}"))
-        roots = components(links) if leaders else roots
+        if turn == 0:
+            # Most texts have found their group by now; only the others need the bound.
+            left = _open_buckets(buckets, components(links)).select(*buckets.columns)
+            left.write.parquet(f"{folder}/left")
+            left = spark.read.parquet(f"{folder}/left")
+            some = texts.join(left.select("id").distinct(), "id", "left_semi")
+            left.join(_shared_shingles(some), "id").write.parquet(f"{folder}/bounded")
+            buckets = spark.read.parquet(f"{folder}/bounded")
+        if leaders:
+            open_ = _open_buckets(buckets, components(links))
     links = links.union(same)
     classes = components(links).toDF("doc_id", "class_id")
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
