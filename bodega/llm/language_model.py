@@ -9,6 +9,10 @@ training has it, so frequent words don't pay for being spelled.
 Word counts differ by group (language, say). A text's probability is the sum over the
 groups, and over all of training as one, of the probability that the group writes it.
 
+Texts repeat their own words. So a text is drawn from an urn: each word that it has used
+is put back with one more of its kind, next to ``URN`` words in the shares that training
+has. The probability of a whole text then depends on its word counts, not on their order.
+
 Words are scored once each, not once per occurrence. The most frequent ones (at most
 ``FREQUENT``) are sent to the tasks that read the texts; all others meet their scores in
 a join on the word.
@@ -33,8 +37,12 @@ from bodega.session import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_PATTERN = re.compile(WORD)
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-FREQUENT = 200_000
-ROUNDS = 3
+FREQUENT = 100_000
+ROUNDS = 2
+# Words in the urn before a text begins.
+URN = 3000.0
+# Words whose segmentations are worked out at once.
+WORDS_AT_ONCE = 50_000
 # Groups with word counts of their own: the largest ones, at most this many.
 GROUPS = 8
 # Every piece counts as seen this often beyond its expected count.
@@ -89,7 +97,7 @@ class Lattice:
             for (start, end), piece in edges.items():
                 used = np.flatnonzero(piece >= 0)
                 share = forward[start] + values[start, end] + backward[end] - forward[width]
-                np.add.at(counts, piece[used], np.exp(share[used]) * weights[used])
+                counts += np.bincount(piece[used], np.exp(share[used]) * weights[used], len(counts))
         return forward[width]
 
     def long_word(self, word: str, weight: float = 0.0, counts: np.ndarray | None = None) -> float:
@@ -133,37 +141,79 @@ class Lattice:
         return out
 
 
+def drawn(logs: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Log weight in the urn of a word that a text has used ``before`` times; ``logs`` is its first one."""
+    again = before > 0
+    out = logs.copy()
+    out[again] = np.log(np.exp(logs[again]) + before[again])
+    return out
+
+
 class FrequentWords:
     """Sums over the most frequent words of texts; the other words are handed back."""
 
-    def __init__(self, words: pd.DataFrame, floor: int):
-        """``words`` has ``word``, training count ``c0`` and log probabilities ``p``."""
+    def __init__(self, words: pd.DataFrame, floor: int, models: int):
+        """``words`` has ``word``, training count ``c0`` and ``p``, a log weight in the urn of each model."""
         self.index, self.seen = pd.Index(words["word"], dtype=object), words["c0"].to_numpy() > 0
         self.base = np.log10((words["c0"].to_numpy() + 1) / floor)
-        self.p = np.array(words["p"].tolist(), float).reshape(len(words), -1)
+        self.p = np.array(words["p"].tolist(), float).reshape(len(words), models)
 
     def sums(self, texts: list[str]) -> pd.DataFrame:
         split = [WORD_PATTERN.findall(text) for text in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         flat = np.array([w for words in split for w in words], object)
-        at, doc = self.index.get_indexer(flat), np.repeat(np.arange(len(texts)), sizes)
+        number, distinct = pd.factorize(flat)
+        doc = np.repeat(np.arange(len(texts)), sizes)
+        # How often the text has used each word before.
+        before = pd.Series(doc * max(1, len(distinct)) + number)
+        before = before.groupby(before, sort=False).cumcount().to_numpy()
+        at = self.index.get_indexer(distinct)[number]
         hit = at >= 0
         others = np.cumsum(np.bincount(doc[~hit], minlength=len(texts)))[:-1]
 
         def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(doc[hit], weights=values[at[hit]], minlength=len(texts))
+            return np.bincount(doc[hit], weights=values, minlength=len(texts))
 
+        known, used = at[hit], before[hit]
+        size_of_urn = np.array([math.lgamma(URN + n + 1) - math.lgamma(URN) for n in sizes.tolist()])
+        logs = [total(drawn(self.p[known, i], used)) - size_of_urn for i in range(self.p.shape[1])]
         return pd.DataFrame(
             {
                 "tokens": sizes,
-                "known": total(self.seen).astype(np.int64),
-                "base": total(self.base),
-                "p": list(np.stack([total(self.p[:, i]) for i in range(self.p.shape[1])], axis=1)),
+                "known": total(self.seen[known]).astype(np.int64),
+                "base": total(self.base[known]),
+                "p": list(np.stack(logs, axis=1)),
                 "rest": np.split(flat[~hit], others),
+                "before": np.split(before[~hit], others),
             }
         )
 
 
+def _at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in fewer, larger ones."""
+    kept: list[pd.DataFrame] = []
+    for batch in batches:
+        kept.append(batch)
+        if sum(map(len, kept)) >= WORDS_AT_ONCE:
+            yield pd.concat(kept, ignore_index=True)
+            kept = []
+    if kept:
+        yield pd.concat(kept, ignore_index=True)
+
+
+def _frequent(words: DataFrame) -> DataFrame:
+    """The most frequent of ``words``, at most ``FREQUENT``: all that occur often enough."""
+    step = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    # Some hundred steps at most, as counts are below 2 ** 63.
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        least = row["step"]
+    return words.where(step >= least if least is not None else F.lit(False))
+
+
 def small_letters(text: Column) -> Column:
     """``text`` with A to Z made small; empty for null."""
     return F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL)
@@ -180,7 +230,7 @@ def learn_pieces(words: DataFrame, pieces: list[str]) -> Lattice:
 
         def expect(batches: Iterator[pd.DataFrame], lattice=lattice) -> Iterator[pd.DataFrame]:
             counts = np.zeros(len(pieces) + 1)
-            for batch in batches:
+            for batch in _at_once(batches):
                 lattice.value.score(batch["word"].tolist(), np.ones(len(batch)), counts)
             used = np.flatnonzero(counts)
             yield pd.DataFrame({"piece": used, "n": counts[used]})
@@ -238,36 +288,41 @@ def score_documents(
     shared = docs.sparkSession.sparkContext.broadcast(learn_pieces(counts.where("c0 > 0"), read_pieces(vocabulary)))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _at_once(batches):
             spelled = shared.value.score(batch["word"].tolist())
             p = []
             for i, (n, kinds) in enumerate(zip(tokens, distinct, strict=True)):
                 with np.errstate(divide="ignore"):
                     whole = np.log(batch[f"c{i}"].to_numpy(float))
-                p.append(np.logaddexp(whole, spelled + math.log(max(1, kinds))) - math.log(n + max(1, kinds)))
+                p.append(np.logaddexp(whole, spelled + math.log(max(1, kinds))) + math.log(URN / (n + max(1, kinds))))
             yield batch[["word", "n", "c0"]].assign(p=list(np.stack(p, axis=1)))
 
     counts.mapInPandas(weigh, "word string, n long, c0 long, p array<double>").write.parquet(f"{folder}/words")
     words = read.parquet(f"{folder}/words")
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "c0", "p").toPandas()
-    table = docs.sparkSession.sparkContext.broadcast(FrequentWords(frequent, floor))
+    frequent = _frequent(words).select("word", "c0", "p").toPandas()
+    table = docs.sparkSession.sparkContext.broadcast(FrequentWords(frequent, floor, len(parts)))
     sums = over_slices(
         lambda part: table.value.sums(part),
-        "tokens bigint, known bigint, base double, p array<double>, rest array<string>",
+        "tokens bigint, known bigint, base double, p array<double>, rest array<string>, before array<int>",
         F.col("text"),
     )
     texts.select("doc_id", "held_out", sums.alias("s"), F.monotonically_increasing_id().alias("row")).select(
         "row", "doc_id", "held_out", "s.*"
     ).write.parquet(f"{folder}/texts")
     summed = read.parquet(f"{folder}/texts")
+
+    def weight(log: Column) -> Column:
+        return F.when(F.col("before") == 0, log).otherwise(F.log(F.exp(log) + F.col("before")))
+
     rare = (
-        summed.select("row", F.explode("rest").alias("word"))
+        summed.select("row", F.explode(F.arrays_zip("rest", "before")).alias("r"))
+        .select("row", F.col("r.rest").alias("word"), "r.before")
         .join(words, "word")
         .groupBy("row")
         .agg(
             F.count_if(F.col("c0") > 0).alias("r_known"),
             F.sum(F.log10((F.col("c0") + 1) / floor)).alias("r_base"),
-            *(F.sum(F.col("p")[i]).alias(f"r_p{i}") for i in range(len(parts))),
+            *(F.sum(weight(F.col("p")[i])).alias(f"r_p{i}") for i in range(len(parts))),
         )
     )
 
@@ -278,7 +333,7 @@ def score_documents(
     logs = []
     for i, end in enumerate(ends):
         share = 0.5 if i == 0 and len(ends) > 1 else 1.0 if i == 0 else 0.5 * end / sum(ends[1:])
-        stop = math.log(max(end, 0.1) / (tokens[i] + max(1, distinct[i])))
+        stop = math.log(URN * max(end, 0.1) / (tokens[i] + max(1, distinct[i])))
         logs.append(F.col("p")[i] + extra(f"r_p{i}") + stop + math.log(share))
     top = F.greatest(*logs) if len(logs) > 1 else logs[0]
     score = top + F.log(sum((F.exp(x - top) for x in logs[1:]), F.exp(logs[0] - top)))

@@ -106,6 +106,25 @@ def test_language_model_base_and_order(docs, rows):
         assert r["score"] < 0
 
 
+def test_language_model_is_the_same_without_frequent_words(docs, no_docs, monkeypatch):
+    held_out = F.col("doc_id") % 4 == 3
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, held_out, F.col("lang")).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT", 0)
+    again = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, held_out, F.col("lang")).collect()}
+    assert again == pytest.approx(scores)
+    assert language_model.score_documents(no_docs, held_out).count() == 0
+
+
+def test_urn_depends_on_counts_and_favours_used_words(spark):
+    texts = ["b a a c", "a c b a", "a b c d", "a b", "b a"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "a b c d e"])), "doc_id long, text string")
+    scored = language_model.score_documents(docs, F.col("doc_id") < 5).collect()
+    score = {r["doc_id"]: r["score"] for r in scored}
+    assert score[0] == pytest.approx(score[1]) and score[3] == pytest.approx(score[4])
+    # All five words have the same count in training, so only repetition tells these apart.
+    assert score[0] > score[2]
+
+
 def test_repeats_equal_brute_force(docs, no_docs, rows):
     data = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(b[i : i + 200] for _, b in data for i in range(len(b) - 199))
