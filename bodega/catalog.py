@@ -39,6 +39,7 @@ READ_JOBS: dict[str, Callable] = {
         "calls_all_statuses_by_year",
         "calls_unmatched_dates",
         "calls_by_weekday_and_hour",
+        "calls_peak_by_day",
         "calls_duration_by_month",
         "returns_by_document",
         "returns_by_month",
@@ -64,6 +65,7 @@ READ_JOBS: dict[str, Callable] = {
         "document_counts_by_type_and_month",
         "returns_vs_sales_monthly",
         "return_rate_by_product",
+        "product_margin_after_returns",
         "approx_distinct_customers_by_month",
         "approx_distinct_products_by_day",
         "approx_value_quantiles_by_month",
@@ -124,6 +126,7 @@ STATEMENTS: dict[str, str] = {
     "calls_all_statuses_by_year": calls.CALLS_ALL_STATUSES_BY_YEAR_SQL,
     "calls_unmatched_dates": calls.CALLS_UNMATCHED_DATES_SQL,
     "calls_by_weekday_and_hour": calls.CALLS_BY_WEEKDAY_AND_HOUR_SQL,
+    "calls_peak_by_day": calls.CALLS_PEAK_BY_DAY_SQL,
     "calls_duration_by_month": calls.CALLS_DURATION_BY_MONTH_SQL,
     "returns_by_document": returns_reports.RETURNS_BY_DOCUMENT_SQL,
     "returns_by_month": returns_reports.RETURNS_BY_MONTH_SQL,
@@ -149,6 +152,7 @@ STATEMENTS: dict[str, str] = {
     "document_counts_by_type_and_month": documents.DOCUMENT_COUNTS_BY_TYPE_AND_MONTH_SQL,
     "returns_vs_sales_monthly": documents.RETURNS_VS_SALES_MONTHLY_SQL,
     "return_rate_by_product": documents.RETURN_RATE_BY_PRODUCT_SQL,
+    "product_margin_after_returns": documents.PRODUCT_MARGIN_AFTER_RETURNS_SQL,
     "approx_top_products": estimates.APPROX_TOP_PRODUCTS_SQL,
     "returns_by_product_and_month": returns_reports.RETURNS_BY_PRODUCT_AND_MONTH_SQL,
     "returns_by_employee_and_status": returns_reports.RETURNS_BY_EMPLOYEE_AND_STATUS_SQL,

@@ -10,6 +10,7 @@ one they write below the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bodega.operators.missing import drop_incomplete_rows, fill_missing
 from bodega.plans import calls as calls_plan
@@ -220,6 +221,11 @@ def calls_abandon_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return calls_plan.calls_abandon_rate_by_month(*_calls(spark, folder))
 
 
+def calls_peak_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The most answered calls at the same moment of each date, and when."""
+    return calls_plan.calls_peak_by_day(*_calls(spark, folder))
+
+
 def calls_status_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded call statuses with counts and normalised forms."""
     return calls_plan.calls_status_spellings(Tables(spark, folder)["fact_atencion_telefonica"])
@@ -470,6 +476,19 @@ def return_rate_by_product(spark: SparkSession, folder: str, params: ReturnsPara
     return documents_plan.return_rate_by_product(_extract(t, p), t["venta01"], first_day, last_day)
 
 
+def product_margin_after_returns(
+    spark: SparkSession, folder: str, return_type: str | None = None, sale_type: str | None = None
+) -> DataFrame:
+    """Revenue less cost per year and product, with returns taken off; unset types come from the number prefixes."""
+    t = Tables(spark, folder)
+    headers, lines = t["vista_documento"], t["vista_documento_detalle"]
+    if return_type is None or sale_type is None:
+        kind, number = F.upper("CodDocumentoTipo"), F.col("PrefijoNumero")
+        found = headers.agg(*(F.mode(F.when(number.startswith(p), kind), True) for p in ("DV", "FV"))).first()
+        return_type, sale_type = return_type or found[0] or "", sale_type or found[1] or ""
+    return documents_plan.product_margin_after_returns(headers, lines, return_type, sale_type)
+
+
 # Estimates ---------------------------------------------------------------------
 
 
@@ -559,6 +578,15 @@ def report_tables_refresh(spark: SparkSession, folder: str, target: str | None =
     )
 
 
+def returns_load_reconciliation(
+    spark: SparkSession, folder: str, target: str, params: ReturnsParams | None = None
+) -> DataFrame:
+    """Rows that loads into the fact table at ``target`` missed or doubled, per date of the window."""
+    t = Tables(spark, folder)
+    p = resolve_params(t, params)
+    return loads_plan.reconcile_load(spark.read.parquet(target), _fact(t, p), *p.window_dates())
+
+
 # Streaming ---------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ calls are never shuffled for the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bodega.operators.aggregates import align_series
@@ -129,6 +129,38 @@ def calls_abandon_rate_by_month(calls: DataFrame, dates: DataFrame) -> DataFrame
     return g.withColumn("abandon_rate", F.col("abandoned").cast("double") / F.col("calls").cast("double"))
 
 
+def calls_peak_by_day(calls: DataFrame, dates: DataFrame) -> DataFrame:
+    """The most answered calls at the same second of each date, and the first second with so many.
+
+    Calls are first summed up by the second at which they begin or end, so a date never
+    has more than 86,400 rows to run through. A call past midnight counts on both dates.
+    """
+    clock, day = F.col("AtencionTelefonicaHoraClave"), 86_400
+    hour, minute, second = F.floor(clock / 10_000), F.floor(clock / 100) % 100, clock % 100
+    real = clock.between(0, 235_959) & (minute < 60) & (second < 60)
+    answered = calls.where(_is(ANSWERED) & real & (F.col("AtencionTelefonicaDuracionSegundos") > 0))
+    known = dates.select("FechaClave", F.unix_date("Fecha").cast("long").alias("_day"))
+    begin = F.col("_day") * day + hour * 3600 + minute * 60 + second
+    spans = answered.join(known, F.col("AtencionTelefonicaFechaClave") == F.col("FechaClave")).select(
+        begin.alias("_begin"), (begin + F.col("AtencionTelefonicaDuracionSegundos")).alias("_end")
+    )
+    daily = spans.select(
+        "_begin", "_end", F.explode(F.sequence(F.floor(F.col("_begin") / day), F.floor((F.col("_end") - 1) / day))).alias("_day")
+    )
+    first = F.greatest(F.col("_begin") - F.col("_day") * day, F.lit(0))
+    after = F.least(F.col("_end") - F.col("_day") * day, F.lit(day))
+    changes = F.array(
+        F.struct(first.alias("at"), F.lit(1).alias("change")), F.struct(after.alias("at"), F.lit(-1).alias("change"))
+    )
+    steps = daily.select("_day", F.inline(changes)).groupBy("_day", "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("_day").orderBy("at"))
+    peak = steps.select("_day", F.struct(running.alias("calls"), (-F.col("at")).alias("before")).alias("p"))
+    peak = peak.groupBy("_day").agg(F.max("p").alias("p")).join(known, "_day")
+    at = -F.col("p.before")
+    time = F.floor(at / 3600) * 10_000 + F.floor(at / 60) % 60 * 100 + at % 60
+    return peak.select("FechaClave", F.col("p.calls").alias("peak_calls"), time.cast("int").alias("peak_time"))
+
+
 def calls_status_spellings(calls: DataFrame) -> DataFrame:
     """Every status as recorded with its call count, its normalised form, and whether the
     answered and unanswered series count it (they match the exact spellings only)."""
@@ -226,3 +258,23 @@ SELECT Anio AS year, Mes AS month, count(*) AS calls,
        CAST(count(*) FILTER (WHERE AtencionTelefonicaEstado = 'Abandonada') AS DOUBLE) / count(*) AS abandon_rate
 FROM ({CALLS_WITH_DATES_SQL}) j GROUP BY Anio, Mes
 """
+
+CALLS_PEAK_BY_DAY_SQL = """
+WITH spans AS (
+  SELECT begin, begin + seconds AS after FROM (
+    SELECT CAST(epoch(f.Fecha) AS BIGINT) + h // 10000 * 3600 + h // 100 % 100 * 60 + h % 100 AS begin, seconds
+    FROM (SELECT AtencionTelefonicaFechaClave AS k, AtencionTelefonicaHoraClave AS h,
+                 AtencionTelefonicaDuracionSegundos AS seconds
+          FROM fact_atencion_telefonica WHERE AtencionTelefonicaEstado = 'Contestada') c
+    JOIN dim_fecha f ON f.FechaClave = c.k
+    WHERE seconds > 0 AND h BETWEEN 0 AND 235959 AND h // 100 % 100 < 60 AND h % 100 < 60)),
+moments AS (
+  SELECT DISTINCT f.FechaClave, CAST(epoch(f.Fecha) AS BIGINT) AS midnight,
+         greatest(s.begin, CAST(epoch(f.Fecha) AS BIGINT)) AS moment
+  FROM spans s JOIN dim_fecha f ON s.begin < epoch(f.Fecha) + 86400 AND s.after > epoch(f.Fecha)),
+busy AS (
+  SELECT FechaClave, moment - midnight AS t, count(*) AS n
+  FROM moments JOIN spans ON begin <= moment AND moment < after GROUP BY ALL)
+SELECT FechaClave, n AS peak_calls, CAST(t // 3600 * 10000 + t // 60 % 60 * 100 + t % 60 AS INTEGER) AS peak_time
+FROM busy QUALIFY row_number() OVER (PARTITION BY FechaClave ORDER BY n DESC, t) = 1
+"""

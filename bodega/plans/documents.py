@@ -116,6 +116,42 @@ def return_rate_by_product(extract: DataFrame, sales: DataFrame, first_day: dt.d
     )
 
 
+def product_margin_after_returns(headers: DataFrame, lines: DataFrame, return_type: str, sale_type: str) -> DataFrame:
+    """Revenue less cost per year and product code, returned goods taken off in the year of the return.
+
+    A line without quantity, price or cost only counts as incomplete.
+    """
+    kind = F.upper("CodDocumentoTipo")
+    dated = headers.where(kind.isin(return_type.upper(), sale_type.upper())).select(
+        F.upper("CodDocumento").alias("_document"),
+        F.year("FechaDocumento").alias("year"),
+        (kind == return_type.upper()).alias("_returned"),
+    )
+    sold = lines.select(
+        F.upper("CodDocumento").alias("_document"),
+        F.col("CodProducto").alias("product_code"),
+        F.col("Cantidad").alias("_units"),
+        F.col("PrecioBrutoUnidad").alias("_price"),
+        F.col("Costo").alias("_cost"),
+    ).join(dated, "_document")
+    complete = F.col("_units").isNotNull() & F.col("_price").isNotNull() & F.col("_cost").isNotNull()
+
+    def total(amount, name: str, precision: str = "decimal(38,8)"):
+        return F.coalesce(F.sum(F.when(complete, amount)), F.lit(0)).cast(precision).alias(name)
+
+    def net(amount):
+        return F.when(F.col("_returned"), -amount).otherwise(amount)
+
+    return sold.groupBy("year", "product_code").agg(
+        total(F.when(~F.col("_returned"), F.col("_units")), "units_sold", "decimal(28,4)"),
+        total(F.when(F.col("_returned"), F.col("_units")), "units_returned", "decimal(28,4)"),
+        total(net(F.col("_units") * F.col("_price")), "revenue"),
+        total(net(F.col("_units") * F.col("_cost")), "cost"),
+        total(net(F.col("_units") * (F.col("_price") - F.col("_cost"))), "margin"),
+        F.count_if(~complete).alias("incomplete_lines"),
+    )
+
+
 # DuckDB statements over the raw tables.
 def _params_sql() -> str:
     from bodega.plans.returns import RETURNS_PARAMS_SQL
@@ -205,3 +241,30 @@ SELECT upper(CodDocumentoTipo) AS CodDocumentoTipo,
        count(*) AS documents, count(*) FILTER (WHERE CodCuenta IS NULL) AS without_account
 FROM vista_documento GROUP BY 1, 2
 """
+
+PRODUCT_MARGIN_AFTER_RETURNS_SQL = """
+WITH types AS (
+  SELECT mode(upper(CodDocumentoTipo)) FILTER (PrefijoNumero LIKE 'DV%') AS return_type,
+         mode(upper(CodDocumentoTipo)) FILTER (PrefijoNumero LIKE 'FV%') AS sale_type
+  FROM vista_documento),
+moved AS (
+  SELECT year(h.FechaDocumento) AS y, d.CodProducto AS code, upper(h.CodDocumentoTipo) = t.sale_type AS sale,
+         CAST(d.Cantidad AS DECIMAL(38,4)) AS q, d.PrecioBrutoUnidad AS price, d.Costo AS unit_cost,
+         d.Cantidad IS NULL OR d.PrecioBrutoUnidad IS NULL OR d.Costo IS NULL AS incomplete
+  FROM vista_documento_detalle d JOIN vista_documento h ON upper(d.CodDocumento) = upper(h.CodDocumento), types t
+  WHERE upper(h.CodDocumentoTipo) IN (t.return_type, t.sale_type)),
+sums AS (
+  SELECT y, code,
+    coalesce(sum(q) FILTER (sale AND NOT incomplete), 0) AS sold,
+    coalesce(sum(q) FILTER (NOT sale AND NOT incomplete), 0) AS returned,
+    coalesce(sum(q * price) FILTER (sale AND NOT incomplete), 0)
+      - coalesce(sum(q * price) FILTER (NOT sale AND NOT incomplete), 0) AS revenue,
+    coalesce(sum(q * unit_cost) FILTER (sale AND NOT incomplete), 0)
+      - coalesce(sum(q * unit_cost) FILTER (NOT sale AND NOT incomplete), 0) AS spent,
+    count(*) FILTER (incomplete) AS n
+  FROM moved GROUP BY y, code)
+SELECT CAST(y AS INTEGER) AS year, code AS product_code, CAST(sold AS DECIMAL(28,4)) AS units_sold,
+  CAST(returned AS DECIMAL(28,4)) AS units_returned, CAST(revenue AS DECIMAL(38,8)) AS revenue,
+  CAST(spent AS DECIMAL(38,8)) AS cost, CAST(revenue - spent AS DECIMAL(38,8)) AS margin, n AS incomplete_lines
+FROM sums
+"""

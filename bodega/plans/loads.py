@@ -163,6 +163,38 @@ def read_fact_dates(spark: SparkSession, path: str, first_day: dt.date, last_day
     return df.select(*[c for c in FACT_COLUMNS if c in df.columns])
 
 
+def reconcile_load(
+    loaded: DataFrame, fresh: DataFrame, first_day: dt.date | None, last_day: dt.date | None
+) -> DataFrame:
+    """Per date key, the rows of a loaded fact table against a ``fresh`` fact of the same window.
+
+    Rows are compared in all columns of the fact, null equal to null. ``missed_rows`` are
+    those that the loaded table lacks, ``surplus_rows`` those that it holds too often.
+    Other columns of the loaded table, such as an identity, are ignored.
+    """
+    net, keys = "DevolucionValorNetoTotal", window_date_keys(first_day, last_day)
+    held = loaded.where(F.col(PARTITION_COLUMN).between(keys[0], keys[-1]) if keys else F.lit(False))
+    held = held.select(*(F.col(f.name).cast(f.dataType) for f in fresh.schema.fields))
+    both = held.withColumn("_fresh", F.lit(False)).union(fresh.withColumn("_fresh", F.lit(True)))
+
+    def sides(name: str, value):
+        return [value(~F.col("_fresh")).alias(f"loaded_{name}"), value(F.col("_fresh")).alias(f"fresh_{name}")]
+
+    rows = both.groupBy(*fresh.columns).agg(
+        *sides("rows", F.count_if), *sides("net_total", lambda side: F.sum(F.when(side, F.col(net))))
+    )
+    missed = F.col("fresh_rows") - F.col("loaded_rows")
+    return rows.groupBy(PARTITION_COLUMN).agg(
+        *(F.sum(c).alias(c) for c in ("loaded_rows", "fresh_rows")),
+        *(
+            F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,8)").alias(c)
+            for c in ("loaded_net_total", "fresh_net_total")
+        ),
+        F.sum(F.greatest(missed, F.lit(0))).alias("missed_rows"),
+        F.sum(F.greatest(-missed, F.lit(0))).alias("surplus_rows"),
+    )
+
+
 def _dates_in(df: DataFrame, keys: list[int]) -> set[int]:
     return {r[0] for r in df.where(F.col(PARTITION_COLUMN).isin(keys)).select(PARTITION_COLUMN).distinct().collect()}
 

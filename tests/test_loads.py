@@ -253,3 +253,20 @@ def test_missing_values_are_kept_filled_or_dropped(spark, data_root, scratch):
     assert loaded["fill"].count() == loaded["null"].count()
     assert loaded["fill"].where(" or ".join(f"`{c}` is null" for c in text)).count() == 0
     assert loaded["drop"].count() == loaded["null"].na.drop().count()
+
+
+def test_reconciliation_finds_doubled_and_missing_dates(spark, folder, scratch):
+    params, key = given(spark, folder), "DevolucionFechaClave"
+    fact = jobs.returns_fact(spark, folder, params)
+    doubled, missing = [r[0] for r in fact.select(key).distinct().orderBy(key).limit(2).collect()]
+    held = fact.where(F.col(key) != missing).union(fact.where(F.col(key) == doubled))
+    held.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{scratch}/fact")
+    found = {r[key]: r for r in jobs.returns_load_reconciliation(spark, folder, f"{scratch}/fact", params).collect()}
+    rows = {r[key]: r["count"] for r in fact.groupBy(key).count().collect()}
+    assert set(found) == set(rows)
+    for date, r in found.items():
+        times = 2 if date == doubled else 0 if date == missing else 1
+        assert (r["loaded_rows"], r["fresh_rows"]) == (times * rows[date], rows[date])
+        assert r["loaded_net_total"] == times * r["fresh_net_total"]
+        assert r["missed_rows"] == (rows[date] if date == missing else 0)
+        assert r["surplus_rows"] == (rows[date] if date == doubled else 0)
