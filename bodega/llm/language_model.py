@@ -37,7 +37,7 @@ from bodega.session import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_PATTERN = re.compile(WORD)
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-FREQUENT = 100_000
+FREQUENT = 200_000
 ROUNDS = 2
 # Words in the urn before a text begins.
 URN = 3000.0
@@ -143,8 +143,7 @@ class Lattice:
 
 def drawn(logs: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Log weight in the urn of a word that a text has used ``before`` times; ``logs`` is its first one."""
-    again = before > 0
-    out = logs.copy()
+    again, out = np.flatnonzero(before), logs.copy()
     out[again] = np.log(np.exp(logs[again]) + before[again])
     return out
 
@@ -156,7 +155,8 @@ class FrequentWords:
         """``words`` has ``word``, training count ``c0`` and ``p``, a log weight in the urn of each model."""
         self.index, self.seen = pd.Index(words["word"], dtype=object), words["c0"].to_numpy() > 0
         self.base = np.log10((words["c0"].to_numpy() + 1) / floor)
-        self.p = np.array(words["p"].tolist(), float).reshape(len(words), models)
+        # One row for each model, so that a model's weights lie together.
+        self.p = np.ascontiguousarray(np.array(words["p"].tolist(), float).reshape(len(words), models).T)
 
     def sums(self, texts: list[str]) -> pd.DataFrame:
         split = [WORD_PATTERN.findall(text) for text in texts]
@@ -176,7 +176,7 @@ class FrequentWords:
 
         known, used = at[hit], before[hit]
         size_of_urn = np.array([math.lgamma(URN + n + 1) - math.lgamma(URN) for n in sizes.tolist()])
-        logs = [total(drawn(self.p[known, i], used)) - size_of_urn for i in range(self.p.shape[1])]
+        logs = [total(drawn(p[known], used)) - size_of_urn for p in self.p]
         return pd.DataFrame(
             {
                 "tokens": sizes,
