@@ -35,9 +35,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_VALUE = 12
 
 STRETCH = re.compile(r"[!-~]+")
-PERCENT_CODE = re.compile(r"%([0-9A-Fa-f]{2})")
-UNICODE_CODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Every secret, encoded or not, has at least so many printable ASCII characters in a row.
+READABLE = re.compile(rb"[ -~]{16}")
+WIDE = re.compile(rb"(?:[ -~]\0{1,3}){15}")
 FOUND = "kinds array<string>, starts array<int>, ends array<int>, inner array<boolean>"
 
 
@@ -51,38 +53,25 @@ def direct_finds(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, m.start(), m.end()
 
 
-def _decoded(data: bytes, start: np.ndarray, end: np.ndarray) -> tuple[str, np.ndarray, np.ndarray] | None:
-    """UTF-8 bytes as text, with each character's stretch; None if it isn't readable text."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    if sum(c.isprintable() or c.isspace() for c in text) < len(text):
-        return None
-    first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-    last = np.append(first[1:], len(data)) - 1
-    return text, start[first], end[last]
+def _read(data: bytes, start: np.ndarray, end: np.ndarray) -> tuple[str, np.ndarray, np.ndarray] | None:
+    """Bytes as text, with each character's stretch; None if no secret has room in them.
 
+    Secrets are ASCII, so they show with one character for each byte whatever stands around
+    them, and in UTF-16 and UTF-32 once the zero bytes are left out.
+    """
+    if WIDE.search(data):
+        some = np.flatnonzero(np.frombuffer(data, np.uint8))
+        data, start, end = data.replace(b"\0", b""), start[some], end[some]
+    return (data.decode("latin-1"), start, end) if READABLE.search(data) else None
 
-def _unescape(text: str, at: int, code: re.Pattern) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """Bytes of a stretch with its escapes replaced, and the stretch behind each byte."""
-    parts, starts, ends, done = [], [], [], 0
-
-    def put(data: bytes, start: int, end: int) -> None:
-        parts.append(data)
-        starts.extend([at + start] * len(data))
-        ends.extend([at + end] * len(data))
 
-    for m in code.finditer(text):
-        for i in range(done, m.start()):
-            put(text[i].encode("utf-8", "surrogatepass"), i, i + 1)
-        value = int(next(g for g in m.groups() if g), 16)
-        # A percent escape is a byte, a Unicode escape a character.
-        put(bytes([value]) if code is PERCENT_CODE else chr(value).encode("utf-8", "surrogatepass"), m.start(), m.end())
-        done = m.end()
-    for i in range(done, len(text)):
-        put(text[i].encode("utf-8", "surrogatepass"), i, i + 1)
-    return b"".join(parts), np.array(starts, np.int64), np.array(ends, np.int64)
+def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray]:
+    """``text`` with one character for each escape, and the stretch behind each character."""
+    kept = np.ones(len(text), bool)
+    for m in ESCAPE.finditer(text):
+        kept[m.start() + 1 : m.end()] = False
+    start = np.flatnonzero(kept)
+    return ESCAPE.sub(lambda m: chr(int(m[m.lastindex], 16)), text), start, np.append(start[1:], len(text))
 
 
 def _inflate(data: bytes) -> bytes | None:
@@ -105,11 +94,11 @@ def _inflate(data: bytes) -> bytes | None:
 
 def _opened(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Layers directly inside ``text``: their text and where each character came from."""
-    for code in (PERCENT_CODE, UNICODE_CODE):
-        if code.search(text):
-            for m in STRETCH.finditer(text):
-                if code.search(m[0]) and (layer := _decoded(*_unescape(m[0], m.start(), code))):
-                    yield layer
+    if ESCAPE.search(text):
+        for m in STRETCH.finditer(text):
+            if ESCAPE.search(m[0]):
+                inner, start, end = _unescaped(m[0])
+                yield inner, start + m.start(), end + m.start()
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
@@ -121,10 +110,10 @@ def _opened(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         plain = _inflate(data)
         if plain is not None:  # every character of compressed data stands for all of it
             whole = np.full(len(plain), m.start()), np.full(len(plain), m.end())
-            layer = _decoded(plain, *whole)
+            layer = _read(plain, *whole)
         else:
             place = np.arange(len(data))
-            layer = _decoded(data, m.start() + place * 4 // 3, m.start() + (place * 4 + 6) // 3)
+            layer = _read(data, m.start() + place * 4 // 3, m.start() + (place * 4 + 6) // 3)
         if layer:
             yield layer
 
@@ -171,7 +160,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Spans count characters, end exclusive, in order of start. Null and empty texts have
     none. An existing column ``secrets`` is replaced; repeated rows are scanned alike.
-    Data that doesn't decode, or isn't readable text, opens no layer.
+    What can't be read in a layer hides nothing else in it.
     """
     return docs.withColumn("secrets", over_slices(_scan, FOUND, F.col("text")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import itertools
 import math
@@ -195,9 +197,6 @@ def test_results_of_benchmark_blocks_merge():
 
 
 def test_secrets_in_layers(docs):
-    import base64
-    import gzip
-
     secret = 'token = "abcdef0123456789abcd"'  # made up for this test
     coded = base64.b64encode(secret.encode()).decode()
     layers = [
@@ -217,6 +216,23 @@ def test_secrets_in_layers(docs):
     assert all(r["secrets"]["kinds"] == [] for r in secret_scan.scan_secrets(docs).collect())
 
 
+def test_secrets_beside_unreadable_characters():
+    secret = 'token="abcdefghijklmnopqr"'  # made up for this test
+    escaped = "".join(f"\\u{ord(c):04x}" for c in secret)
+    files = [b"\xef\xbb\xbf" + secret.encode(), f"a\u200b\x07 {secret}".encode(), b"\xe9 " + secret.encode(), secret.encode("utf-16")]
+    layers = [
+        "?name=Jos%E9&token%3Dabcdefghijklmnopqr",
+        "\\ud83d\\ude00" + escaped,
+        *(base64.b64encode(f).decode() for f in files),
+        *(base64.b64encode(gzip.compress(f)).decode() for f in files),
+    ]
+    for layer in layers:
+        found = secret_scan.find_secrets(f"ä {layer} ende")
+        assert [f[2:] for f in found] == [("assign", True)]
+        assert 2 <= found[0][0] < found[0][1] <= 2 + len(layer)
+    assert secret_scan.find_secrets(layers[0])[0][:2] == (13, len(layers[0]))
+
+
 def test_lexicon_finds_misspelled_terms_and_spares_quotes():
     lexicon = toxicity.Lexicon({"moron": 6.0, "scum": 6.0, "lowei*": 6.0}, -2.0, frozenset({"boron"}))
     assert [lexicon.find(w) and lexicon.find(w)[0] for w in ("moron", "morron", "mron", "moren", "mxrxn", "boron")] == [
