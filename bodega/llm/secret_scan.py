@@ -2,17 +2,16 @@
 
 Three kinds are looked for: values assigned to names like ``password`` or ``api_key``,
 access keys that begin with ``AKIA``, and long hexadecimal strings. Each text starts a
-worklist. Parts of it that are written in percent escapes, Unicode escapes or base64,
-and compressed data inside base64, are unwrapped into new layers until nothing new
-appears; a layer already seen is not opened again. Every character of a layer knows the
-stretch of the original text it came from, so a find deep inside is reported where it
-stands in the text.
+worklist. The text with its percent and Unicode escapes replaced, what is written in
+base64, on one line or several, and compressed data inside base64 become new layers until
+nothing new appears; a layer already seen at the same place is not opened again. Every
+character of a layer knows the stretch of the original text it came from, so a find deep
+inside is reported where it stands in the text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -34,9 +33,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")  # 18 characters or more
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_VALUE = 12
 
-STRETCH = re.compile(r"[!-~]+")
-ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Escapes that were escaped again, as %2541 and \\u0041, are replaced at once.
+ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|\\+u([0-9A-Fa-f]{4})|\\+x([0-9A-Fa-f]{2})")
+# Base64 with the lines that continue it.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # Every secret, encoded or not, has at least so many printable ASCII characters in a row.
 READABLE = re.compile(rb"[ -~]{16}")
 WIDE = re.compile(rb"(?:[ -~]\0{1,3}){15}")
@@ -92,54 +93,76 @@ def _inflate(data: bytes) -> bytes | None:
     return None
 
 
+def _wrapped(widths: list[int]) -> list[tuple[int, int]]:
+    """Runs of lines, end exclusive, that may be one encoded value: the shortest first.
+
+    Encoders fill all lines but the last; the first may begin behind other text. Lines
+    before and after a value can look like base64 as well, so a run begins wherever the
+    width changes. Each line alone and all lines together are tried besides.
+    """
+    runs = {(i, i + 1) for i in range(len(widths))} | {(0, len(widths))}
+    for first in range(len(widths) - 1):
+        if first == 0 or widths[first - 1] != widths[first]:
+            end, full = first + 1, max(widths[first : first + 2])
+            while end < len(widths) and widths[end] == full:
+                end += 1
+            runs.add((first, min(end + 1, len(widths)) if end < len(widths) and widths[end] < full else end))
+    return sorted(runs, key=lambda run: (run[1] - run[0], run))
+
+
 def _opened(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Layers directly inside ``text``: their text and where each character came from."""
     if ESCAPE.search(text):
-        for m in STRETCH.finditer(text):
-            if ESCAPE.search(m[0]):
-                inner, start, end = _unescaped(m[0])
-                yield inner, start + m.start(), end + m.start()
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
+        yield _unescaped(text)
+    for block in BASE64.finditer(text):
+        lines, inflated = list(BASE64_LINE.finditer(text, *block.span())), set()
+        for first, end in _wrapped([len(m[0]) for m in lines]):
+            part = lines[first:end]
+            body = "".join(m[0] for m in part).rstrip("=").replace("-", "+").replace("_", "/")
+            body = body[: len(body) - (len(body) % 4 == 1)]
+            if len(body) < 16 or first in inflated:
+                continue
             data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        plain = _inflate(data)
-        if plain is not None:  # every character of compressed data stands for all of it
-            whole = np.full(len(plain), m.start()), np.full(len(plain), m.end())
-            layer = _read(plain, *whole)
-        else:
-            place = np.arange(len(data))
-            layer = _read(data, m.start() + place * 4 // 3, m.start() + (place * 4 + 6) // 3)
-        if layer:
-            yield layer
+            plain = _inflate(data)
+            if plain is not None:  # every character of compressed data stands for all of it
+                inflated.add(first)
+                layer = _read(plain, np.full(len(plain), part[0].start()), np.full(len(plain), part[-1].end()))
+            elif READABLE.search(data) or WIDE.search(data):
+                at, place = np.concatenate([np.arange(*m.span()) for m in part]), np.arange(len(data))
+                layer = _read(data, at[place * 4 // 3], at[(place * 4 + 6) // 3 - 1] + 1)
+            else:
+                continue
+            if layer:
+                yield layer
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str, bool]]:
     """``(start, end, kind, inner)`` of every secret; ``inner`` if it was encoded.
 
     Secrets found in the open come as they are; those of inner layers are added where
-    no find of the same kind covers the same characters already.
+    no other find of the same kind covers the same characters.
     """
     found = {(start, end, kind): False for kind, start, end in direct_finds(text)}
-    seen, work = {text}, [(text, None, None)]
+    seen, work = {(text, 0, len(text))}, [(text, None, None)]
     while work:
         outer, starts, ends = work.pop()
         for inner, first, last in _opened(outer):
-            if inner in seen or not inner:
-                continue
-            seen.add(inner)
             if starts is not None:
                 first, last = starts[first], ends[last - 1]
+            # The same value encoded at two places is two secrets.
+            layer = inner, int(first[0]), int(last[-1])
+            if layer in seen:
+                continue
+            seen.add(layer)
             work.append((inner, first, last))
             for kind, start, end in direct_finds(inner):
-                span = int(first[start]), int(last[end - 1]), kind
-                if not any(k == kind and s <= span[0] and span[1] <= e for s, e, k in found):
-                    found[span] = True
-    order = sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
+                found.setdefault((int(first[start]), int(last[end - 1]), kind), True)
+    order, reach = [], dict.fromkeys(KINDS, -1)
+    for start, end, kind in sorted(found, key=lambda s: (s[0], -s[1])):
+        if not found[start, end, kind] or end > reach[kind]:
+            order.append((start, end, kind))
+        reach[kind] = max(end, reach[kind])
+    order.sort(key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
     return [(*span, found[span]) for span in order]
 
 

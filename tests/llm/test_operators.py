@@ -233,6 +233,30 @@ def test_secrets_beside_unreadable_characters():
     assert secret_scan.find_secrets(layers[0])[0][:2] == (13, len(layers[0]))
 
 
+def test_secrets_over_lines_and_behind_open_names():
+    secret = 'token="abcdefghijklmnopqr"'  # made up for this test, as all below
+    noise = " ".join(hashlib.sha256(bytes([i])).hexdigest()[:9] for i in range(60))
+    plain = base64.encodebytes(f"{'-' * 40} {secret} {noise}".encode()).decode().strip()
+    packed = base64.encodebytes(gzip.compress(f"{noise} {secret}".encode())).decode().strip()
+    assert plain.index("\n") == packed.index("\n") == 76
+    escaped = "".join(f"\\u{ord(c):04x}" for c in "abcdefghijklmnopqr")
+    percent = "".join(f"%{ord(c):02X}" for c in "abcdefghijklmnopqr")
+    layers = [plain, packed, packed.replace("\n", "\r\n  "), f'"api_key": "{escaped}"', f"token = {percent}"]
+    for layer in layers:
+        for before in ("", "internationalisation\n"):
+            text = f"{before}{layer}\nende\n"
+            found = secret_scan.find_secrets(text)
+            assert [f[2:] for f in found] == [("assign", True)]
+            assert len(before) <= found[0][0] < found[0][1] <= len(before) + len(layer)
+    start, end, *_ = secret_scan.find_secrets(plain)[0]
+    assert start < 76 < end
+
+
+def test_a_secret_encoded_twice_is_found_twice():
+    coded = base64.b64encode(b'token="abcdefghijklmnopqr"').decode()  # made up for this test
+    assert len(secret_scan.find_secrets(f"{coded} und {coded}")) == 2
+
+
 def test_lexicon_finds_misspelled_terms_and_spares_quotes():
     lexicon = toxicity.Lexicon({"moron": 6.0, "scum": 6.0, "lowei*": 6.0}, -2.0, frozenset({"boron"}))
     assert [lexicon.find(w) and lexicon.find(w)[0] for w in ("moron", "morron", "mron", "moren", "mxrxn", "boron")] == [
