@@ -24,6 +24,8 @@ from bodega.session import run_folder
 WORD = re.compile(r"[^\W\d_]+")
 # Labelled texts that the lexicon is learned from at most, chosen by a hash of the id.
 TRAINING_TEXTS = 20_000
+# Sentences that two texts must agree in to count as copies; all of them if they have fewer.
+SKETCH = 4
 LEXICON_TERMS = 2_000
 STEM_LETTERS = range(4, 9)
 # A term with fewer letters must be spelled right.
@@ -165,8 +167,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     known = known.dropDuplicates(["doc_id"])
     share = min(1.0, most / max(1, known.count()))
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    # Copies and near copies have the same smallest sentence fingerprint, nearly always.
-    sketch = F.array_min(F.transform(F.split("text", r"[.\n]"), lambda s: F.xxhash64(s)))
+    # Copies and most near copies agree in their smallest sentence fingerprints; other texts
+    # may share a sentence or two, but hardly all of these.
+    sentences = F.filter(F.split("text", r"[.\n]"), lambda s: s.rlike(r"\S"))
+    prints = F.array_sort(F.array_distinct(F.transform(sentences, lambda s: F.xxhash64(F.trim(s)))))
+    sketch = F.slice(prints, 1, SKETCH)
     rows = docs.select("doc_id", "text").join(picked, "doc_id").where(F.length("text") > 0)
     rows = rows.withColumn("sketch", sketch).dropDuplicates(["sketch", "toxic"]).select("text", "toxic")
     totals = rows.agg(F.sum("toxic"), F.count(F.lit(1))).first()

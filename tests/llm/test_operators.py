@@ -277,6 +277,15 @@ def test_toxicity_learns_from_labels(spark):
     assert not empty.weights
 
 
+def test_only_copies_count_once_in_training(spark):
+    # Every text ends in a full stop and shares a sentence with the others; all are made up.
+    made = [(i, f"{prose(9)}. Same line.\n{prose(9)}{' vile' * (i % 3 == 0)}.", int(i % 3 == 0)) for i in range(150)]
+    copies = [(1000 + i, f"{made[0][1]} rare.", 1) for i in range(60)]
+    docs = spark.createDataFrame(made + copies, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert list(lexicon.weights) == ["vile"]
+
+
 def test_languages_of_pages(spark):
     texts = {"de": "der die das und nicht mit einer schönen straße", "fr": "le la les et pas avec une belle rue été"}
     docs = spark.createDataFrame([(i, t, x) for i in range(20) for x, t in texts.items()], "doc_id long, text string, lang string")
