@@ -5,13 +5,14 @@ stand in toxic texts far more often than chance allows. It is kept as a trie, an
 Levenshtein automaton of the trie's terms is run over the words of a text, so a term of
 five or more letters is also found with one letter wrong, missing or added. Every find
 counts by its learned weight; one that is quoted or reported counts little, as judged
-from the words and quotation marks in a window around it.
+from the words around it and the quotation marks of its line.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,9 @@ MISSPELLED, QUOTED = 0.7, 0.2
 WINDOW = 6
 REPORTING = frozenset("said says called calls calling wrote writes quote quoted quoting reported reports word term".split())
 ADDRESSED = frozenset("you your youre".split())
-OPENING, CLOSING, EITHER = "“«„‘", "”»“’", '"'
+# What closes a quotation, by the mark that opened it. Within a word ’ is an apostrophe.
+CLOSING = {'"': '"', "“": "”", "„": "“”", "«": "»", "‘": "’", "‚": "‘’"}
+QUOTE_MARK = re.compile(r'["“”„«»‘‚\n]|’(?!\w)')
 
 
 class Lexicon:
@@ -112,23 +115,30 @@ class Lexicon:
             finds[word] = self.find(word)
         if not any(map(finds.__getitem__, set(WORD.findall(low)))):
             return 1 / (1 + math.exp(-self.prior)), []
-        places = list(WORD.finditer(low))
+        places, edges = list(WORD.finditer(low)), quotation_edges(low)
         best: dict[str, float] = {}
         for i, m in enumerate(places):
             if found := finds[m[0]]:
                 near = {x[0] for x in places[max(0, i - WINDOW) : i + WINDOW + 1]}
-                quoted = _in_quotes(low, m.start()) or near & REPORTING
+                quoted = bisect(edges, m.start()) % 2 or near & REPORTING
                 weight = found[1] * (QUOTED if quoted and not near & ADDRESSED else 1)
                 best[found[0]] = max(weight, best.get(found[0], 0.0))
         logit = min(30.0, self.prior + sum(best.values()))
         return 1 / (1 + math.exp(-logit)), sorted(best)
 
 
-def _in_quotes(text: str, at: int) -> bool:
-    """Whether a quotation that began on the same line is open at ``at``."""
-    line = text[max(text.rfind("\n", 0, at) + 1, at - 300) : at]
-    marks = max(map(line.rfind, OPENING)), max(map(line.rfind, CLOSING))
-    return marks[0] > marks[1] or line.count(EITHER) % 2 == 1
+def quotation_edges(text: str) -> list[int]:
+    """Where quotations begin and end, in turn; one that isn't closed ends with its line."""
+    edges, closing = [], ""
+    for m in QUOTE_MARK.finditer(text):
+        if closing:
+            if m[0] in closing or m[0] == "\n":
+                edges.append(m.start())
+                closing = ""
+        elif m[0] in CLOSING:
+            edges.append(m.start())
+            closing = CLOSING[m[0]]
+    return edges
 
 
 def _forms(texts: pd.Series, toxic: pd.Series) -> pd.DataFrame:

@@ -266,6 +266,15 @@ def test_lexicon_finds_misspelled_terms_and_spares_quotes():
     assert lexicon.score("what a moron", {})[0] > 0.5 > lexicon.score('the word "moron" is old', {})[0]
 
 
+def test_quotations_are_followed_from_the_start_of_the_line():
+    lexicon, filler = toxicity.Lexicon({"moron": 6.0}, -2.0), "old words and more " * 20
+    quoted = ['"{}moron"', "“{}moron”", "„{}moron“", "„{}moron”", "«{}moron»", "‘it’s {}moron’", "“a” {} “moron”"]
+    opened = ['"{}" moron', '"a {}" {} moron', "“{}” moron", "„{}“ moron", "„{}” moron", "‚{}‘ moron", "«{}» moron", "“{}\nmoron"]
+    for text in quoted + opened:
+        for between in ("", filler):
+            assert (lexicon.score(text.format(between, between), {})[0] > 0.5) == (text in opened)
+
+
 def test_toxicity_learns_from_labels(spark):
     made = [(i, prose(40) + (" vile" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(150)]
     docs = spark.createDataFrame([*made, (900, None, 0), (901, "", 0)], "doc_id long, text string, toxic int")
