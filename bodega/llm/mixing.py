@@ -62,18 +62,20 @@ def mix_documents(
     weights: tuple[int, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
     seed: int = 0,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Whole copies of every document that the mix takes.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. Returns
     one row per document: ``doc_id, source, size, source_size, target, copies, taken``
-    with ``taken = copies * size``. The same rows and seed give the same mix.
+    with ``taken = copies * size``, and the columns named in ``carried``, which also put
+    documents of equal id and size in order. The same rows and seed give the same mix.
 
     A null or empty text has size 0 and takes 0 words; a null source is a source of its
     own. A source without words has target 0 and no copies. Repeated rows are documents
     of their own. An empty table gives an empty result.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     # Documents of like size stand together, so that a step over one and not its
     # neighbour changes the words taken by little. Large ones come first.
@@ -81,7 +83,7 @@ def mix_documents(
         "part", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(PARTS))
     )
     group = ["source", "size_class", "part"]
-    numbered = placed.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("doc_id", "size")))
+    numbered = placed.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("doc_id", "size", *carried)))
     groups = (
         placed.groupBy(*group)
         .agg(F.count(F.lit(1)).alias("members"))
@@ -124,6 +126,6 @@ def mix_documents(
         ranked.join(chosen, F.col("source").eqNullSafe(F.col("o_source")))
         .withColumn("copies", crossed(F.col("offset")))
         .select(
-            "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+            "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *carried
         )
     )

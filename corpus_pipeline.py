@@ -45,10 +45,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of every group of near copies.
 
-    Texts without words copy nothing and stay; so do rows without an id.
+    Texts without words copy nothing and stay; so do rows without an id. Of rows with the
+    same id and text one stays; rows with the same id and other texts are other documents.
     """
-    copies = near_duplicates.near_duplicate_classes(docs).where(F.col("doc_id") != F.col("class_id"))
-    return docs.select(*COLUMNS).join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("key"))
+    named = keyed.where(F.col("doc_id").isNotNull())
+    classes = near_duplicates.near_duplicate_classes(named.select(F.col("key").alias("doc_id"), "text"))
+    copies = classes.toDF("key", "class_id").distinct().join(named.select("key", "doc_id").distinct(), "key")
+    first = copies.groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    nameless = keyed.where(F.col("doc_id").isNull()).select("key").distinct()
+    return keyed.dropDuplicates(["key"]).join(first.union(nameless), "key", "left_semi").select(*COLUMNS)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,10 +77,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, each as many times as it is taken, numbered by ``copy``."""
-    copies = mixing.mix_documents(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    mixed = docs.select(*COLUMNS).join(copies, "doc_id")
-    return mixed.select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The documents of the mix, each as many times as it is taken, numbered by ``copy``.
+
+    Equal rows are numbered together.
+    """
+    # Ids may be missing or repeated, so rows are told apart by all that they hold.
+    keyed = docs.select(*COLUMNS, F.md5(F.to_json(F.struct(*COLUMNS))).alias("key"))
+    taken = mixing.mix_documents(keyed, carried=("key",)).where("copies > 0")
+    copies = taken.groupBy("key").agg(F.sum("copies").cast("int").alias("copies"))
+    mixed = keyed.dropDuplicates(["key"]).join(copies, "key")
+    return mixed.select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES = [
