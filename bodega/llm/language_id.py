@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from bodega.llm.slices import over_slices
 from bodega.session import run_folder
 
-# Labelled texts that trigrams are learned from at most, chosen by a hash of the id.
-TRAINING_TEXTS = 5_000
-LANGUAGES = 32
+# Texts of each language that trigrams are learned from at most, chosen by a hash of the id.
+TRAINING_TEXTS = 1_250
 BUCKETS = 1 << 16
 # Trigrams of one text lean on each other; together they weigh as this many at most.
 INDEPENDENT = 50
@@ -64,12 +63,16 @@ class TrigramModel:
 
 
 def learn_trigrams(docs: DataFrame, most: int = TRAINING_TEXTS) -> TrigramModel:
-    """Trigram counts from ``docs`` (``doc_id``, ``text``, ``lang``) in their most frequent languages."""
+    """Trigram counts from ``docs`` (``doc_id``, ``text``, ``lang``) in all their languages.
+
+    About ``most`` texts of each language are used; of a rarer one all.
+    """
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    sizes = known.groupBy("lang").count().collect()
     languages = sorted(row["lang"] for row in sizes)
-    share = min(1.0, most / max(1, sum(row["count"] for row in sizes)))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+    shares = docs.sparkSession.createDataFrame([(lang, min(1.0, most / n)) for lang, n in sizes], "lang string, share double")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    picked = known.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
 
     def count(batches):
         for batch in batches:
@@ -80,8 +83,9 @@ def learn_trigrams(docs: DataFrame, most: int = TRAINING_TEXTS) -> TrigramModel:
 
     counts = np.zeros((len(languages), BUCKETS))
     grouped = picked.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    found = grouped.where(F.col("lang").isin(languages)).toPandas()  # at most languages x buckets rows
-    counts[[languages.index(x) for x in found["lang"]], found["bucket"]] = found["n"]
+    found = grouped.toPandas()  # at most languages x buckets rows
+    places = {lang: i for i, lang in enumerate(languages)}
+    counts[found["lang"].map(places).astype(int), found["bucket"]] = found["n"]
     return TrigramModel(languages, counts)
 
 
@@ -92,11 +96,10 @@ def _named(name: Column, languages: list[str], right: float) -> list[Column]:
     return [F.when(~known, 0.0).when(name == x, math.log(right)).otherwise(math.log(max(wrong, 1e-9))) for x in languages]
 
 
-def _shares(logs: list[Column]) -> list[Column]:
-    """Probabilities from log values."""
-    top = F.array_max(F.array(*logs))
-    parts = [F.exp(x - top) for x in logs]
-    return [p / sum(parts[1:], parts[0]) for p in parts]
+def _shares(logs: np.ndarray) -> np.ndarray:
+    """Probabilities from rows of log values."""
+    parts = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return parts / parts.sum(axis=1, keepdims=True)
 
 
 def identify_languages(pages: DataFrame, model: TrigramModel) -> DataFrame:
@@ -122,31 +125,30 @@ def identify_languages(pages: DataFrame, model: TrigramModel) -> DataFrame:
     markup, address = _named(F.col("declared"), names, DECLARED_RIGHT), _named(suffix, names, SUFFIX_RIGHT)
     seen = seen.select(
         "page_id", "host", F.substring_index("host", ".", -2).alias("domain"),
-        *((F.col("text")[i] + markup[i] + address[i]).alias(f"e{i}") for i in range(len(names))),
+        F.array(*(F.col("text")[i] + markup[i] + address[i] for i in range(len(names)))).alias("e"),
     )
-    own = _shares([F.col(f"e{i}") for i in range(len(names))])
-    seen.select("*", *(p.alias(f"p{i}") for i, p in enumerate(own))).write.parquet(folder)
+    own = F.pandas_udf(lambda e: pd.Series(list(_shares(np.stack(e)))) if len(e) else e, "array<double>")
+    seen.withColumn("p", own("e")).write.parquet(folder)
     seen = pages.sparkSession.read.parquet(folder)
 
     def sums(key: str) -> DataFrame:
-        total = [F.sum(f"p{i}").alias(f"{key}_{i}") for i in range(len(names))]
-        return seen.groupBy(F.col(key).alias(f"{key}_key")).agg(*total, F.count(F.lit(1)).alias(f"{key}_n"))
+        total = F.array(*(F.sum(F.col("p")[i]) for i in range(len(names)))).alias(f"{key}_p")
+        return seen.groupBy(F.col(key).alias(f"{key}_key")).agg(total, F.count(F.lit(1)).alias(f"{key}_n"))
 
-    everything = seen.agg(*(F.sum(f"p{i}") for i in range(len(names))), F.count(F.lit(1))).first()
-    n = everything[-1]
+    everything = seen.agg(*(F.sum(F.col("p")[i]) for i in range(len(names))), F.count(F.lit(1))).first()
+    all_pages = (np.array([x or 0.0 for x in everything[:-1]]) + 1.0) / (everything[-1] + len(names))
     hosts = sums("host").withColumn("above", F.substring_index("host_key", ".", -2))
     levels = hosts.join(sums("domain"), F.col("above").eqNullSafe(F.col("domain_key")))
     joined = seen.join(levels, F.col("host").eqNullSafe(F.col("host_key")))
-    priors = []
-    for i in range(len(names)):
-        all_pages = ((everything[i] or 0.0) + 1.0) / (n + len(names))
-        domain = (F.col(f"domain_{i}") - F.col(f"p{i}") + PRIOR_PAGES * all_pages) / (F.col("domain_n") - 1 + PRIOR_PAGES)
-        priors.append((F.col(f"host_{i}") - F.col(f"p{i}") + PRIOR_PAGES * domain) / (F.col("host_n") - 1 + PRIOR_PAGES))
-    final = _shares([F.col(f"e{i}") + F.log(F.greatest(p, F.lit(1e-9))) for i, p in enumerate(priors)])
-    best = F.array_max(F.array(*(F.struct(p.alias("p"), F.lit(-i).alias("i")) for i, p in enumerate(final))))
-    return joined.select("page_id", "host", best.alias("best")).select(
-        "page_id",
-        "host",
-        F.element_at(F.array(*map(F.lit, names)), (1 - F.col("best.i")).cast("int")).alias("lang"),
-        F.col("best.p").alias("probability"),
-    )
+
+    def decide(e: pd.Series, p: pd.Series, host_p: pd.Series, host_n: pd.Series, domain_p: pd.Series, domain_n: pd.Series) -> pd.DataFrame:
+        if not len(e):
+            return pd.DataFrame({"lang": [], "probability": []})
+        own, others = np.stack(p), [n.to_numpy(float)[:, None] - 1 + PRIOR_PAGES for n in (domain_n, host_n)]
+        domain = (np.stack(domain_p) - own + PRIOR_PAGES * all_pages) / others[0]
+        prior = (np.stack(host_p) - own + PRIOR_PAGES * domain) / others[1]
+        final = _shares(np.stack(e) + np.log(np.maximum(prior, 1e-9)))
+        return pd.DataFrame({"lang": [names[i] for i in final.argmax(axis=1)], "probability": final.max(axis=1)})
+
+    best = F.pandas_udf(decide, "lang string, probability double")("e", "p", "host_p", "host_n", "domain_p", "domain_n")
+    return joined.select("page_id", "host", best.alias("best")).select("page_id", "host", "best.lang", "best.probability")

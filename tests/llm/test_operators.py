@@ -305,6 +305,17 @@ def test_languages_of_pages(spark):
     assert found == [(1, "de"), (2, "fr"), (3, "fr"), (4, "de"), (4, "de")]
 
 
+def test_rare_languages_are_learned(spark):
+    words = {f"x{chr(97 + i // 26)}{chr(97 + i % 26)}": " ".join(random.sample(VOCABULARY, 12)) for i in range(40)}
+    texts = [(t, x) for x, t in words.items()] + [(prose(12), "en")] * 400
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language_id.learn_trigrams(docs, most=20)
+    assert model.languages == sorted([*words, "en"])
+    pages = spark.createDataFrame([(i, f"http://{x}.org", t) for i, (x, t) in enumerate(words.items())], "page_id long, url string, html string")
+    found = {r["page_id"]: r["lang"] for r in language_id.identify_languages(pages, model).collect()}
+    assert [found[i] for i in range(len(words))] == list(words)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = {i: np.round(draw.normal(size=4), 1).tolist() for i in range(90)}
