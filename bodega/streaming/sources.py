@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bodega.sources.tables import SCHEMAS, table_path
 
@@ -17,19 +18,24 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 DEFAULT_FILES_PER_TRIGGER = 100
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Read table ``name`` of ``folder`` as a stream of its files, oldest first.
+    """Read the Parquet table at ``path``, a folder of files or one file, as a stream of its files.
 
-    A table stored as a folder of files streams that folder, at most
-    ``max_files_per_trigger`` files per micro-batch, so a catch-up run over a large
-    backlog takes a bounded number of sizeable batches rather than one per file; a
-    table stored as one file streams that file alone out of its parent folder. The
-    declared schema is used, as a stream source requires.
+    A folder gives at most ``max_files_per_trigger`` files per micro-batch, so a catch-up
+    run over a large backlog takes a bounded number of sizeable batches rather than one
+    per file; a single file is streamed alone out of its parent folder.
     """
-    path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a stream of its files, with its declared schema."""
+    return stream_files(spark, table_path(folder, name), SCHEMAS[name], max_files_per_trigger)

@@ -23,7 +23,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]", conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false"}
+        "local[*]", conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     )
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
