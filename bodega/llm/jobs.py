@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from bodega.llm import (
     decontamination,
+    filter_audit,
     language_id,
     language_model,
     mixing,
     near_duplicates,
+    periodic_runs,
+    personal_data,
     repeats,
     secret_scan,
     token_counts,
     toxicity,
     vector_search,
 )
+from bodega.streaming.sources import stream_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +116,55 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of one vector in twenty."""
     return vector_search.top_k(_table(spark, folder, "embeddings"))
+
+
+def collapse_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one repeated most often, and digests."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    runs = found.select("doc_id", "collapsed", F.arrays_zip("starts", "lengths", "periods").alias("runs"))
+
+    # Exponents are fractions, compared by cross products; equal ones keep the order of the runs.
+    def by_exponent(a: Column, b: Column) -> Column:
+        mine, other = a["lengths"] * b["periods"], b["lengths"] * a["periods"]
+        before = F.struct(-mine, a["starts"], a["periods"]) < F.struct(-other, b["starts"], b["periods"])
+        return F.when(before, -1).when(mine == other, F.when(a == b, 0).otherwise(1)).otherwise(1)
+
+    top = F.get(F.array_sort("runs", by_exponent), 0)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["starts"], r["lengths"], r["periods"]), F.lit("\n")))
+    return runs.select("doc_id", "collapsed", F.size("runs").cast("long").alias("n_runs"), top.alias("top"), listed.alias("listed")).select(
+        "doc_id",
+        "n_runs",
+        F.col("top.starts").alias("start"),
+        F.col("top.lengths").alias("length"),
+        F.col("top.periods").alias("period"),
+        F.expr("top.lengths * 1000 div top.periods").alias("exponent_milli"),
+        F.sha2(F.array_join("listed", "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document by kind, with digests of where it stands."""
+    found = personal_data.scan_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    spans = found.select("doc_id", F.arrays_zip("personal.kinds", "personal.starts", "personal.ends").alias("spans"))
+
+    def joined(values: Column) -> Column:
+        return F.transform(values, lambda s: F.concat_ws(":", s["kinds"], s["starts"], s["ends"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kinds"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda s: s["kinds"].isin(*personal_data.PLAIN_KINDS))
+    return spans.select(
+        "doc_id",
+        *map(count, personal_data.PLAIN_KINDS),
+        _sha256_of(joined(plain)).alias("base_sha256"),
+        F.array_join(joined(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from all documents in each of their 120 orders."""
+    path = f"{folder}/documents.parquet"
+    docs = stream_files(spark, path, spark.read.parquet(path).schema)
+    return filter_audit.audit_filters(docs, _table(spark, folder, "labels"))
