@@ -2,11 +2,14 @@
 
 Documents stream through as micro-batches of files. Four filters look at one text alone; the
 fifth, for exact copies, needs the smallest id that any document with this text has. That id is
-kept as state, keyed by the text's digest. When a smaller id arrives later, the document
-that held the place before turns out to be a copy: it is taken back from the counter of the
-filters it was known to fail, and counted again with the copy filter among them. Each micro-batch
-leaves one small table of changes to the counters; their sum is what the whole corpus holds, and
-the report is derived from it. A stopped stream goes on from its checkpoint.
+kept as state by the text's digest, a few dozen digests to a page. When a smaller id arrives later,
+the document that held the place before turns out to be a copy: it is taken back from the counter
+of the filters it was known to fail, and counted again with the copy filter among them. Each
+micro-batch leaves one small table of changes to the counters; their sum is what the whole corpus
+holds, and the report is derived from it. A stopped stream goes on from its checkpoint.
+
+The state grows with the number of different texts, by about 100 bytes each. Spark keeps it in the
+executors' memory unless ``spark.sql.streaming.stateStore.providerClass`` names its RocksDB provider.
 
 Copies within a batch of rows are settled before the shuffle, so that a text with a large share
 of all rows sends few of them to the task that holds its state.
@@ -29,12 +32,8 @@ from bodega.session import run_folder
 FILTERS = "ABCDE"
 COPY = "E"
 BLANKS = " \t\n\x0b\f\r"
-# One digest and id is kept for every text, so the state is held on disk and not in memory.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Texts whose state is read and written together.
+PAGE_TEXTS = 64
 
 
 def failed_alone(text: Column) -> Column:
@@ -65,46 +64,46 @@ def settle_copies(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         later = named["doc_id"] > named.groupby("print")["doc_id"].transform("min")
         rows.loc[later[later].index, "counter"] = COPY + named.loc[later, "counter"]
         changes = rows["counter"].value_counts(sort=False)
-        yield pd.DataFrame(
-            {"print": rows["print"].iloc[0], "doc_id": 0, "counted": True, "counter": changes.index, "n": changes.to_numpy()}
-        )
-        yield named[~later].groupby(["print", "doc_id", "counted", "counter"], as_index=False, sort=False)["n"].sum()
+        any_page = {"page": rows["page"].iloc[0], "print": "", "doc_id": 0, "counted": True}
+        yield pd.DataFrame({**any_page, "counter": changes.index, "n": changes.to_numpy()})
+        yield named[~later].groupby([*any_page, "counter"], as_index=False, sort=False)["n"].sum()
 
 
 def update_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counters by new documents of one text; the state is its smallest id.
+    """Changes to the counters by new documents of a page; its state is each text's smallest id.
 
-    With the id are kept the counters of the documents that have it, as JSON: one, unless
-    rows repeat an id. A text's only document changes nothing more.
+    With the id are kept the counters of the documents that have it: one, unless rows repeat an
+    id. The state is JSON, by digest. A text's only document changes nothing more.
     """
-    first, held = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
-    before, changes = (first, dict(held)), Counter()
+    page, changes = json.loads(state.get[0]) if state.exists else {}, Counter()
     for rows in batches:
-        for doc_id, counted, counter, n in zip(*(rows[c].tolist() for c in ("doc_id", "counted", "counter", "n")), strict=True):
+        for text, doc_id, counted, counter, n in zip(*(rows[c].tolist() for c in ("print", "doc_id", "counted", "counter", "n")), strict=True):
             if counted:
                 changes[counter] += n
                 continue
+            first, held = page.get(text, (None, {}))
             copies = {}
             if first is None or doc_id < first:
-                first, held, copies = doc_id, {}, held
-            if doc_id == first:
+                copies, held = held, {}
+                page[text] = doc_id, held
+            if first is None or doc_id <= first:
                 held[counter] = held.get(counter, 0) + n
             else:
                 copies = {counter: n}
             for copy, m in copies.items():
                 changes[copy] -= m
                 changes[COPY + copy] += m
-    if before != (first, held):
-        state.update((first, json.dumps(held)))
+    if page:
+        state.update((json.dumps(page),))
     if changes:
         yield pd.DataFrame({"counter": list(changes), "n": list(changes.values())})
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+def count_failures(docs: DataFrame, labels: DataFrame, folder: str, pages: int) -> DataFrame:
     """Run the stream ``docs`` over all files there are; documents by part, label and filters failed.
 
-    ``folder`` keeps the checkpoint and the counters, so a later run with the same folder
-    only reads files that are new.
+    ``folder`` keeps the checkpoint and the counters, so a later run with the same folder and
+    the same number of ``pages`` only reads files that are new.
     """
     spark = docs.sparkSession
     known = labels.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("labelled")).agg(
@@ -114,36 +113,26 @@ def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame
     alone = docs.select(
         F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("doc_id"),
         F.col("doc_id").isNull().alias("counted"),
-        F.unhex(F.sha2(text.cast("binary"), 256)).alias("print"),
+        F.sha2(text.cast("binary"), 256).alias("print"),
         F.coalesce("lang", F.lit("")).alias("part"),
         failed_alone(text).alias("failed"),
     )
     marks = [F.coalesce(c, F.lit(0)).cast("string") for c in ("quality", "toxic")]
     rows = alone.join(known, (F.col("doc_id") == F.col("labelled")) & ~F.col("counted"), "left").select(
-        "print", "doc_id", "counted", F.concat_ws(":", "failed", *marks, "part").alias("counter"), F.lit(1).cast("long").alias("n")
+        F.pmod(F.xxhash64("print"), F.lit(pages)).alias("page"), "print", "doc_id", "counted", F.concat_ws(":", "failed", *marks, "part").alias("counter"), F.lit(1).cast("long").alias("n")
     )
     changes = (
         rows.mapInPandas(settle_copies, rows.schema)
-        .groupBy("print")
-        .applyInPandasWithState(
-            update_first, "counter string, n long", "first long, held string", "append", GroupStateTimeout.NoTimeout
-        )
+        .groupBy("page")
+        .applyInPandasWithState(update_first, "counter string, n long", "texts string", "append", GroupStateTimeout.NoTimeout)
     )
 
     def add(batch: DataFrame, number: int) -> None:
         summed = batch.groupBy("counter").agg(F.sum("n").alias("n"))
         summed.write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
-    stream = changes.writeStream.foreachBatch(add).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
-    try:
-        for name, value in STATE_CONF.items():
-            spark.conf.set(name, value)
-        query = stream.start()  # takes the settings with it
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-    query.awaitTermination()
+    stream = changes.writeStream.foreachBatch(add).option("checkpointLocation", f"{folder}/checkpoint")
+    stream.trigger(availableNow=True).start().awaitTermination()
     parts = F.split("counter", ":", 4)
     summed = spark.read.schema("counter string, n long, batch long").parquet(f"{folder}/changes").groupBy("counter").agg(F.sum("n").alias("n"))
     return summed.where("n != 0").select(
@@ -184,11 +173,12 @@ def every_order(counted: DataFrame) -> DataFrame:
     )
 
 
-def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def audit_filters(docs: DataFrame, labels: DataFrame, expected: int) -> DataFrame:
     """What five filters remove from ``docs`` in each of their 120 orders, by ``lang``.
 
     ``docs`` is a stream with ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id``, ``quality`` and
-    ``toxic``. Filters: A fewer than 200 words; B under half of them distinct; C more than 3 % capitals;
+    ``toxic``. ``expected`` is about how many documents there are, which sets how the state is divided
+    and no result. Filters: A fewer than 200 words; B under half of them distinct; C more than 3 % capitals;
     D any of ``#$%&*|``; E the text of a smaller id. One row for each part, order and step: documents
     ``kept`` after it, ``removed`` by it, ``redundant`` (failing, but gone before), ``unique_fails`` (failing
     no other filter), ``good_lost`` and ``toxic_lost`` (removed ones with that label), and ``shapley``, what the
@@ -198,4 +188,4 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows that repeat an id don't copy each other. Of labels that repeat an id, any that is 1 counts.
     No documents give no rows. Other columns are ignored.
     """
-    return every_order(count_failures(docs, labels, run_folder(docs.sparkSession, "filter-audit")))
+    return every_order(count_failures(docs, labels, run_folder(docs.sparkSession, "filter-audit"), expected // PAGE_TEXTS + 1))

@@ -166,5 +166,7 @@ def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from all documents in each of their 120 orders."""
     path = f"{folder}/documents.parquet"
-    docs = stream_files(spark, path, spark.read.parquet(path).schema)
-    return filter_audit.audit_filters(docs, _table(spark, folder, "labels"))
+    stored = spark.read.parquet(path)
+    # Each micro-batch reads and writes most of the state, so it takes many files.
+    docs = stream_files(spark, path, stored.schema, max_files_per_trigger=10_000)
+    return filter_audit.audit_filters(docs, _table(spark, folder, "labels"), stored.count())

@@ -40,6 +40,8 @@ AGREEING = 4
 # Leaders of a bucket, round by round, before all pairs that are still apart are compared.
 # Most texts of a large group find a link to some leader early, which ends their search.
 LEADERS = (1, 4)
+# Shingles of a batch that become rows together.
+SHINGLES_AT_ONCE = 500_000
 MARKS = byte_marks(set(range(256)) - {0x20, *range(0x09, 0x0E)})
 
 
@@ -164,8 +166,9 @@ def _shared_shingles(texts: DataFrame) -> DataFrame:
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shingle = np.frombuffer(b"".join(batch["shingles"]), np.int32)
-            yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), batch["n"]), "shingle": shingle})
+            for _, part in batch.groupby(batch["n"].cumsum() // SHINGLES_AT_ONCE):
+                shingle = np.frombuffer(b"".join(part["shingles"]), np.int32)
+                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), part["n"]), "shingle": shingle})
 
     held = texts.select("id", "n", "shingles").mapInPandas(single, f"id {kind}, shingle int")
     once = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")

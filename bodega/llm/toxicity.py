@@ -3,9 +3,10 @@
 The lexicon is learned from labelled texts: words, and stems of inflected words, that
 stand in toxic texts far more often than chance allows. It is kept as a trie, and the
 Levenshtein automaton of the trie's terms is run over the words of a text, so a term of
-five or more letters is also found with one letter wrong, missing or added. Every find
-counts by its learned weight; one that is quoted or reported counts little, as judged
-from the words around it and the quotation marks of its line.
+five or more letters is also found with one letter wrong, missing or added. A find that is
+quoted or reported counts little, as judged from the words around it and the quotation
+marks of its line. The weights of all terms are fitted together on the labelled texts, so
+a term that only stands beside real abuse gets next to none.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect
+from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.slices import over_slices
+from bodega.llm.slices import over_slices, slices
 from bodega.session import run_folder
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -33,6 +36,10 @@ STEM_LETTERS = range(4, 9)
 FUZZY_LETTERS = 5
 MISSPELLED, QUOTED = 0.7, 0.2
 WINDOW = 6
+SHRINK = 0.05
+FITTING_STEPS = 2_000
+# Characters whose words are counted at once.
+COUNTED_CHARS = 500_000
 REPORTING = frozenset("said says called calls calling wrote writes quote quoted quoting reported reports word term".split())
 ADDRESSED = frozenset("you your youre".split())
 # What closes a quotation, by the mark that opened it. Within a word ’ is an apostrophe.
@@ -43,12 +50,19 @@ QUOTE_MARK = re.compile(r'["“”„«»‘‚\n]|’(?!\w)')
 class Lexicon:
     """Weighted terms in a trie, searched by a Levenshtein automaton built as it is used.
 
-    ``terms`` maps a word, or a stem followed by ``*``, to its weight. ``clean`` holds
-    words near a term that are known to be harmless.
+    ``terms`` maps a word, or a stem followed by ``*``, to its strength: of the terms that a
+    word may be a form of, the strongest is found. ``clean`` holds words near a term that are
+    known to be harmless. ``fitted`` are the weights to score by, the strengths if not given.
     """
 
-    def __init__(self, terms: dict[str, float], prior: float, clean: frozenset[str] = frozenset()):
-        self.weights, self.prior, self.clean = terms, prior, clean
+    def __init__(
+        self,
+        terms: dict[str, float],
+        prior: float,
+        clean: frozenset[str] = frozenset(),
+        fitted: dict[str, float] | None = None,
+    ):
+        self.weights, self.prior, self.clean, self.fitted = terms, prior, clean, terms if fitted is None else fitted
         self.children: list[dict[str, int]] = [{}]
         self.word: list[str | None] = [None]
         self.stem: list[str | None] = [None]
@@ -110,21 +124,26 @@ class Lexicon:
 
     def score(self, text: str, finds: dict[str, tuple[str, float] | None]) -> tuple[float, list[str]]:
         """Probability that ``text`` is toxic and the terms found. ``finds`` caches words."""
+        found = self.evidence(text, finds)
+        logit = self.prior + sum(self.fitted[term] * share for term, share in found.items())
+        return 1 / (1 + math.exp(-min(30.0, logit))), sorted(found)
+
+    def evidence(self, text: str, finds: dict[str, tuple[str, float] | None]) -> dict[str, float]:
+        """The terms in ``text``, each with the share of its weight that its clearest find has."""
         low = text.lower()
         for word in set(WORD.findall(low)).difference(finds):
             finds[word] = self.find(word)
         if not any(map(finds.__getitem__, set(WORD.findall(low)))):
-            return 1 / (1 + math.exp(-self.prior)), []
+            return {}
         places, edges = list(WORD.finditer(low)), quotation_edges(low)
         best: dict[str, float] = {}
         for i, m in enumerate(places):
             if found := finds[m[0]]:
                 near = {x[0] for x in places[max(0, i - WINDOW) : i + WINDOW + 1]}
                 quoted = bisect(edges, m.start()) % 2 or near & REPORTING
-                weight = found[1] * (QUOTED if quoted and not near & ADDRESSED else 1)
-                best[found[0]] = max(weight, best.get(found[0], 0.0))
-        logit = min(30.0, self.prior + sum(best.values()))
-        return 1 / (1 + math.exp(-logit)), sorted(best)
+                share = found[1] / self.weights[found[0]] * (QUOTED if quoted and not near & ADDRESSED else 1)
+                best[found[0]] = max(share, best.get(found[0], 0.0))
+        return best
 
 
 def quotation_edges(text: str) -> list[int]:
@@ -141,16 +160,37 @@ def quotation_edges(text: str) -> list[int]:
     return edges
 
 
-def _forms(texts: pd.Series, toxic: pd.Series) -> pd.DataFrame:
+def _forms(texts: list[str], toxic: list[int]) -> pd.DataFrame:
     """How many toxic and clean texts hold each word and stem."""
-    rows = []
+    every, bad = Counter(), Counter()
     for text, label in zip(texts, toxic, strict=True):
-        words = set(WORD.findall((text or "").lower()))
-        stems = {w[:n] + "*" for w in words for n in STEM_LETTERS if len(w) > n}
-        rows += [(term, label) for term in words | stems]
-    found = pd.DataFrame(rows, columns=["term", "toxic"])
-    counts = found.groupby("term")["toxic"].agg(["sum", "size"])
-    return pd.DataFrame({"term": counts.index, "bad": counts["sum"], "all": counts["size"]})
+        words = set(WORD.findall(text.lower()))
+        forms = words | {w[:n] + "*" for w in words for n in STEM_LETTERS if len(w) > n}
+        every.update(forms)
+        if label:
+            bad.update(forms)
+    return pd.DataFrame({"term": list(every), "bad": [bad[t] for t in every], "all": list(every.values())})
+
+
+def fit_weights(found: list[dict[str, float]], toxic: list[int], terms: list[str]) -> tuple[dict[str, float], float]:
+    """Weights of ``terms`` and the prior, by logistic regression on the terms ``found`` in each text.
+
+    Weights have a Gaussian prior of variance ``1 / SHRINK`` and aren't negative: no term speaks
+    for a text. Every step lowers a bound on the loss for all weights at once.
+    """
+    number = {term: i for i, term in enumerate(terms)}
+    row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    term = np.array([number[t] for f in found for t in f], int)
+    share = np.array([x for f in found for x in f.values()], float)
+    label = np.array(toxic, float)
+    weight, prior = np.zeros(len(terms)), 0.0
+    total = 1 + np.bincount(row, share, len(found))
+    curve = SHRINK + np.bincount(term, share * total[row], len(terms)) / 4
+    for _ in range(FITTING_STEPS):
+        miss = label - 1 / (1 + np.exp(-np.clip(prior + np.bincount(row, share * weight[term], len(found)), -30, 30)))
+        weight = np.maximum(0, weight + (np.bincount(term, share * miss[row], len(terms)) - SHRINK * weight) / curve)
+        prior += miss.sum() / (total.sum() / 4)
+    return dict(zip(terms, weight.tolist(), strict=True)), float(prior)
 
 
 def most_specific(terms: list[tuple[str, float, int]]) -> dict[str, float]:
@@ -173,6 +213,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     that copy each other about one counts. A term is kept if its share of toxic texts is
     beyond chance for as many terms as there are. Rows without a label teach nothing.
     """
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "toxicity")
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.dropDuplicates(["doc_id"])
     share = min(1.0, most / max(1, known.count()))
@@ -184,15 +225,18 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     sketch = F.slice(prints, 1, SKETCH)
     rows = docs.select("doc_id", "text").join(picked, "doc_id").where(F.length("text") > 0)
     rows = rows.withColumn("sketch", sketch).dropDuplicates(["sketch", "toxic"]).select("text", "toxic")
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
     totals = rows.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     n_bad, n_all = int(totals[0] or 0), int(totals[1])
     rate = (n_bad + 0.5) / (n_all + 1.0)
 
     def count(batches):
         for batch in batches:
-            yield _forms(batch["text"], batch["toxic"])
+            toxic = iter(batch["toxic"].tolist())
+            for part in slices(batch["text"], COUNTED_CHARS):
+                yield _forms(part, list(islice(toxic, len(part))))
 
-    folder = run_folder(docs.sparkSession, "toxicity")
     (
         rows.mapInPandas(count, "term string, bad long, all long")
         .groupBy("term")
@@ -200,7 +244,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
         .where(F.col("all") >= 3)
         .write.parquet(f"{folder}/counts")
     )
-    counts = docs.sparkSession.read.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     # Chernoff's bound on seeing so large a toxic share by chance, over all terms.
     part = F.col("bad") / F.col("all")
     gain = F.col("all") * (
@@ -224,7 +268,21 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
             yield batch[[t not in kept and lexicon.find(t) is not None for t in batch["term"]]]
 
     harmless = counts.where((~F.col("term").endswith("*")) & (part < 0.5)).select("term").mapInPandas(near, "term string")
-    return Lexicon(kept, lexicon.prior, frozenset(r[0] for r in harmless.toLocalIterator()))
+    lexicon = Lexicon(kept, lexicon.prior, frozenset(r[0] for r in harmless.toLocalIterator()))
+    shared = spark.sparkContext.broadcast(lexicon)
+
+    def search(batches):
+        for batch in batches:
+            finds: dict = {}
+            found = [shared.value.evidence(text, finds) for text in batch["text"]]
+            yield pd.DataFrame({"terms": [list(f) for f in found], "shares": [list(f.values()) for f in found], "toxic": batch["toxic"]})
+
+    # A few terms for each of the bounded number of training texts.
+    found = rows.mapInPandas(search, "terms array<string>, shares array<double>, toxic int").collect()
+    if not found:
+        return lexicon
+    fitted, prior = fit_weights([dict(zip(r["terms"], r["shares"], strict=True)) for r in found], [r["toxic"] for r in found], sorted(kept))
+    return Lexicon(kept, prior, lexicon.clean, fitted)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

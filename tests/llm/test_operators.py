@@ -328,3 +328,23 @@ def test_nearest_vectors_equal_brute_force(spark):
         expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     assert sorted(map(tuple, vector_search.top_k(frame).collect())) == expected
     assert vector_search.top_k(frame.limit(0)).count() == 0
+
+
+def test_toxicity_tells_abuse_from_words_beside_it(spark):
+    """Made-up texts in three languages: abuse words, and words that often stand in abusive texts."""
+    dice = random.Random(8)
+    common = {lang: [f"{lang}{dice.choice('abcdefgh')}{n}x" for n in "abcdefghijklmnopqrstuvwxyzäöüßéèñ"] for lang in ("en", "de", "fr")}
+    rows = []
+    for i in range(1200):
+        lang, toxic = ("en", "de", "fr")[i % 3], i % 8 == 0
+        words = [dice.choice(common[lang]) for _ in range(30)]
+        if toxic:
+            words[5] = {"en": "scumbag", "de": "drecksack", "fr": "salaud"}[lang]
+        if toxic or i % 20 == 1:
+            words[9] = "neighbour"
+        rows.append((i, " ".join(words), lang, int(toxic)))
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    lexicon = toxicity.learn_lexicon(made.where("doc_id < 900").select("doc_id", "text"), made.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(made.where("doc_id >= 900"), lexicon)
+    assert scored.where("(toxicity.score >= 0.5) != (toxic = 1)").count() == 0
+    assert lexicon.fitted.get("neighbour", 0) < min(lexicon.fitted[w] for w in ("scumbag", "drecksack", "salaud"))

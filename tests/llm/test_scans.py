@@ -186,7 +186,7 @@ def test_audit_retracts_first_documents_over_batches(spark, scratch, audited):
 
     def run() -> set[tuple]:
         stream = spark.readStream.schema(DOCS).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/docs")
-        counted = filter_audit.count_failures(stream, known, f"{scratch}/audit")
+        counted = filter_audit.count_failures(stream, known, f"{scratch}/audit", pages=3)
         return set(map(tuple, filter_audit.every_order(counted).collect()))
 
     def add(some: list[tuple]) -> None:
