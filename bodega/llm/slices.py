@@ -27,12 +27,13 @@ def slices(texts: pd.Series, chars: int = SLICE_CHARS) -> Iterator[list[str]]:
 
 
 def over_slices(work: Callable[[list[str]], pd.DataFrame], schema: str, text: Column) -> Column:
-    """A struct column computed by ``work`` from slices of ``text``; one row out per text."""
-    columns = [field.split()[0].strip("`") for field in schema.split(", ")]
+    """A struct column computed by ``work`` from slices of ``text``; one row out per text.
+
+    The rows of each slice go out before the next is begun, so a worker holds no more than one.
+    """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [work(part) for part in slices(batch)]
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=columns)
+            yield from map(work, slices(batch))
 
     return F.pandas_udf(run, schema)(text)
