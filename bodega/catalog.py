@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from bodega import jobs
-from bodega.plans import calls, documents, estimates, quality, returns, returns_reports, sales
+from bodega.plans import baskets, calls, documents, estimates, matching, quality, returns, returns_reports, sales
 
 # Jobs that only read their tables and return a result.
 READ_JOBS: dict[str, Callable] = {
@@ -17,6 +17,9 @@ READ_JOBS: dict[str, Callable] = {
     for name in [
         "returns_extract",
         "returns_fact",
+        "returns_matched_to_sales",
+        "customer_activity_spells",
+        "products_bought_together",
         "top_products_by_quantity",
         "top_products_by_average_sale",
         "price_vs_quantity",
@@ -104,6 +107,9 @@ READ_JOBS["returns_fact_drop_incomplete"] = jobs.returns_fact_drop_incomplete
 STATEMENTS: dict[str, str] = {
     "returns_extract": returns.RETURNS_EXTRACT_SQL,
     "returns_fact": returns.RETURNS_FACT_SQL,
+    "returns_matched_to_sales": matching.RETURNS_MATCHED_TO_SALES_SQL,
+    "customer_activity_spells": matching.CUSTOMER_ACTIVITY_SPELLS_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "top_products_by_quantity": sales.TOP_PRODUCTS_BY_QUANTITY_SQL,
     "top_products_by_average_sale": sales.TOP_PRODUCTS_BY_AVERAGE_SALE_SQL,
     "price_vs_quantity": sales.PRICE_VS_QUANTITY_SQL,

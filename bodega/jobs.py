@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.operators.missing import drop_incomplete_rows, fill_missing
+from bodega.plans import baskets as baskets_plan
 from bodega.plans import calls as calls_plan
 from bodega.plans import loads as loads_plan
 from bodega.plans import refresh as refresh_plan
 from bodega.plans import documents as documents_plan
 from bodega.plans import estimates as estimates_plan
+from bodega.plans import matching as matching_plan
 from bodega.plans import quality as quality_plan
 from bodega.plans import returns_reports as rr
 from bodega.plans import returns as returns_plan
 from bodega.plans import sales as sales_plan
-from bodega.plans.params import ReturnsParams
+from bodega.plans.params import RETURN_PREFIX, SALE_PREFIX, ReturnsParams, document_types
 from bodega.session import run_folder
 from bodega.sources.tables import Tables
 from bodega.streaming import jobs as stream_jobs
@@ -76,9 +78,31 @@ def returns_fact(spark: SparkSession, folder: str, params: ReturnsParams | None
     return _fact(Tables(spark, folder), params)
 
 
+def returns_matched_to_sales(
+    spark: SparkSession, folder: str, return_type: str | None = None, sale_type: str | None = None
+) -> DataFrame:
+    """Every returned line with the customer's latest earlier purchase of that product."""
+    t = Tables(spark, folder)
+    if return_type is None or sale_type is None:
+        found = document_types(t["vista_documento"], RETURN_PREFIX, SALE_PREFIX)
+        return_type, sale_type = return_type or found[0], sale_type or found[1]
+    return matching_plan.returns_matched_to_sales(t["vista_documento_detalle"], t["vista_documento"], return_type, sale_type)
+
+
+def customer_activity_spells(spark: SparkSession, folder: str, sale_type: str | None = None) -> DataFrame:
+    """Periods in which each account kept buying, and how long it has been silent since."""
+    headers = Tables(spark, folder)["vista_documento"]
+    return matching_plan.customer_activity_spells(headers, sale_type or document_types(headers, SALE_PREFIX)[0])
+
+
 # Sales reports ---------------------------------------------------------------
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that often share a receipt, and how much more often than chance."""
+    return baskets_plan.products_bought_together(Tables(spark, folder)["venta01"])
+
+
 def top_products_by_quantity(spark: SparkSession, folder: str, k: int = sales_plan.REPORT_K) -> DataFrame:
     """The k non-free products with the most units sold."""
     t = Tables(spark, folder)

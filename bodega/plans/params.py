@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 # Document number prefix of return documents.
 RETURN_PREFIX = "DV"
+SALE_PREFIX = "FV"
 DEFAULT_MONTHS = 6
 
 
@@ -74,6 +75,18 @@ class ReturnsParams:
         return _shift_months_py(self.as_of, -self.months), self.as_of
 
 
+def document_types(headers: DataFrame, *prefixes: str) -> list[str | None]:
+    """The most frequent type GUID of documents with each number prefix, upper-cased; ties go to the lowest."""
+    of = [F.mode(F.when(F.col("PrefijoNumero").startswith(p), F.upper("CodDocumentoTipo")), True).alias(p) for p in prefixes]
+    return list(headers.agg(*of).first())
+
+
+def type_sql(prefix: str) -> str:
+    """The DuckDB query for what ``document_types`` returns for one prefix."""
+    return f"""SELECT upper(CodDocumentoTipo) FROM vista_documento
+    WHERE starts_with(PrefijoNumero, '{prefix}') AND CodDocumentoTipo IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"""
+
+
 def _shift_months_py(day: dt.date, months: int) -> dt.date:
     y, m = divmod(day.year * 12 + (day.month - 1) + months, 12)
     m += 1
