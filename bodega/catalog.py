@@ -91,6 +91,8 @@ WRITE_JOBS: dict[str, Callable] = {
     for name in [
         "returns_load",
         "returns_window_reload",
+        "returns_load_missing_choice",
+        "warehouse_dimensions_refresh",
         "returns_fact_partitioned_write",
         "report_tables_refresh",
         "streaming_returns_fact",

@@ -17,6 +17,7 @@ from bodega.plans import baskets as baskets_plan
 from bodega.plans import calls as calls_plan
 from bodega.plans import loads as loads_plan
 from bodega.plans import refresh as refresh_plan
+from bodega.plans import dimensions as dimensions_plan
 from bodega.plans import documents as documents_plan
 from bodega.plans import estimates as estimates_plan
 from bodega.plans import matching as matching_plan
@@ -588,6 +589,23 @@ def returns_window_reload(
     return loads_plan.returns_window_reload(_fact(t, p), target, first_day, last_day)
 
 
+def returns_load_missing_choice(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
+) -> DataFrame:
+    """Load the returns fact once with each choice for missing values; rows and nulls per column."""
+    t = Tables(spark, folder)
+    extract = returns_plan.returns_extract(_operational(t), load_params(t, params, target))
+    return loads_plan.load_each_choice(extract, _dimensions(t), target or run_folder(spark, "returns-choices"))
+
+
+def warehouse_dimensions_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add the customers, employees and products that the dimensions lack; one row per new member."""
+    t, dimensions = Tables(spark, folder), dimensions_plan.dimensions()
+    sources = {d.source: t[d.source] for d in dimensions.values()}
+    held = {name: t[name] for name in dimensions}
+    return dimensions_plan.refresh_dimensions(spark, sources, held, target or run_folder(spark, "dimensions"))
+
+
 def report_tables_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Compute the four reports and replace each report's table; return rows written per report."""
     t = Tables(spark, folder)

@@ -6,10 +6,10 @@ the load itself runs (``DataFrame.observe``), so the audit costs no extra pass;
 when Spark prunes a stage the observation cannot report (an empty product
 dimension removes the branch), that stage is counted with a query instead.
 
-``returns_fact_partitioned_write`` writes the fact partitioned by date key and
-``returns_window_reload`` replaces the target's rows for every date of the run's
-window; both swap whole date partitions in at job commit, so repeating a run, or
-restarting one that stopped mid-write, converges to the same target.
+``returns_fact_partitioned_write`` writes the fact partitioned by date key, swapping
+whole date partitions in at job commit. ``returns_window_reload`` replaces the rows for
+every date of the run's window by publishing a new version of the table in one step.
+Repeating either, or restarting a run that stopped mid-write, gives the same target.
 """
 
 from __future__ import annotations
@@ -17,14 +17,24 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 import warnings
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from bodega.operators.missing import drop_incomplete_rows, fill_missing, nan_to_null
-from bodega.plans.returns import Dimensions, lookup_customer, lookup_employee, lookup_product, shape_fact, with_time_keys
-from bodega.sinks.files import append_table, existing_schema, replace_partitions
+from bodega.plans.returns import (
+    FACT_COLUMNS,
+    Dimensions,
+    lookup_customer,
+    lookup_employee,
+    lookup_product,
+    shape_fact,
+    with_time_keys,
+)
+from bodega.sinks import versions
+from bodega.sinks.files import append_table, check_target_columns, existing_schema, overwrite_partitions, replace_partitions
 
 STAGES = ["extract", "employee", "customer", "product"]
 AUDIT_SCHEMA = StructType([StructField("stage", StringType(), False), StructField("rows", LongType(), False)])
@@ -84,6 +94,8 @@ def returns_load(
     fact is committed, a failing audit gives a warning and not an error, since a retry
     would load the rows twice.
     """
+    if missing not in MISSING:
+        raise ValueError(f"missing must be one of {', '.join(MISSING)}, not {missing!r}")
     spark, prepare = extract.sparkSession, MISSING[missing]
     audit_table = audit_table or f"{target.rstrip('/')}_audit"
     there = existing_schema(spark, audit_table)
@@ -156,8 +168,6 @@ def read_fact_dates(spark: SparkSession, path: str, first_day: dt.date, last_day
     The range is a filter on the partition column, so Spark lists and reads only
     the folders of those dates; columns come back in the fact's order.
     """
-    from bodega.plans.returns import FACT_COLUMNS
-
     lo, hi = (int(d.strftime("%Y%m%d")) for d in (first_day, last_day))
     df = spark.read.parquet(path).where(F.col(PARTITION_COLUMN).between(lo, hi))
     return df.select(*[c for c in FACT_COLUMNS if c in df.columns])
@@ -195,50 +205,45 @@ def reconcile_load(
     )
 
 
-def _dates_in(df: DataFrame, keys: list[int]) -> set[int]:
-    return {r[0] for r in df.where(F.col(PARTITION_COLUMN).isin(keys)).select(PARTITION_COLUMN).distinct().collect()}
+def returns_window_reload(fact: DataFrame, path: str, first_day: dt.date | None, last_day: dt.date | None) -> DataFrame:
+    """Replace the target's rows for every date of the window with ``fact``; rows per window date after.
+
+    The fresh rows are written aside, one folder per date. One step then puts a new version of the
+    table in force: the dates outside the window as they were, and of the window the fresh dates
+    alone. A run stopped before that step changes nothing, and a rerun reaches the same target.
+    ``bodega.sinks.versions.read_current`` reads the table.
+    """
+    spark, keys = fact.sparkSession, window_date_keys(first_day, last_day)
+    if not keys:
+        return spark.createDataFrame([], ROWS_PER_DATE_SCHEMA)
+    window = {f"{PARTITION_COLUMN}={key}" for key in keys}
+    base, parts = versions.current_version(spark, path)
+    held, run = versions.read_partitions(spark, path, parts), versions.new_run()
+    fresh = check_target_columns(fact.where(F.col(PARTITION_COLUMN).between(keys[0], keys[-1])), held.schema if held is not None else None)
+    overwrite_partitions(fresh, f"{path}/{run}", PARTITION_COLUMN)
+    written = window.intersection(versions.folders_in(spark, f"{path}/{run}"))
+    versions.publish(spark, path, base, {part: r for part, r in parts.items() if part not in window} | dict.fromkeys(written, run))
+    loaded = versions.read_partitions(spark, path, dict.fromkeys(written, run))
+    if loaded is None:
+        return spark.createDataFrame([], ROWS_PER_DATE_SCHEMA)
+    return loaded.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def returns_window_reload(fact: DataFrame, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Replace the target's rows for every date of the window with ``fact``; rows per window date after.
+def load_each_choice(extract: DataFrame, dims: Dimensions, target: str) -> DataFrame:
+    """Load the fact once with each choice for missing values, and report what the targets hold.
 
-    The fresh rows of every date that has any are swapped in by one dynamic
-    partition overwrite. A window date whose earlier rows have no fresh
-    counterpart (a return since deleted or re-dated) is then emptied with a static
-    partition overwrite of no rows, which Spark's writer performs. Dates outside
-    the window are never touched. The date sets handled here are bounded by the
-    number of days in the window, and the fact is computed once.
+    Each choice has its own table below ``target``. One row per choice and column of the fact: the
+    table's ``rows``, and how many of them are null in that column.
     """
-    spark = fact.sparkSession
-    keys = window_date_keys(first_day, last_day)
-    fresh = fact.where(F.col(PARTITION_COLUMN).isin(keys))
-    before = _dates_in(spark.read.parquet(path), keys) if existing_schema(spark, path) is not None else set()
-    written = write_date_partitions(fresh, path)
-    emptied = sorted(before - written)
-    if emptied:
-        _empty_partitions(spark, fact, path, emptied)
-    return rows_per_date(spark, path, keys)
-
-
-def _empty_partitions(spark: SparkSession, fact: DataFrame, path: str, keys: list[int]) -> None:
-    """Overwrite each listed date partition of the table at ``path`` with no rows."""
-    table = f"reload_target_{uuid.uuid4().hex[:12]}"
-    view = f"reload_empty_{uuid.uuid4().hex[:12]}"
-    cols = [c for c in fact.columns if c != PARTITION_COLUMN]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fact.schema.fields if f.name != PARTITION_COLUMN)
-    spark.sql(
-        f"CREATE TABLE {table} ({ddl}, `{PARTITION_COLUMN}` int) USING parquet "
-        f"PARTITIONED BY (`{PARTITION_COLUMN}`) LOCATION '{path}'"
-    )
-    try:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        fact.select(*cols).where(F.lit(False)).createOrReplaceTempView(view)
-        select_list = ", ".join(f"`{c}`" for c in cols)
-        for k in keys:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{PARTITION_COLUMN}` = {int(k)}) "
-                f"SELECT {select_list} FROM {view}"
-            )
-    finally:
-        spark.catalog.dropTempView(view)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark, reports = extract.sparkSession, []
+    extract.write.parquet(f"{target}/extract")  # computed once for all choices
+    extract = spark.read.parquet(f"{target}/extract")
+    for choice in MISSING:
+        returns_load(extract, dims, f"{target}/{choice}", missing=choice)
+        table = spark.read.parquet(f"{target}/{choice}")
+        counts = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("nulls")) for c in FACT_COLUMNS]
+        counted = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("columns"))
+        reports.append(
+            counted.select("rows", F.explode("columns").alias("c")).select(F.lit(choice).alias("missing"), "c.column_name", "rows", "c.nulls")
+        )
+    return reduce(DataFrame.union, reports)

@@ -13,6 +13,7 @@ from bodega import jobs
 from bodega.plans import loads
 from bodega.plans.params import ReturnsParams
 from bodega.plans.returns import Dimensions
+from bodega.sinks import versions
 from bodega.sinks.files import append_table
 from bodega.sources.tables import Tables
 
@@ -110,7 +111,7 @@ def test_window_reload_is_repeatable_and_clears_stale_dates(spark, folder, scrat
     once = loads.returns_window_reload(fact, target, first_day, last_day).collect()
     twice = loads.returns_window_reload(fact, target, first_day, last_day).collect()
     assert_same_rows(once, twice)
-    result = spark.read.parquet(target)
+    result = versions.read_current(spark, target)
     assert result.where(F.col("DevolucionFechaClave") == stale).count() == 0
     assert result.where(F.col("DevolucionFechaClave") == outside).count() == 1
     kept = result.where(F.col("DevolucionFechaClave") != outside).select(*fact.columns)
@@ -170,7 +171,7 @@ def test_failed_reload_leaves_target_unchanged(spark, folder, scratch):
     first_day, last_day = p.window_dates()
     fact = jobs.returns_fact(spark, folder, p)
     loads.returns_window_reload(fact, target, first_day, last_day)
-    before = spark.read.parquet(target).collect()
+    before = versions.read_current(spark, target).collect()
     broken = fact.repartition(4).withColumn(
         "DevolucionCantidad",
         F.when(F.col("DevolucionNumeroLinea") == 1, F.raise_error(F.lit("row rejected"))).otherwise(
@@ -179,7 +180,47 @@ def test_failed_reload_leaves_target_unchanged(spark, folder, scratch):
     )
     with pytest.raises(Exception):
         loads.returns_window_reload(broken, target, first_day, last_day)
-    assert_same_rows(spark.read.parquet(target).collect(), before)
+    assert_same_rows(versions.read_current(spark, target).collect(), before)
+
+
+def test_reload_stopped_before_or_while_publishing_changes_nothing(spark, folder, scratch, monkeypatch):
+    target, day = f"{scratch}/r", dt.date(2024, 5, 1)
+    row = jobs.returns_fact(spark, folder).limit(1)
+
+    def dated(*keys: int):
+        return row.drop("DevolucionFechaClave").withColumn("DevolucionFechaClave", F.explode(F.array(*map(F.lit, keys))))
+
+    def held() -> list[int]:
+        return sorted(r[0] for r in versions.read_current(spark, target).select("DevolucionFechaClave").collect())
+
+    loads.returns_window_reload(dated(20240430, 20240501), target, day - dt.timedelta(days=1), day)
+    fresh = dated(20240501, 20240501, 20240502)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions, "publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            loads.returns_window_reload(fresh, target, day, day + dt.timedelta(days=1))
+    assert held() == [20240430, 20240501]
+    with open(f"{target}/_versions/0000000002", "w") as unfinished:
+        unfinished.write("DevolucionFechaClave=20240501\trun=lost")
+    assert held() == [20240430, 20240501]
+    loads.returns_window_reload(fresh, target, day, day + dt.timedelta(days=1))
+    assert held() == [20240430, 20240501, 20240501, 20240502]
+    with pytest.raises(Exception, match="exist"):
+        versions.publish(spark, target, 2, {})  # another run has published since
+    # Dates without fresh rows are emptied, and a table may be left without any.
+    assert loads.returns_window_reload(fresh.limit(0), target, day - dt.timedelta(days=1), day + dt.timedelta(days=1)).count() == 0
+    assert versions.read_current(spark, target) is None
+
+
+def test_each_choice_for_missing_values_is_loaded_and_reported(spark, folder, scratch):
+    found = {(r.missing, r.column_name): (r["rows"], r.nulls) for r in jobs.returns_load_missing_choice(spark, folder).collect()}
+    assert len(found) == 75
+    for choice, job in (("null", "returns_fact"), ("fill", "returns_fact_fill_missing"), ("drop", "returns_fact_drop_incomplete")):
+        fact = getattr(jobs, job)(spark, folder).toPandas()
+        assert {c: found[choice, c] for c in fact.columns} == {c: (len(fact), int(fact[c].isna().sum())) for c in fact.columns}
+    with pytest.raises(ValueError, match="missing"):
+        loads.returns_load(None, None, f"{scratch}/none", missing="other")
+    assert not os.path.exists(f"{scratch}/none")
 
 
 def test_product_reports_read_only_the_staging_table(spark, folder, scratch):
