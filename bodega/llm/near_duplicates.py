@@ -42,6 +42,9 @@ AGREEING = 4
 LEADERS = (1, 4)
 # Shingles of a batch that become rows together.
 SHINGLES_AT_ONCE = 500_000
+# Characters sketched at once; each takes about 50 bytes meanwhile.
+SKETCHED_CHARS = 400_000
+SKETCHED = "n bigint, sketches array<bigint>, shingles binary"
 MARKS = byte_marks(set(range(256)) - {0x20, *range(0x09, 0x0E)})
 
 
@@ -229,7 +232,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = rows.select("doc_id", F.md5("text").alias("print"))
     first = copies.groupBy("print").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     (
-        rows.select("doc_id", over_slices(sketch, "n bigint, sketches array<bigint>, shingles binary", F.col("text")).alias("s"))
+        rows.select("doc_id", over_slices(sketch, SKETCHED, F.col("text"), SKETCHED_CHARS).alias("s"))
         .select("doc_id", "s.*")
         .write.parquet(f"{folder}/sketched")
     )

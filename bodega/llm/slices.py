@@ -26,7 +26,7 @@ def slices(texts: pd.Series, chars: int = SLICE_CHARS) -> Iterator[list[str]]:
         yield part
 
 
-def over_slices(work: Callable[[list[str]], pd.DataFrame], schema: str, text: Column) -> Column:
+def over_slices(work: Callable[[list[str]], pd.DataFrame], schema: str, text: Column, chars: int = SLICE_CHARS) -> Column:
     """A struct column computed by ``work`` from slices of ``text``; one row out per text.
 
     The rows of each slice go out before the next is begun, so a worker holds no more than one.
@@ -34,6 +34,6 @@ def over_slices(work: Callable[[list[str]], pd.DataFrame], schema: str, text: Co
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from map(work, slices(batch))
+            yield from map(work, slices(batch, chars))
 
     return F.pandas_udf(run, schema)(text)

@@ -273,9 +273,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
 
     def search(batches):
         for batch in batches:
-            finds: dict = {}
-            found = [shared.value.evidence(text, finds) for text in batch["text"]]
-            yield pd.DataFrame({"terms": [list(f) for f in found], "shares": [list(f.values()) for f in found], "toxic": batch["toxic"]})
+            toxic = iter(batch["toxic"].tolist())
+            for part in slices(batch["text"]):
+                finds: dict = {}
+                found = [shared.value.evidence(text, finds) for text in part]
+                shares = [list(f.values()) for f in found]
+                yield pd.DataFrame({"terms": list(map(list, found)), "shares": shares, "toxic": list(islice(toxic, len(part)))})
 
     # A few terms for each of the bounded number of training texts.
     found = rows.mapInPandas(search, "terms array<string>, shares array<double>, toxic int").collect()
