@@ -44,6 +44,8 @@ LEADERS = (1, 4)
 SHINGLES_AT_ONCE = 500_000
 # Characters sketched at once; each takes about 50 bytes meanwhile.
 SKETCHED_CHARS = 400_000
+# Shingles (4 bytes each) looked up at once in those of one text.
+COMPARED_BYTES = 2_000_000
 SKETCHED = "n bigint, sketches array<bigint>, shingles binary"
 MARKS = byte_marks(set(range(256)) - {0x20, *range(0x09, 0x0E)})
 
@@ -130,8 +132,9 @@ def similarities(a: list[bytes], b: list[bytes], least: float) -> np.ndarray:
     """
     out, at = np.zeros(len(a)), 0
     while at < len(a):
-        end = at + 1
-        while end < len(a) and end < at + 1000 and b[end] == b[at]:
+        end, held = at + 1, len(a[at])
+        while end < len(a) and held < COMPARED_BYTES and b[end] == b[at]:
+            held += len(a[end])
             end += 1
         one = np.frombuffer(b[at], np.uint32)
         shift = max(6, 26 - len(one).bit_length()) if len(one) > 1000 else 16
