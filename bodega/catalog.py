@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from bodega import jobs
-from bodega.plans import baskets, calls, documents, estimates, matching, quality, returns, returns_reports, sales
+from bodega.plans import baskets, calls, demand, documents, estimates, matching, quality, returns, returns_reports, sales
 
 # Jobs that only read their tables and return a result.
 READ_JOBS: dict[str, Callable] = {
@@ -20,6 +20,11 @@ READ_JOBS: dict[str, Callable] = {
         "returns_matched_to_sales",
         "customer_activity_spells",
         "products_bought_together",
+        "returns_allocated_to_sales",
+        "accounts_probably_same",
+        "sales_outlier_days",
+        "product_demand_forecast",
+        "product_abc_classes",
         "top_products_by_quantity",
         "top_products_by_average_sale",
         "price_vs_quantity",
@@ -93,9 +98,11 @@ WRITE_JOBS: dict[str, Callable] = {
         "returns_window_reload",
         "returns_load_missing_choice",
         "warehouse_dimensions_refresh",
+        "sales_fact_load",
         "returns_fact_partitioned_write",
         "report_tables_refresh",
         "streaming_returns_fact",
+        "streaming_returns_with_late_headers",
         "streaming_sales_by_product",
         "streaming_daily_sales",
         "streaming_calls_by_year",
@@ -111,6 +118,8 @@ STATEMENTS: dict[str, str] = {
     "returns_fact": returns.RETURNS_FACT_SQL,
     "returns_matched_to_sales": matching.RETURNS_MATCHED_TO_SALES_SQL,
     "customer_activity_spells": matching.CUSTOMER_ACTIVITY_SPELLS_SQL,
+    "sales_outlier_days": demand.SALES_OUTLIER_DAYS_SQL,
+    "product_abc_classes": demand.PRODUCT_ABC_CLASSES_SQL,
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "top_products_by_quantity": sales.TOP_PRODUCTS_BY_QUANTITY_SQL,
     "top_products_by_average_sale": sales.TOP_PRODUCTS_BY_AVERAGE_SALE_SQL,

@@ -9,14 +9,19 @@ one they write below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.operators.missing import drop_incomplete_rows, fill_missing
+from bodega.plans import accounts as accounts_plan
+from bodega.plans import allocation as allocation_plan
 from bodega.plans import baskets as baskets_plan
 from bodega.plans import calls as calls_plan
 from bodega.plans import loads as loads_plan
 from bodega.plans import refresh as refresh_plan
+from bodega.plans import demand as demand_plan
 from bodega.plans import dimensions as dimensions_plan
 from bodega.plans import documents as documents_plan
 from bodega.plans import estimates as estimates_plan
@@ -25,6 +30,7 @@ from bodega.plans import quality as quality_plan
 from bodega.plans import returns_reports as rr
 from bodega.plans import returns as returns_plan
 from bodega.plans import sales as sales_plan
+from bodega.plans import sales_load as sales_load_plan
 from bodega.plans.params import RETURN_PREFIX, SALE_PREFIX, ReturnsParams, document_types
 from bodega.session import run_folder
 from bodega.sources.tables import Tables
@@ -90,6 +96,22 @@ def returns_matched_to_sales(
     return matching_plan.returns_matched_to_sales(t["vista_documento_detalle"], t["vista_documento"], return_type, sale_type)
 
 
+def returns_allocated_to_sales(
+    spark: SparkSession, folder: str, return_type: str | None = None, sale_type: str | None = None
+) -> DataFrame:
+    """Returned units settled against the units that each customer bought, oldest first."""
+    t = Tables(spark, folder)
+    if return_type is None or sale_type is None:
+        found = document_types(t["vista_documento"], RETURN_PREFIX, SALE_PREFIX)
+        return_type, sale_type = return_type or found[0], sale_type or found[1]
+    return allocation_plan.returns_allocated_to_sales(t["vista_documento_detalle"], t["vista_documento"], return_type, sale_type)
+
+
+def accounts_probably_same(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts grouped where their identification numbers are equal or a typing error apart."""
+    return accounts_plan.accounts_probably_same(Tables(spark, folder)["cuenta"])
+
+
 def customer_activity_spells(spark: SparkSession, folder: str, sale_type: str | None = None) -> DataFrame:
     """Periods in which each account kept buying, and how long it has been silent since."""
     headers = Tables(spark, folder)["vista_documento"]
@@ -104,6 +126,21 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets_plan.products_bought_together(Tables(spark, folder)["venta01"])
 
 
+def sales_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a product sold far more or far less than usual."""
+    return demand_plan.sales_outlier_days(Tables(spark, folder)["venta01"])
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product expected in four weeks, beside what was sold in them."""
+    return demand_plan.product_demand_forecast(Tables(spark, folder)["venta01"])
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's products in classes A, B and C by their share of sales value."""
+    return demand_plan.product_abc_classes(Tables(spark, folder)["venta01"])
+
+
 def top_products_by_quantity(spark: SparkSession, folder: str, k: int = sales_plan.REPORT_K) -> DataFrame:
     """The k non-free products with the most units sold."""
     t = Tables(spark, folder)
@@ -606,6 +643,14 @@ def warehouse_dimensions_refresh(spark: SparkSession, folder: str, target: str |
     return dimensions_plan.refresh_dimensions(spark, sources, held, target or run_folder(spark, "dimensions"))
 
 
+def sales_fact_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the register's sales with their keys, and set aside the records whose keys can't be found."""
+    t = Tables(spark, folder)
+    return sales_load_plan.sales_fact_load(
+        spark, t["venta01"], t["dim_fecha"], t["dim_producto"], target or run_folder(spark, "sales-load")
+    )
+
+
 def report_tables_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Compute the four reports and replace each report's table; return rows written per report."""
     t = Tables(spark, folder)
@@ -654,6 +699,22 @@ def streaming_returns_fact(
     return spark.read.parquet(table)
 
 
+def streaming_returns_with_late_headers(
+    spark: SparkSession, folder: str, params: ReturnsParams | None = None, target: str | None = None
+) -> DataFrame:
+    """Stream document headers and lines, in any order, into returns fact rows; the target once caught up.
+
+    A line waits in the stream's state for its header and a header for further lines, however
+    long that takes. Re-running with the same ``target`` resumes from its checkpoint.
+    """
+    t = Tables(spark, folder)
+    table, checkpoint = _stream_folders(spark, "stream-late-headers", target)
+    lines = stream_sources.stream_table(spark, folder, "vista_documento_detalle")
+    others = replace(_operational(t), headers=stream_sources.stream_table(spark, folder, "vista_documento"))
+    stream_jobs.start_returns_fact(lines, others, _dimensions(t), resolve_params(t, params), table, checkpoint, "available")
+    return spark.read.parquet(table)
+
+
 def streaming_sales_by_product(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Running sales totals per product code, kept in the stream's state as register records arrive."""
     table, checkpoint = _stream_folders(spark, "stream-sales-product", target)

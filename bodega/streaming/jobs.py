@@ -72,6 +72,11 @@ def start_returns_fact(
     Headers, taxes, accounts, contacts and dimensions are read whole and joined
     to each micro-batch of lines (stream-static joins), with the same plan as the
     batch fact. ``params`` must be resolved.
+
+    If ``others.headers`` is a stream as well, lines and headers may arrive in any order: both are
+    kept in the join's state for good, and nothing is dropped as late. The state then grows
+    with all lines, so keep it in the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
     src = OperationalTables(
         lines=lines_stream, headers=others.headers, taxes=others.taxes, accounts=others.accounts, contacts=others.contacts

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from dataclasses import replace
 
 from bodega import jobs
 from bodega.plans.params import ReturnsParams
@@ -126,3 +127,24 @@ def test_batch_failing_after_its_write_is_replayed_once(spark, data_root, scratc
     stream_jobs.start_partials(stream, stream_jobs.sales_by_product_partial, partials, checkpoint, "available")
     current = stream_jobs.sales_by_product_current(spark.read.parquet(partials))
     assert_same_rows(current.collect(), jobs.sales_by_product(spark, src).collect())
+
+
+def test_lines_and_headers_wait_for_each_other(spark, data_root, scratch):
+    src, staged = os.path.join(data_root, "sf0.001"), f"{scratch}/in"
+    t = Tables(spark, src)
+    params = ReturnsParams().resolved(t["vista_documento"])
+    lines, headers = (
+        [(path, name) for path in _arrivals(spark, src, name, f"{scratch}/pool-{name}", 2)]
+        for name in ("vista_documento_detalle", "vista_documento")
+    )
+    for folder in ("vista_documento_detalle", "vista_documento"):
+        os.makedirs(f"{staged}/{folder}.parquet")
+    # Some lines come before any header, and some headers before their lines.
+    for path, name in (lines[0], headers[0], headers[1], lines[1]):
+        _arrive(path, staged, name)
+        others = replace(jobs._operational(t), headers=stream_table(spark, staged, "vista_documento"))
+        stream = stream_table(spark, staged, "vista_documento_detalle")
+        stream_jobs.start_returns_fact(stream, others, jobs._dimensions(t), params, f"{scratch}/fact", f"{scratch}/checkpoint", "available")
+    found = spark.read.parquet(f"{scratch}/fact").collect()
+    assert found
+    assert_same_rows(found, jobs.returns_fact(spark, src, params).collect())
