@@ -27,9 +27,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.components import components
 from bodega.llm.slices import over_slices
 from bodega.llm.word_prints import byte_marks, mixed, words_of
+from bodega.operators.components import components
 from bodega.session import run_folder
 
 WORDS = 5
@@ -235,17 +235,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = rows.select("doc_id", F.md5("text").alias("print"))
     first = copies.groupBy("print").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     (
-        rows.select("doc_id", over_slices(sketch, SKETCHED, F.col("text"), SKETCHED_CHARS).alias("s"))
-        .select("doc_id", "s.*")
+        rows.select("doc_id", F.md5("text").alias("print"), over_slices(sketch, SKETCHED, F.col("text"), SKETCHED_CHARS).alias("s"))
+        .select("doc_id", "print", "s.*")
         .write.parquet(f"{folder}/sketched")
     )
-    same = copies.join(first.where("copies > 1"), "print").where("doc_id != id").select(F.col("doc_id").alias("u"), F.col("id").alias("v"))
+    same = copies.join(first.where("copies > 1"), "print").where("doc_id != id").select(F.col("doc_id").alias("u"), F.col("id").alias("v"), "print")
     same.write.parquet(f"{folder}/same")
     same = spark.read.parquet(f"{folder}/same")
     texts = spark.read.parquet(f"{folder}/sketched").withColumnRenamed("doc_id", "id")
-    buckets = texts.select("id", F.posexplode("sketches").alias("turn", "value")).join(
-        same.select(F.col("u").alias("id")), "id", "left_anti"
-    )
+    # One row stands for all copies of a text; other texts with the id of a copy stay.
+    once = texts.join(same.select(F.col("u").alias("id"), "print"), ["id", "print"], "left_anti")
+    buckets, same = once.select("id", F.posexplode("sketches").alias("turn", "value")), same.select("u", "v")
     shared = buckets.groupBy("turn", "value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
     buckets.join(shared.select("turn", "value"), ["turn", "value"], "left_semi").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")

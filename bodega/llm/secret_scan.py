@@ -16,7 +16,7 @@ import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,14 +33,24 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")  # 18 characters or more
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_VALUE = 12
 
-# Escapes that were escaped again, as %2541 and \\u0041, are replaced at once.
-ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|\\+u([0-9A-Fa-f]{4})|\\+x([0-9A-Fa-f]{2})")
-# Base64 with the lines that continue it.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+# Escapes that were escaped again, as %2541 and \\\\u0041, are replaced at once.
+ESCAPE = re.compile(
+    r"%(?:25)*([0-9A-Fa-f]{2})|\\+u([0-9A-Fa-f]{4})|\\+x([0-9A-Fa-f]{2})|\\+u\{0*([0-9A-Fa-f]{1,5})\}|\\+U000([0-9A-Fa-f]{5})"
+)
+# Base64 with the lines that continue it; short lines count only if others follow.
+BASE64 = re.compile(
+    r"(?:[A-Za-z0-9+/_-]{16,}|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{4,15}+(?=[ \t]*\r?\n))"
+    r"(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}"
+)
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # Every secret, encoded or not, has at least so many printable ASCII characters in a row.
 READABLE = re.compile(rb"[ -~]{16}")
 WIDE = re.compile(rb"(?:[ -~]\0{1,3}){15}")
+# How gzip, bzip2, xz, Zstandard and zlib data begin.
+PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY&SY|\xfd7zXZ\0|\x28\xb5\x2f\xfd|x[\x01\x9c\xda]|\Ax\x5e")
+PACKED_TEXT = re.compile(PACKED.pattern.decode("latin-1"))
+# Compressed data is read in pieces of so many bytes, each with the end of the one before it.
+PIECE, OVERLAP = 1 << 20, 1 << 12
 FOUND = "kinds array<string>, starts array<int>, ends array<int>, inner array<boolean>"
 
 
@@ -60,7 +70,7 @@ def _read(data: bytes, start: np.ndarray, end: np.ndarray) -> tuple[str, np.ndar
     Secrets are ASCII, so they show with one character for each byte whatever stands around
     them, and in UTF-16 and UTF-32 once the zero bytes are left out.
     """
-    if WIDE.search(data):
+    if b"\0" in data and WIDE.search(data):
         some = np.flatnonzero(np.frombuffer(data, np.uint8))
         data, start, end = data.replace(b"\0", b""), start[some], end[some]
     return (data.decode("latin-1"), start, end) if READABLE.search(data) else None
@@ -75,22 +85,68 @@ def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray]:
     return ESCAPE.sub(lambda m: chr(int(m[m.lastindex], 16)), text), start, np.append(start[1:], len(text))
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Contents of compressed data (gzip, zlib, bzip2, xz or Zstandard), else None."""
+def _pieces(data: bytes, raw: bool = False) -> Generator[bytes, None, int]:
+    """What can be read of compressed data, piece by piece; returns how many bytes follow it.
+
+    Files may consist of several members, and may be cut short or damaged at the end. ``raw`` data
+    is deflated without a header.
+    """
     try:
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
-            return zlib.decompress(data, 47)
-        if data[:3] == b"BZh":
-            return bz2.decompress(data)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.decompress(data)
         if data[:4] == b"\x28\xb5\x2f\xfd":
             import zstandard
 
-            return zstandard.ZstdDecompressor().decompressobj().decompress(data)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-        return None
-    return None
+            with zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True) as reader:
+                while piece := reader.read(PIECE):
+                    yield piece
+            return 0
+        head = data[:2]
+        while data[:2] == head:
+            if head == b"BZ":
+                member = bz2.BZ2Decompressor()
+            elif head == b"\xfd7":
+                member = lzma.LZMADecompressor()
+            else:
+                member = zlib.decompressobj(-15 if raw else 47)
+            while not member.eof:
+                piece = member.decompress(data, PIECE)
+                data = getattr(member, "unconsumed_tail", b"")
+                if piece:
+                    yield piece
+                elif not data:
+                    return 0
+            data = member.unused_data
+            if raw:
+                break
+    except Exception as error:
+        # Zstandard's own error can't be named where the module is missing.
+        if not isinstance(error, (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError)) and type(error).__name__ != "ZstdError":
+            raise
+        return 0
+    return len(data)
+
+
+def _unpacked(data: bytes, raw: bool = False) -> Iterator[tuple[int, int, bytes]]:
+    """Every piece of the compressed data inside ``data``, with the stretch that holds all of it."""
+    done = 0
+    for begin in [0] if raw else [m.start() for m in PACKED.finditer(data)]:
+        if begin < done:
+            continue
+        pieces, size = _pieces(data[begin:], raw), 0
+        while True:
+            try:
+                size += len(next(pieces))
+            except StopIteration as stop:
+                done = len(data) - stop.value if size else done
+                break
+        before = b""
+        for piece in _pieces(data[begin:], raw) if size else ():
+            yield begin, done, before + piece
+            before = piece[-OVERLAP:]
+
+
+def _whole(data: bytes, start: int, end: int) -> tuple[str, np.ndarray, np.ndarray] | None:
+    """Bytes as text of which every character stands for all of ``start`` to ``end``."""
+    return _read(data, np.broadcast_to(start, len(data)), np.broadcast_to(end, len(data)))
 
 
 def _wrapped(widths: list[int]) -> list[tuple[int, int]]:
@@ -110,30 +166,36 @@ def _wrapped(widths: list[int]) -> list[tuple[int, int]]:
     return sorted(runs, key=lambda run: (run[1] - run[0], run))
 
 
-def _opened(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Layers directly inside ``text``: their text and where each character came from."""
+def _opened(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray] | None]:
+    """Layers directly inside ``text``: their text and where each character came from; None if unreadable."""
     if ESCAPE.search(text):
         yield _unescaped(text)
+    done = 0
+    for m in PACKED_TEXT.finditer(text):
+        if m.start() >= done:
+            for begin, end, piece in _unpacked(text[m.start() :].encode("latin-1", "replace")):
+                done = m.start() + end
+                yield _whole(piece, m.start() + begin, done)
     for block in BASE64.finditer(text):
-        lines, inflated = list(BASE64_LINE.finditer(text, *block.span())), set()
+        lines = list(BASE64_LINE.finditer(text, *block.span()))
         for first, end in _wrapped([len(m[0]) for m in lines]):
             part = lines[first:end]
             body = "".join(m[0] for m in part).rstrip("=").replace("-", "+").replace("_", "/")
-            body = body[: len(body) - (len(body) % 4 == 1)]
-            if len(body) < 16 or first in inflated:
-                continue
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-            plain = _inflate(data)
-            if plain is not None:  # every character of compressed data stands for all of it
-                inflated.add(first)
-                layer = _read(plain, np.full(len(plain), part[0].start()), np.full(len(plain), part[-1].end()))
-            elif READABLE.search(data) or WIDE.search(data):
-                at, place = np.concatenate([np.arange(*m.span()) for m in part]), np.arange(len(data))
-                layer = _read(data, at[place * 4 // 3], at[(place * 4 + 6) // 3 - 1] + 1)
-            else:
+            if len(body) < 16:
                 continue
-            if layer:
-                yield layer
+            # Letters and slashes before a value look like base64 too, so it may begin at any of four places.
+            for shift in range(4):
+                coded = body[shift : len(body) - ((len(body) - shift) % 4 == 1)]
+                data = base64.b64decode(coded + "=" * (-len(coded) % 4))
+                at = None
+                if READABLE.search(data) or (b"\0" in data and WIDE.search(data)):
+                    at, place = np.concatenate([np.arange(*m.span()) for m in part]), np.arange(len(data))
+                    yield _read(data, at[shift + place * 4 // 3], at[shift + (place * 4 + 6) // 3 - 1] + 1)
+                for raw in (False, True):
+                    for begin, stop, piece in _unpacked(data, raw):
+                        at = np.concatenate([np.arange(*m.span()) for m in part]) if at is None else at
+                        to = part[-1].end() if stop == len(data) else at[shift + (stop * 4 + 2) // 3 - 1] + 1
+                        yield _whole(piece, at[shift + begin * 4 // 3], to)
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str, bool]]:
@@ -143,20 +205,28 @@ def find_secrets(text: str) -> list[tuple[int, int, str, bool]]:
     no other find of the same kind covers the same characters.
     """
     found = {(start, end, kind): False for kind, start, end in direct_finds(text)}
-    seen, work = {(text, 0, len(text))}, [(text, None, None)]
+    # Only the layers around the current one are held, however many there are.
+    seen, work = {(hash(text), 0, len(text))}, [(_opened(text), None, None)]
     while work:
-        outer, starts, ends = work.pop()
-        for inner, first, last in _opened(outer):
-            if starts is not None:
-                first, last = starts[first], ends[last - 1]
-            # The same value encoded at two places is two secrets.
-            layer = inner, int(first[0]), int(last[-1])
-            if layer in seen:
-                continue
-            seen.add(layer)
-            work.append((inner, first, last))
-            for kind, start, end in direct_finds(inner):
-                found.setdefault((int(first[start]), int(last[end - 1]), kind), True)
+        layers, starts, ends = work[-1]
+        try:
+            opened = next(layers)
+        except StopIteration:
+            work.pop()
+            continue
+        if opened is None:
+            continue
+        inner, first, last = opened
+        if starts is not None:
+            first, last = starts[first], ends[last - 1]
+        # The same value encoded at two places is two secrets.
+        layer = hash(inner), int(first[0]), int(last[-1])
+        if layer in seen:
+            continue
+        seen.add(layer)
+        work.append((_opened(inner), first, last))
+        for kind, start, end in direct_finds(inner):
+            found.setdefault((int(first[start]), int(last[end - 1]), kind), True)
     order, reach = [], dict.fromkeys(KINDS, -1)
     for start, end, kind in sorted(found, key=lambda s: (s[0], -s[1])):
         if not found[start, end, kind] or end > reach[kind]:

@@ -5,11 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters handled at once; a longer text is handled alone and whole.
 SLICE_CHARS = 2_000_000
+# The setting for how much Spark hands to Python at once, its default, and what whole texts need.
+BATCH_SETTING, BATCH_DEFAULT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 64 << 20, 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of 8 MB, unless it has a size of its own.
+
+    Each batch is held several times over, by the executor, in Arrow and as Python strings, in
+    every task at once, so batches of 64 MB take a large part of an executor.
+    """
+    if spark.conf.get(BATCH_SETTING).lower().rstrip("b") == str(BATCH_DEFAULT):
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def slices(texts: pd.Series, chars: int = SLICE_CHARS) -> Iterator[list[str]]:
@@ -36,4 +48,5 @@ def over_slices(work: Callable[[list[str]], pd.DataFrame], schema: str, text: Co
         for batch in batches:
             yield from map(work, slices(batch, chars))
 
+    bound_batches(SparkSession.active())
     return F.pandas_udf(run, schema)(text)

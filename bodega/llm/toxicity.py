@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.slices import over_slices, slices
+from bodega.llm.slices import bound_batches, over_slices, slices
 from bodega.session import run_folder
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -214,6 +214,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     beyond chance for as many terms as there are. Rows without a label teach nothing.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "toxicity")
+    bound_batches(spark)
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.dropDuplicates(["doc_id"])
     share = min(1.0, most / max(1, known.count()))

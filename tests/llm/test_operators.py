@@ -9,6 +9,7 @@ import itertools
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -252,6 +253,40 @@ def test_secrets_over_lines_and_behind_open_names():
     assert start < 76 < end
 
 
+def test_secrets_behind_letters_and_in_damaged_layers():
+    secret = b'token="abcdefghijklmnopqr"'  # made up for this test
+    noise = " ".join(f"w{i * 7919 % 1000}" for i in range(400)).encode()
+    coded, packed = base64.b64encode(secret).decode(), gzip.compress(secret)
+    deflate = zlib.compressobj(wbits=-15)
+    layers = [
+        "https://example.com/cb/" + coded,
+        "id-" + coded,
+        "ab" + base64.b64encode(packed).decode(),
+        base64.b64encode(gzip.compress(b"first") + packed).decode(),
+        base64.b64encode(gzip.compress(secret + noise)[:-40]).decode(),
+        base64.b64encode(deflate.compress(noise + secret) + deflate.flush()).decode(),
+        "".join(f"%{b:02x}" for b in packed),
+        "".join(f"\\u{{{b:x}}}" for b in secret),
+        "".join(f"\\U{b:08x}" for b in secret),
+        "\n".join(coded[i : i + 12] for i in range(0, len(coded), 12)),
+    ]
+    for layer in layers:
+        found = secret_scan.find_secrets(f"ä {layer} ende")
+        assert [f[2:] for f in found] == [("assign", True)], layer
+        assert 2 <= found[0][0] < found[0][1] <= len(layer) + 2
+    # Longer than one piece of compressed data, with the secret across the edge of two.
+    long = b"a b " * ((secret_scan.PIECE - 12) // 4) + secret + b" c d" * secret_scan.PIECE
+    assert [f[2:] for f in secret_scan.find_secrets(base64.b64encode(gzip.compress(long)).decode())] == [("assign", True)]
+
+
+def test_near_copies_of_every_text_of_an_id(spark):
+    words = [f"w{i}" for i in range(200)]
+    one, other, near = " ".join(words), " ".join(reversed(words)), " ".join(reversed(["new", *words]))
+    rows = [(3, one), (5, one), (5, other), (7, near), (8, " ".join(words[::2]))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).distinct()
+    assert {tuple(r) for r in found.collect()} == {(3, 3), (5, 3), (7, 3), (8, 8)}
+
+
 def test_a_secret_encoded_twice_is_found_twice():
     coded = base64.b64encode(b'token="abcdefghijklmnopqr"').decode()  # made up for this test
     assert len(secret_scan.find_secrets(f"{coded} und {coded}")) == 2
