@@ -113,9 +113,12 @@ def accounts_probably_same(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_activity_spells(spark: SparkSession, folder: str, sale_type: str | None = None) -> DataFrame:
-    """Periods in which each account kept buying, and how long it has been silent since."""
-    headers = Tables(spark, folder)["vista_documento"]
-    return matching_plan.customer_activity_spells(headers, sale_type or document_types(headers, SALE_PREFIX)[0])
+    """Periods in which each account kept buying, what it spent, and whether it has stopped since."""
+    t = Tables(spark, folder)
+    headers = t["vista_documento"]
+    return matching_plan.customer_activity_spells(
+        headers, t["vista_documento_detalle"], sale_type or document_types(headers, SALE_PREFIX)[0]
+    )
 
 
 # Sales reports ---------------------------------------------------------------

@@ -80,50 +80,48 @@ WHERE r.kind = ({type_sql("DV")})
 """
 
 
-def customer_activity_spells(headers: DataFrame, sale_type: str | None, quiet_days: int = 90) -> DataFrame:
-    """Spells in which an account kept buying, one row each, to see customers who stopped.
-
-    Sales of one account less than ``quiet_days`` days apart form a spell. ``silent_days`` runs from a
-    spell's last day to the next spell, or to the latest sale of any account. Accounts compare
-    ignoring case; sales without account or date are left out. Sales are added up by day first,
-    so the window over an account holds a row per day, however many documents it has.
+def customer_activity_spells(headers: DataFrame, lines: DataFrame, sale_type: str | None, gap_days: int = 90) -> DataFrame:
+    """Spells in which an account kept buying, one row each, to see customers who stopped or came back.
+
+    Sales of one account less than ``gap_days`` days apart form a spell; it has ``lapsed`` if the latest
+    sale of any account is that much later than its last day. ``net_total`` is the spell's value with
+    VAT; lines that lack an amount add nothing. Ids compare ignoring case; sales without account or
+    date are left out. Sales are added up by day first, so the window over an account
+    holds a row per day, however many documents it has.
     """
+    value = F.col("Cantidad") * (F.col("PrecioBrutoUnidad") + F.col("IvaUnidad"))
+    totals = lines.groupBy(F.upper("CodDocumento").alias("document")).agg(F.sum(value).alias("value"))
     sales = headers.where(F.upper("CodDocumentoTipo") == F.lit(sale_type and sale_type.upper())).select(
-        F.upper("CodCuenta").alias("account"), F.to_date("FechaDocumento").alias("day")
+        F.upper("CodDocumento").alias("document"), F.upper("CodCuenta").alias("account"), F.to_date("FechaDocumento").alias("day")
     )
-    days = sales.where("account IS NOT NULL AND day IS NOT NULL").groupBy("account", "day").agg(F.count(F.lit(1)).alias("documents"))
+    sales = sales.where("account IS NOT NULL AND day IS NOT NULL")
+    days = sales.join(totals, "document", "left").groupBy("account", "day").agg(F.count(F.lit(1)).alias("documents"), F.sum("value").alias("value"))
     by_day = Window.partitionBy("account").orderBy("day")
-    starts = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) >= quiet_days, F.lit(True))
-    numbered = days.withColumn("starts", starts).withColumn("spell", F.sum(F.col("starts").cast("int")).over(by_day).cast("int"))
-    spells = numbered.groupBy("account", "spell").agg(
+    starts = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) >= gap_days, F.lit(True))
+    numbered = days.withColumn("starts", starts).withColumn("spell", F.sum(F.col("starts").cast("bigint")).over(by_day))
+    latest = F.lit(sales.agg(F.max("day")).first()[0]).cast("date")
+    return numbered.groupBy("account", "spell").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.count(F.lit(1)).alias("active_days"),
         F.sum("documents").alias("documents"),
-    )
-    latest = F.lit(sales.agg(F.max("day")).first()[0]).cast("date")
-    following = F.lead("first_day").over(Window.partitionBy("account").orderBy("spell"))
-    return spells.select(
-        *spells.columns,
-        F.date_diff(F.coalesce(following, latest), "last_day").alias("silent_days"),
-        following.isNull().alias("is_last"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,8)").alias("net_total"),
+        (F.date_diff(latest, F.max("day")) >= gap_days).alias("lapsed"),
     )
 
 
 CUSTOMER_ACTIVITY_SPELLS_SQL = f"""
-WITH sale AS (
-  SELECT upper(CodCuenta) AS account, CAST(FechaDocumento AS DATE) AS day FROM vista_documento
+WITH total AS (
+  SELECT upper(CodDocumento) AS document, sum(Cantidad * (PrecioBrutoUnidad + IvaUnidad)) AS value FROM vista_documento_detalle GROUP BY 1
+), sale AS (
+  SELECT upper(CodCuenta) AS account, CAST(FechaDocumento AS DATE) AS day, value
+  FROM vista_documento LEFT JOIN total ON document = upper(CodDocumento)
   WHERE upper(CodDocumentoTipo) = ({type_sql("FV")}) AND CodCuenta IS NOT NULL AND FechaDocumento IS NOT NULL
 ), marked AS (
   SELECT *, CASE WHEN day - lag(day) OVER (PARTITION BY account ORDER BY day) < 90 THEN 0 ELSE 1 END AS starts FROM sale
 ), numbered AS (
   SELECT *, sum(starts) OVER (PARTITION BY account ORDER BY day, starts DESC ROWS UNBOUNDED PRECEDING) AS spell FROM marked
-), spells AS (
-  SELECT account, spell, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS active_days, count(*) AS documents
-  FROM numbered GROUP BY account, spell
 )
-SELECT account, CAST(spell AS INTEGER) AS spell, first_day, last_day, active_days, documents,
-       coalesce(lead(first_day) OVER (PARTITION BY account ORDER BY spell), (SELECT max(day) FROM sale)) - last_day AS silent_days,
-       lead(first_day) OVER (PARTITION BY account ORDER BY spell) IS NULL AS is_last
-FROM spells
+SELECT account, CAST(spell AS BIGINT) AS spell, min(day) AS first_day, max(day) AS last_day, count(*) AS documents,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(38,8)) AS net_total, (SELECT max(day) FROM sale) - max(day) >= 90 AS lapsed
+FROM numbered GROUP BY account, spell
 """

@@ -63,17 +63,21 @@ def test_returns_of_one_busy_account_equal_brute_force(spark):
 
 def test_spells_end_after_quiet_days(spark):
     days = {"a": [0, 0, 5, 14, 24, 60], "b": [3]}
-    headers = [("x", "sale", name, at(24 * d + 23 * (i % 2))) for name, of in days.items() for i, d in enumerate(of)]
+    headers = [(f"{name}{i}", "sale", name, at(24 * d + 23 * (i % 2))) for name, of in days.items() for i, d in enumerate(of)]
     headers += [("x", "sale", None, at(0)), ("x", "sale", "A", None), ("x", "ret", "a", at(24 * 30))]
-    found = matching.customer_activity_spells(spark.createDataFrame(headers, HEADERS), "SALE", quiet_days=10)
+    amounts = "CodDocumento string, Cantidad decimal(18,4), PrecioBrutoUnidad decimal(18,4), IvaUnidad decimal(18,4)"
+    two, three = Decimal(2), Decimal(3)
+    lines = [("A0", two, three, two), ("a0", two, three, None), ("a3", three, three, two), ("b0", None, two, two), ("x", two, two, two)]
+    lines = spark.createDataFrame(lines, amounts)
+    found = matching.customer_activity_spells(spark.createDataFrame(headers, HEADERS), lines, "SALE", gap_days=10)
     day = [(dt.date(2024, 1, 1) + dt.timedelta(days=i)) for i in range(61)]
     assert {tuple(r) for r in found.collect()} == {
-        ("A", 1, day[0], day[14], 3, 4, 10, False),
-        ("A", 2, day[24], day[24], 1, 1, 36, False),
-        ("A", 3, day[60], day[60], 1, 1, 0, True),
-        ("B", 1, day[3], day[3], 1, 1, 57, True),
+        ("A", 1, day[0], day[14], 4, 25, True),
+        ("A", 2, day[24], day[24], 1, 0, True),
+        ("A", 3, day[60], day[60], 1, 0, False),
+        ("B", 1, day[3], day[3], 1, 0, True),
     }
-    assert matching.customer_activity_spells(spark.createDataFrame([], HEADERS), None).count() == 0
+    assert matching.customer_activity_spells(spark.createDataFrame([], HEADERS), lines, None).count() == 0
 
 
 def test_pairs_of_long_and_short_receipts_equal_brute_force(spark):
