@@ -10,10 +10,11 @@ aligned over the number of shingles in either text.
 Exact copies count as one text throughout. Within a bucket every text is first compared
 with one leader, another in each bucket, which joins large groups at the cost of few
 comparisons for each text; then all pairs of a bucket that are still in different groups
-are compared, so that no link is lost. Texts that share a long passage but differ elsewhere
-would make many such pairs in vain. They have many shingles that no other text has, which
-bounds how similar they can be to anything, so pairs that can't reach ``similarity`` are
-never formed.
+are compared, so that no link is lost. Texts that share a long passage but differ elsewhere,
+or versions of one text a little too far apart, would make many such pairs in vain. Two
+bounds keep pairs that can't reach ``similarity`` from being formed: the shingles of a text
+that no other text has, and the parities of two texts, which differ in no more bits than
+the texts do in shingles.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ SHINGLES_AT_ONCE = 500_000
 SKETCHED_CHARS = 400_000
 # Shingles (4 bytes each) looked up at once in those of one text.
 COMPARED_BYTES = 2_000_000
+# Numbers of 64 bits that hold the parities of a text. More bound longer texts closely.
+PARITIES = 16
 SKETCHED = "n bigint, sketches array<bigint>, shingles binary"
 MARKS = byte_marks(set(range(256)) - {0x20, *range(0x09, 0x0E)})
 
@@ -149,6 +152,26 @@ def similarities(a: list[bytes], b: list[bytes], least: float) -> np.ndarray:
     return out
 
 
+def parities(shingles: bytes) -> np.ndarray:
+    """For each of ``64 * PARITIES`` bits, whether an odd number of the shingles fall on it.
+
+    Shingles that two texts have in common cancel out, so their parities differ in at most
+    as many bits as there are shingles that only one of them has.
+    """
+    bits = 64 * PARITIES
+    odd = np.bincount(np.frombuffer(shingles, np.uint32) % np.uint32(bits), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _with_parities(texts: DataFrame) -> DataFrame:
+    """``texts`` with their ``parities``."""
+
+    def count(shingles: pd.Series) -> pd.Series:
+        return pd.Series([parities(s) for s in shingles], dtype=object)
+
+    return texts.withColumn("parities", F.pandas_udf(count, "array<bigint>")("shingles"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` (``u``, ``v``) that are similar."""
     side = texts.select("id", "shingles")
@@ -198,11 +221,15 @@ def _pairs_apart(open_: DataFrame, texts: DataFrame, leaders: int | None, least:
     With ``leaders`` each text meets that many texts of its bucket, others for each number;
     without, all of them, each pair in the first bucket that it shares. Pairs that share too
     few shingles to be as similar as ``least`` are left out, if ``open_`` has the columns of
-    ``_shared_shingles``.
+    ``_shared_shingles``, and those that differ in too many, if ``texts`` have ``parities``.
     """
     bucket = ["turn", "value"]
-    # Sketches as plain columns keep the join's condition small enough to be compiled.
-    placed = open_.join(texts.select("id", *(F.col("sketches")[i].alias(f"s{i}") for i in range(SKETCHES))), "id")
+    # Plain columns that can't be null keep the join's condition small enough to be compiled.
+    plain = [F.coalesce(F.col("sketches")[i], F.lit(0)).alias(f"s{i}") for i in range(SKETCHES)]
+    if "parities" in texts.columns:
+        plain += [F.coalesce(F.col("parities")[i], F.lit(0)).alias(f"p{i}") for i in range(PARITIES)]
+        plain += [F.coalesce("n", F.lit(0)).alias("n")]
+    placed = open_.join(texts.select("id", *plain), "id")
     facts = [c for c in placed.columns if c not in bucket]
     others = placed
     if leaders is not None:
@@ -218,6 +245,9 @@ def _pairs_apart(open_: DataFrame, texts: DataFrame, leaders: int | None, least:
     wanted &= F.bit_count(_agreeing()) >= AGREEING
     if leaders is None:
         wanted &= _agreeing().bitwiseAND(F.expr("shiftleft(1, turn) - 1")) == 0
+    if "parities" in texts.columns:
+        differing = reduce(Column.__add__, (F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"p{i}_v"))) for i in range(PARITIES)))
+        wanted &= differing * (1 + least) <= (F.col("n") + F.col("n_v")) * (1 - least) + 1e-6
     pairs = placed.join(others, bucket).where(wanted).select(F.greatest("id", "id_v").alias("u"), F.least("id", "id_v").alias("v"))
     return pairs if leaders is None else pairs.distinct()
 
@@ -251,10 +281,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     buckets = spark.read.parquet(f"{folder}/buckets")
     texts.join(buckets.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/candidates")
     texts = spark.read.parquet(f"{folder}/candidates")
-    links = spark.createDataFrame([], same.schema)
+    links = same.where(F.lit(False))
     open_ = buckets.withColumn("root", F.col("id"))
     for turn, leaders in enumerate([*LEADERS, None]):
-        _verified(_pairs_apart(open_, texts, leaders, similarity), texts, similarity).write.parquet(f"{folder}/links-{turn}")
+        compared = texts if leaders else spark.read.parquet(f"{folder}/parities")
+        _verified(_pairs_apart(open_, compared, leaders, similarity), texts, similarity).write.parquet(f"{folder}/links-{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links-{turn}"))
         if turn == 0:
             # Most texts have found their group by now; only the others need the bound.
@@ -262,8 +293,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             left.write.parquet(f"{folder}/left")
             left = spark.read.parquet(f"{folder}/left")
             some = texts.join(left.select("id").distinct(), "id", "left_semi")
-            left.join(_shared_shingles(some), "id").write.parquet(f"{folder}/bounded")
+            # A text with too many shingles of its own is like no other.
+            bounds = _shared_shingles(some).where(F.col("shared") >= F.col("size") * similarity - 1e-6)
+            left.join(bounds, "id").write.parquet(f"{folder}/bounded")
             buckets = spark.read.parquet(f"{folder}/bounded")
+            some = texts.join(buckets.select("id").distinct(), "id", "left_semi")
+            _with_parities(some).drop("shingles").write.parquet(f"{folder}/parities")
         if leaders:
             open_ = _open_buckets(buckets, components(links))
     links = links.union(same)

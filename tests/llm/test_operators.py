@@ -162,6 +162,34 @@ def test_near_copies_share_a_class(docs, no_docs, rows):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_versions_too_far_apart_are_not_paired(spark):
+    # Each version has three of 21 changes and shares one at most with any other, so no two
+    # are as alike as 0.76, though they agree in many sketches and no shingle is in one alone.
+    versions = []
+    for a in range(7):
+        for b in range(7):
+            words = [f"w{i}" for i in range(150)]
+            for change in (a, 7 + b, 14 + (a + b) % 7):
+                words[7 * change + 3] = f"new{change}"
+            versions.append(" ".join(words))
+    near = versions[0] + " end"
+    texts = near_duplicates.sketch([*versions, near])
+    held = [np.frombuffer(s, np.uint32) for s in texts["shingles"]]
+    bits = [near_duplicates.parities(s).view(np.uint64) for s in texts["shingles"]]
+    for i in range(len(held)):
+        differing = sum(int(x).bit_count() for x in bits[0] ^ bits[i])
+        assert differing <= len(np.setxor1d(held[0], held[i]))
+    rows = [(i, int(r.n), list(map(int, r.sketches)), bytearray(r.shingles)) for i, r in enumerate(texts.itertuples())]
+    texts = spark.createDataFrame(rows, "id long, n long, sketches array<long>, shingles binary")
+    buckets = texts.select("id", F.col("id").alias("root"), F.posexplode("sketches").alias("turn", "value"))
+    every = near_duplicates._pairs_apart(buckets, texts, None, 0.8)
+    close = near_duplicates._pairs_apart(buckets, near_duplicates._with_parities(texts), None, 0.8)
+    assert every.count() > 300
+    assert close.count() < 30 and (49, 0) in {tuple(r) for r in close.collect()}
+    docs = spark.createDataFrame(list(enumerate([*versions, near])), "doc_id long, text string")
+    assert dict(map(tuple, near_duplicates.near_duplicate_classes(docs).collect())) == {i: i % 49 for i in range(50)}
+
+
 def test_alignment_needs_the_same_order():
     a = np.arange(100, dtype=np.uint32) * 77_777_777
     assert near_duplicates.aligned_similarity(a, a) == 1
