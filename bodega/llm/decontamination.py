@@ -137,7 +137,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     found = None
     for block in _blocks(benchmark):
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases(block, window))
-        one = over_slices(lambda texts, phrases=phrases: phrases.value.search(texts), FOUND, F.col("text"))
+        one = over_slices(lambda texts, phrases=phrases: phrases.value.search(texts), FOUND, F.col("text"), once=True)
         found = [*(found or []), one]
     if not found:
         none = Phrases([], window)

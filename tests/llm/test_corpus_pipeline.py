@@ -27,6 +27,15 @@ def test_near_copies_keep_one_row_of_each_document(spark):
     assert Counter(map(tuple, kept.collect())) == Counter(set(given) - {given[0]})
 
 
+def test_passages_are_searched_once(spark, tmp_path, capsys):
+    given = rows((1, numbers(0)), (2, numbers(0) + " end"), (3, numbers(500)), (4, None))
+    spark.createDataFrame([(1, numbers(0))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.cut_benchmark_passages(spark, spark.createDataFrame(given, DOCS), str(tmp_path))
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2  # the search, and the cut
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {2: " end", 3: numbers(500), 4: None}
+
+
 def test_mix_takes_rows_without_or_with_repeated_ids(spark):
     given = rows((None, "a b c"), (None, "d e"), (1, "f g h i"), (1, "j"), (2, "k l"), (2, "k l"), (3, None))
     docs = spark.createDataFrame(given, DOCS).repartition(3)
